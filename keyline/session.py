@@ -20,6 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     value = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not value:
         value = spark.sparkContext.getConf().get(CHECKPOINT_DIR_CONF, None)
+    if not value:
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise ValueError(
             f"{CHECKPOINT_DIR_CONF} is not set; name a folder that every executor can reach"
