@@ -49,8 +49,10 @@ def decoded(log: DataFrame, record: Record) -> DataFrame:
     )
 
 
-def rejects(log: DataFrame, record: Record) -> DataFrame:
+def rejects(log: DataFrame, record: Record, *, after_msg_id: int | None = None) -> DataFrame:
     """The quarantine: rejected messages with their stored text and reason."""
+    if after_msg_id is not None:
+        log = log.where(F.col("msg_id") > F.lit(int(after_msg_id)))
     return (
         decode(distinct_messages(log), record)
         .where(F.col("error").isNotNull())
@@ -73,7 +75,9 @@ def ingested(log: DataFrame, record: Record) -> DataFrame:
     return _keyed(decoded(log, record), record)
 
 
-def _kept_in_buckets(log: DataFrame, record: Record, width: int, *, strict: bool) -> DataFrame:
+def _kept_in_buckets(
+    log: DataFrame, record: Record, width: int, *, strict: bool, after_msg_id: int | None = None
+) -> DataFrame:
     """Decoded, kept rows de-duplicated inside ``msg_id`` buckets.
 
     Decoding happens once, before the shuffle; the shuffle by bucket then
@@ -81,7 +85,10 @@ def _kept_in_buckets(log: DataFrame, record: Record, width: int, *, strict: bool
     the running maximum, so the messages are neither decoded nor shuffled
     twice.
     """
-    dec = decode(with_bucket(log.select("msg_id", "value"), "msg_id", width), record)
+    log = log.select("msg_id", "value")
+    if after_msg_id is not None:
+        log = log.where(F.col("msg_id") > F.lit(int(after_msg_id)))
+    dec = decode(with_bucket(log, "msg_id", width), record)
     if strict:
         failure = F.raise_error(
             F.concat(
@@ -105,27 +112,39 @@ def _kept_in_buckets(log: DataFrame, record: Record, width: int, *, strict: bool
 
 
 def ingest(
-    log: DataFrame, record: Record, *, strict: bool = False, width: int | None = None
+    log: DataFrame,
+    record: Record,
+    *,
+    strict: bool = False,
+    width: int | None = None,
+    after_msg_id: int | None = None,
+    prior_max_ts_ms: int | None = None,
 ) -> DataFrame:
     """The ingest job: decode, drop null order numbers, key, event time.
 
     ``out_of_order`` is true when ``ts_ms`` is below the greatest ``ts_ms``
     of kept rows with a lower ``msg_id``; late rows are kept.  With
     ``strict=True`` any rejected message fails the job, naming its ``msg_id``.
+    A stream continues from earlier micro-batches with ``after_msg_id`` (the
+    log arrives in ``msg_id`` order, so an id at or below it is a repeated
+    delivery) and ``prior_max_ts_ms``.
     """
     if width is None:
         width = bucket_width(log, "msg_id")
-    kept = _kept_in_buckets(log, record, width, strict=strict)
+    kept = _kept_in_buckets(log, record, width, strict=strict, after_msg_id=after_msg_id)
     flagged = running(
         kept, "msg_id", [Running("prev_max_ms", "max", "ts_ms", inclusive=False)]
     )
+    prev = F.col("prev_max_ms")
+    if prior_max_ts_ms is not None:
+        prev = F.greatest(prev, F.lit(int(prior_max_ts_ms)).cast("long"))
     timed = with_ascending_event_time(flagged)
     return timed.select(
         "msg_id",
         "key",
         *record.columns,
         "event_time",
-        F.coalesce(F.col("ts_ms") < F.col("prev_max_ms"), F.lit(False)).alias("out_of_order"),
+        F.coalesce(F.col("ts_ms") < prev, F.lit(False)).alias("out_of_order"),
     )
 
 

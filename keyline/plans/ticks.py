@@ -38,11 +38,19 @@ def relabel(df: DataFrame, key: str = RELABEL_KEY) -> DataFrame:
     return df.withColumn("key", F.lit(key))
 
 
-def running_total(ticks: DataFrame, width: int | None = None) -> DataFrame:
+def running_total(
+    ticks: DataFrame,
+    width: int | None = None,
+    *,
+    prior_total: int = 0,
+    prior_first_ts_ms: int | None = None,
+) -> DataFrame:
     """Global cumulative total of ``value``, one row per tick in ``seq`` order.
 
     ``total`` is the exact 64-bit sum up to and including the tick;
     ``first_ts_ms`` is the time of the lowest-``seq`` tick on every row.
+    ``prior_total`` and ``prior_first_ts_ms`` continue a total over earlier
+    input, as a stream does from one micro-batch to the next.
     """
     if width is None:
         width = bucket_width(ticks, "seq")
@@ -54,8 +62,15 @@ def running_total(ticks: DataFrame, width: int | None = None) -> DataFrame:
         [Running("total", "sum", "value"), Running("first_ts_ms", "first", "ts_ms")],
         width=width,
     )
+    first = F.col("first_ts_ms")
+    if prior_first_ts_ms is not None:
+        first = F.lit(int(prior_first_ts_ms)).cast("long")
     return out.select(
-        "seq", "key", F.col("total").cast("long").alias("total"), "first_ts_ms", "ts_ms"
+        "seq",
+        "key",
+        (F.col("total") + F.lit(int(prior_total))).cast("long").alias("total"),
+        first.alias("first_ts_ms"),
+        "ts_ms",
     )
 
 
@@ -116,12 +131,14 @@ def out_of_order(
     keys: list[str] | tuple[str, ...] = (),
     ts_col: str = "ts_ms",
     width: int | None = None,
+    prior_max_ms: int | None = None,
 ) -> DataFrame:
     """Ascending-time check: flag rows older than an earlier row, keep them all.
 
     Adds ``max_seen_ms`` (greatest time up to and including the row),
     ``prev_max_ms`` (greatest time strictly before it, null for the first)
     and ``out_of_order`` (time lower than ``prev_max_ms``; equal is fine).
+    ``prior_max_ms`` is the greatest time of earlier input, if any.
     """
     out = running(
         df, order_col, [Running("prev_max_ms", "max", ts_col, inclusive=False)],
@@ -129,16 +146,24 @@ def out_of_order(
     )
     ts = F.col(ts_col)
     prev = F.col("prev_max_ms")
+    if prior_max_ms is not None:
+        prev = F.greatest(prev, F.lit(int(prior_max_ms)).cast("long"))
+        out = out.withColumn("prev_max_ms", prev)
+        prev = F.col("prev_max_ms")
     return out.withColumn("max_seen_ms", F.greatest(prev, ts)).withColumn(
         "out_of_order", F.coalesce(ts < prev, F.lit(False))
     )
 
 
-def tick_out_of_order(ticks: DataFrame, width: int | None = None) -> DataFrame:
+def tick_out_of_order(
+    ticks: DataFrame, width: int | None = None, *, prior_max_ms: int | None = None
+) -> DataFrame:
     """Event time, running maximum, watermark and late flag over all ticks."""
     if width is None:
         width = bucket_width(ticks, "seq")
-    flagged = out_of_order(ticks.select("seq", "ts_ms"), "seq", width=width)
+    flagged = out_of_order(
+        ticks.select("seq", "ts_ms"), "seq", width=width, prior_max_ms=prior_max_ms
+    )
     return flagged.select(
         "seq",
         "ts_ms",

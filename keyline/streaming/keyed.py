@@ -1,0 +1,76 @@
+"""Per-key running sums on a stream, with per-key state in Spark's state store.
+
+Each key keeps ``(total, first_ts_ms)``.  A micro-batch hands every key's new
+ticks to the processor (in Arrow batches); they are ordered by ``seq``, summed
+on top of the stored total with NumPy, and one row per tick is emitted.  Only
+keys present in a batch are touched, and their state is checkpointed with the
+query, so a restart continues every key's total.  The rows of one key in one
+micro-batch are the unit of work; ``maxFilesPerTrigger`` bounds a batch.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("total", T.LongType()),
+    T.StructField("first_ts_ms", T.LongType()),
+])
+
+# The processor runs in Python workers; ship this module's code with it so
+# executors need only PySpark, NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+OUTPUT_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("total", T.LongType()),
+    T.StructField("first_ts_ms", T.LongType()),
+    T.StructField("ts_ms", T.LongType()),
+])
+
+
+class KeyedRunningSum(StatefulProcessor):
+    """Running total of ``value`` per key, continued across micro-batches."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("running", STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        total, first = 0, None
+        if self.state.exists():
+            total, first = self.state.get()
+        values = batch["value"].to_numpy(dtype=np.int64)
+        totals = np.cumsum(values) + np.int64(total)
+        if first is None:
+            first = int(batch["ts_ms"].iloc[0])
+        self.state.update((int(totals[-1]), int(first)))
+        yield pd.DataFrame({
+            "seq": batch["seq"].to_numpy(dtype=np.int64),
+            "key": [key[0]] * len(batch),
+            "total": totals,
+            "first_ts_ms": np.full(len(batch), first, dtype=np.int64),
+            "ts_ms": batch["ts_ms"].to_numpy(dtype=np.int64),
+        })
+
+    def close(self) -> None:
+        pass
+
+
+def keyed_running_sums(ticks: DataFrame) -> DataFrame:
+    """Streaming per-key running sums; late ticks are kept (no event-time mode)."""
+    return ticks.select("seq", "key", "value", "ts_ms").groupBy("key").transformWithStateInPandas(
+        statefulProcessor=KeyedRunningSum(),
+        outputStructType=OUTPUT_SCHEMA,
+        outputMode="Append",
+        timeMode="None",
+    )
