@@ -8,7 +8,7 @@
 * :func:`interval_join` matches rows with equal keys whose times lie within a
   band.  Both sides are cut into time buckets as wide as the band, so a key
   with many rows only pairs rows that are close in time rather than all
-  pairs of the key.
+  pairs of the key, and the left join needs no second pass.
 """
 
 from __future__ import annotations
@@ -41,38 +41,40 @@ def interval_join(
     right_ts: str,
     lower_ms: int,
     upper_ms: int,
-    left_id: str,
 ) -> DataFrame:
     """Left join on ``key`` where ``right_ts`` lies in ``[left_ts - lower_ms, left_ts + upper_ms]``.
 
     Left rows without a match in their interval appear once with null right
-    columns.  ``left_id`` must identify a left row.  The two sides share
-    only ``key``.
+    columns.  The two sides share only ``key``.
+
+    Time is cut into buckets of ``lower_ms + upper_ms + 1`` ms.  A left row
+    goes to the one bucket where its interval starts; its interval ends in
+    that bucket or the next.  A right row goes to its own bucket and the one
+    before.  So every matching pair meets in exactly one bucket, and a plain
+    left outer join on ``(key, bucket)`` with the band as join condition gives
+    each left row its matches, or one row of nulls, without a second pass.
     """
     if lower_ms < 0 or upper_ms < 0:
         raise ValueError("interval bounds must be non-negative")
-    width = int(lower_ms) + int(upper_ms) + 1
+    width = F.lit(int(lower_ms) + int(upper_ms) + 1)
     right_cols = [c for c in right.columns if c != key]
 
-    lo = F.floor((F.col(left_ts) - F.lit(lower_ms)) / F.lit(width)).cast("long")
-    hi = F.floor((F.col(left_ts) + F.lit(upper_ms)) / F.lit(width)).cast("long")
-    left_b = left.select("*", F.explode(F.sequence(lo, hi)).alias("_tb"))
-    right_b = right.select(
-        "*", F.floor(F.col(right_ts) / F.lit(width)).cast("long").alias("_tb")
-    )
-    in_band = (F.col(right_ts) >= F.col(left_ts) - F.lit(lower_ms)) & (
-        F.col(right_ts) <= F.col(left_ts) + F.lit(upper_ms)
+    left_b = left.withColumn(
+        "_tb", F.floor((F.col(left_ts) - F.lit(int(lower_ms))) / width).cast("long")
     )
-    matched = (
-        left_b.join(right_b, on=[key, "_tb"], how="inner")
-        .where(in_band)
-        .select(*left.columns, *right_cols)
+    own = F.floor(F.col(right_ts) / width).cast("long")
+    right_b = right.select(
+        F.col(key).alias("_rk"), *right_cols,
+        F.explode(F.array(own, own - 1)).alias("_rb"),
     )
-    matched_ids = matched.select(left_id).distinct()
-    unmatched = left.join(matched_ids, on=left_id, how="left_anti").select(
-        *left.columns, *_null_columns(right, right_cols)
+    cond = (
+        (left_b[key] == right_b["_rk"])
+        & (left_b["_tb"] == right_b["_rb"])
+        & (right_b[right_ts] >= left_b[left_ts] - F.lit(int(lower_ms)))
+        & (right_b[right_ts] <= left_b[left_ts] + F.lit(int(upper_ms)))
     )
-    return matched.unionByName(unmatched)
+    joined = left_b.join(right_b, on=cond, how="left")
+    return joined.select(*[left_b[c] for c in left.columns], *[right_b[c] for c in right_cols])
 
 
 def rows_without_partner(df: DataFrame, other: DataFrame, key: str) -> DataFrame:

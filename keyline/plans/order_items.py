@@ -42,7 +42,7 @@ def order_item_interval_join(
     """As :func:`order_item_join`, counting only items within the time band."""
     return interval_join(
         _order_side(orders), _item_side(items), "key",
-        "order_ts_ms", "item_ts_ms", lower_ms, upper_ms, "order_msg_id",
+        "order_ts_ms", "item_ts_ms", lower_ms, upper_ms,
     ).select(*JOIN_COLUMNS)
 
 
