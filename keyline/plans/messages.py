@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from keyline.functions.event_time import with_ascending_event_time
 from keyline.functions.json_codec import ITEM, ORDER, Record, decode, encode
 from keyline.operators.scan import BUCKET, Running, bucket_width, running, with_bucket
+from keyline.sinks.files import write_keyed_table, write_table, write_text_lines
 from keyline.sources.tables import read_table
 
 ORDER_LOG = "order_messages"
@@ -196,19 +197,25 @@ def order_revenue_running_total(log: DataFrame, width: int | None = None) -> Dat
     )
 
 
-def write_keyed_table(ingest_rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ingested rows as a Parquet table laid out by key."""
-    co_locate_by_key(ingest_rows).write.mode(mode).parquet(path)
-
+def ingest_job(
+    log: DataFrame,
+    record: Record,
+    table: str,
+    quarantine: str,
+    *,
+    mode: str = "errorifexists",
+) -> None:
+    """The batch ingest job: keyed records to ``table``, rejects to ``quarantine``.
 
-def write_quarantine(reject_rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write rejected messages to a quarantine table."""
-    reject_rows.write.mode(mode).parquet(path)
+    Bad input never stops ingest; it lands in the quarantine with its reason.
+    """
+    write_table(rejects(log, record), quarantine, mode=mode)
+    write_keyed_table(ingest(log, record), table, mode=mode)
 
 
-def write_messages(messages: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write encoded messages as JSON text lines to a folder."""
-    messages.select("value").write.mode(mode).text(path)
+def publish_job(log: DataFrame, record: Record, folder: str, *, mode: str = "errorifexists") -> None:
+    """Publish ingested records as JSON text lines to ``folder``, in log order."""
+    write_text_lines(encoded(log, record), folder, line_col="value", order_col="msg_id", mode=mode)
 
 
 # --- (spark, folder) entry points -------------------------------------------

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from keyline.functions.arith import wrap_int32
 from keyline.functions.event_time import event_time, with_ascending_event_time
 from keyline.operators.scan import Running, bucket_width, running
+from keyline.sinks.files import write_text_lines
 from keyline.sources.tables import read_table
 
 # Key every tick is tagged with before the stateful step, and the label that
@@ -80,6 +81,12 @@ def running_total_lines(totals: DataFrame) -> DataFrame:
     return totals.select("seq", line.alias("line"))
 
 
+def print_running_total(ticks: DataFrame, folder: str, *, mode: str = "errorifexists") -> None:
+    """The flagship job's printed output: one text line per tick, in ``seq`` order."""
+    lines = running_total_lines(running_total(ticks))
+    write_text_lines(lines, folder, order_col="seq", mode=mode)
+
+
 def running_total_int32(totals: DataFrame) -> DataFrame:
     """:func:`running_total` with the total wrapped to a signed 32-bit integer."""
     return totals.select(
