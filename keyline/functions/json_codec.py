@@ -105,6 +105,9 @@ def decode(df: DataFrame, record: Record, value_col: str = "value") -> DataFrame
     v = F.col(value_col)
     keep = [c for c in df.columns]
 
+    # Every costly expression gets its own column so that it runs once per
+    # row; inside CASE and AND/OR branches Spark would not share it.
+    #
     # Stage 1: the one full parse.  Wrapping in [...] makes trailing content
     # either a parse error or a second array element; a ']' inside the text
     # could close the array early, so such texts are also parsed inside an
@@ -112,44 +115,52 @@ def decode(df: DataFrame, record: Record, value_col: str = "value") -> DataFrame
     wrapped = F.try_parse_json(F.concat(F.lit("["), v, F.lit("]")))
     staged = df.select(*keep, wrapped.alias("_arr"))
     arr = F.col("_arr")
-    single = (
-        arr.isNotNull()
-        & F.try_variant_get(arr, "$[0]", "variant").isNotNull()
-        & F.try_variant_get(arr, "$[1]", "variant").isNull()
+    staged = staged.select(
+        *keep,
+        F.try_variant_get(arr, "$[0]", "variant").alias("_e0"),
+        F.try_variant_get(arr, "$[1]", "variant").isNull().alias("_one"),
     )
     closes = (F.instr(v, "]") == 0) | F.try_parse_json(
         F.concat(F.lit('{"k":'), v, F.lit("}"))
     ).isNotNull()
-    readable = v.isNotNull() & single & closes
+    readable = v.isNotNull() & F.col("_e0").isNotNull() & F.col("_one") & closes
+    staged = staged.select(*keep, "_e0", readable.alias("_readable"))
     staged = staged.select(
         *keep,
-        F.when(readable, F.try_variant_get(arr, "$[0]", "variant")).alias("_doc"),
-        readable.alias("_readable"),
+        F.when(F.col("_readable"), F.col("_e0")).alias("_doc"),
+        "_readable",
     )
 
     # Stage 2: object check, property names and one variant per field.
     doc = F.col("_doc")
-    as_map = F.try_variant_get(doc, "$", "map<string,variant>")
-    known = F.array(*[F.lit(n) for n in record.json_names])
-    unknown = F.size(F.array_except(F.map_keys(as_map), known)) > 0
     staged = staged.select(
         *keep,
         "_readable",
-        as_map.isNotNull().alias("_object"),
-        F.coalesce(unknown, F.lit(False)).alias("_unknown"),
+        F.try_variant_get(doc, "$", "map<string,variant>").alias("_map"),
         *[
             F.try_variant_get(doc, f"$.{f.json_name}", "variant").alias(f"_v{i}")
             for i, f in enumerate(record.fields)
         ],
     )
+    known = F.array(*[F.lit(n) for n in record.json_names])
+    unknown = F.size(F.array_except(F.map_keys(F.col("_map")), known)) > 0
+    staged = staged.select(
+        *keep,
+        "_readable",
+        F.col("_map").isNotNull().alias("_object"),
+        F.coalesce(unknown, F.lit(False)).alias("_unknown"),
+        *[F.col(f"_v{i}") for i in range(len(record.fields))],
+        *[F.schema_of_variant(F.col(f"_v{i}")).alias(f"_s{i}") for i in range(len(record.fields))],
+        *[F.try_variant_get(F.col(f"_v{i}"), "$", "string").alias(f"_t{i}") for i in range(len(record.fields))],
+    )
 
     # Stage 3: per-field type check and typed value.
     checks = []
     values = []
     for i, f in enumerate(record.fields):
         fv = F.col(f"_v{i}")
-        schema = F.schema_of_variant(fv)
-        text = F.try_variant_get(fv, "$", "string")
+        schema = F.col(f"_s{i}")
+        text = F.col(f"_t{i}")
         absent_or_null = fv.isNull() | (schema == "VOID")
         if f.kind == TEXT:
             ok = absent_or_null | (schema == "STRING") | (schema == "BOOLEAN") | _is_number(schema)
