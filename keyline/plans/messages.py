@@ -18,7 +18,7 @@ Orders and items share every function and differ only by their
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.functions.event_time import with_ascending_event_time
@@ -149,6 +149,54 @@ def ingest(
     )
 
 
+def decoded_messages(log: DataFrame, record: Record, *, after_msg_id: int | None = None) -> DataFrame:
+    """Distinct messages with their text, typed fields and ``error``.
+
+    ``after_msg_id`` skips messages at or below it (already processed).
+    """
+    if after_msg_id is not None:
+        log = log.where(F.col("msg_id") > F.lit(int(after_msg_id)))
+    return decode(distinct_messages(log), record)
+
+
+def kept_condition() -> Column:
+    """Accepted and with a non-null order number: the rows ingest keeps."""
+    return F.col("error").isNull() & F.col("order_no").isNotNull()
+
+
+def ingest_decoded(
+    decoded_rows: DataFrame,
+    record: Record,
+    *,
+    width: int | None = None,
+    prior_max_ts_ms: int | None = None,
+) -> DataFrame:
+    """Ingest rows from messages already decoded by :func:`decoded_messages`.
+
+    For a caller that decodes once and uses the result several times, such
+    as a micro-batch writing both the keyed rows and the quarantine.
+    """
+    if width is None:
+        width = bucket_width(decoded_rows, "msg_id")
+    kept = decoded_rows.where(kept_condition()).select(
+        "msg_id", F.col("order_no").alias("key"), *record.columns
+    )
+    flagged = running(
+        kept, "msg_id", [Running("prev_max_ms", "max", "ts_ms", inclusive=False)], width=width
+    )
+    prev = F.col("prev_max_ms")
+    if prior_max_ts_ms is not None:
+        prev = F.greatest(prev, F.lit(int(prior_max_ts_ms)).cast("long"))
+    timed = with_ascending_event_time(flagged)
+    return timed.select(
+        "msg_id",
+        "key",
+        *record.columns,
+        "event_time",
+        F.coalesce(F.col("ts_ms") < prev, F.lit(False)).alias("out_of_order"),
+    )
+
+
 def co_locate_by_key(df: DataFrame) -> DataFrame:
     """Lay rows out by key for a keyed table.
 

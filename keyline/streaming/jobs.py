@@ -132,13 +132,16 @@ def start_running_total_stream(
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ticks = batch.select("seq", "key", "value", "ts_ms")
-        before = state.before(batch_id)
-        out = tick_plans.running_total(
-            ticks, prior_total=before["total"], prior_first_ts_ms=before["first_ts_ms"]
-        )
-        write_batch_once(out, sink, batch_id)
-        total, first = ticks.agg(F.sum("value"), F.min_by("ts_ms", "seq")).first()
+        ticks = batch.select("seq", "key", "value", "ts_ms").persist()
+        try:
+            before = state.before(batch_id)
+            out = tick_plans.running_total(
+                ticks, prior_total=before["total"], prior_first_ts_ms=before["first_ts_ms"]
+            )
+            write_batch_once(out, sink, batch_id)
+            total, first = ticks.agg(F.sum("value"), F.min_by("ts_ms", "seq")).first()
+        finally:
+            ticks.unpersist()
         state.save(batch_id, {
             "total": int(before["total"]) + int(total or 0),
             "first_ts_ms": before["first_ts_ms"] if before["first_ts_ms"] is not None else first,
@@ -160,11 +163,14 @@ def start_tick_out_of_order_stream(
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ticks = batch.select("seq", "ts_ms")
-        before = state.before(batch_id)
-        out = tick_plans.tick_out_of_order(ticks, prior_max_ms=before["max_ts_ms"])
-        write_batch_once(out, sink, batch_id)
-        (batch_max,) = ticks.agg(F.max("ts_ms")).first()
+        ticks = batch.select("seq", "ts_ms").persist()
+        try:
+            before = state.before(batch_id)
+            out = tick_plans.tick_out_of_order(ticks, prior_max_ms=before["max_ts_ms"])
+            write_batch_once(out, sink, batch_id)
+            (batch_max,) = ticks.agg(F.max("ts_ms")).first()
+        finally:
+            ticks.unpersist()
         values = [v for v in (before["max_ts_ms"], batch_max) if v is not None]
         state.save(batch_id, {"max_ts_ms": max(values) if values else None})
 
@@ -234,14 +240,25 @@ def start_ingest_stream(
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        raw = batch.select("msg_id", "received_at", "value")
         before = state.before(batch_id)
         after = before["max_msg_id"]
-        kept = message_plans.ingest(raw, record, after_msg_id=after, prior_max_ts_ms=before["max_ts_ms"])
-        write_batch_once(kept, sink, batch_id)
-        write_batch_once(message_plans.rejects(raw, record, after_msg_id=after), quarantine, batch_id)
-        (batch_max_id,) = raw.agg(F.max("msg_id")).first()
-        (batch_max_ts,) = kept.agg(F.max("ts_ms")).first()
+        # Decode the micro-batch once; the keyed rows, the quarantine and the
+        # carried state are all read from it.
+        decoded = message_plans.decoded_messages(
+            batch.select("msg_id", "value"), record, after_msg_id=after
+        ).persist()
+        try:
+            kept = message_plans.ingest_decoded(
+                decoded, record, prior_max_ts_ms=before["max_ts_ms"]
+            )
+            write_batch_once(kept, sink, batch_id)
+            rejected = decoded.where(F.col("error").isNotNull()).select("msg_id", "value", "error")
+            write_batch_once(rejected, quarantine, batch_id)
+            batch_max_id, batch_max_ts = decoded.agg(
+                F.max("msg_id"), F.max(F.when(message_plans.kept_condition(), F.col("ts_ms")))
+            ).first()
+        finally:
+            decoded.unpersist()
         ids = [v for v in (after, batch_max_id) if v is not None]
         times = [v for v in (before["max_ts_ms"], batch_max_ts) if v is not None]
         state.save(batch_id, {
@@ -282,8 +299,12 @@ def start_feed_publish_stream(
             rows = feed_plans.items_from_numbered(numbered)
         else:
             rows = feed_plans.orders_from_numbered(numbered)
-        write_batch_once(rows, os.path.join(sink, "rows"), batch_id)
-        write_batch_once(rows.select("value"), os.path.join(sink, "messages"), batch_id, fmt="text")
+        rows = rows.persist()
+        try:
+            write_batch_once(rows, os.path.join(sink, "rows"), batch_id)
+            write_batch_once(rows.select("value"), os.path.join(sink, "messages"), batch_id, fmt="text")
+        finally:
+            rows.unpersist()
         n, k = draws.agg(F.count(F.lit(1)), F.sum(F.greatest(F.col("item_count"), F.lit(0)))).first()
         state.save(batch_id, {
             "orders": int(before["orders"]) + int(n or 0),
