@@ -43,19 +43,30 @@ def distinct_messages(log: DataFrame) -> DataFrame:
     return log.select("msg_id", "value").distinct()
 
 
+def decoded_messages(log: DataFrame, record: Record, *, after_msg_id: int | None = None) -> DataFrame:
+    """Distinct messages with their text, typed fields and ``error``.
+
+    ``after_msg_id`` skips messages at or below it (already processed).
+    """
+    if after_msg_id is not None:
+        log = log.where(F.col("msg_id") > F.lit(int(after_msg_id)))
+    return decode(distinct_messages(log), record)
+
+
+def kept_condition() -> Column:
+    """Accepted and with a non-null order number: the rows ingest keeps."""
+    return F.col("error").isNull() & F.col("order_no").isNotNull()
+
+
 def decoded(log: DataFrame, record: Record) -> DataFrame:
     """Every distinct message with its typed fields and ``error``."""
-    return decode(distinct_messages(log), record).select(
-        "msg_id", *record.columns, "error"
-    )
+    return decoded_messages(log, record).select("msg_id", *record.columns, "error")
 
 
-def rejects(log: DataFrame, record: Record, *, after_msg_id: int | None = None) -> DataFrame:
+def rejects(log: DataFrame, record: Record) -> DataFrame:
     """The quarantine: rejected messages with their stored text and reason."""
-    if after_msg_id is not None:
-        log = log.where(F.col("msg_id") > F.lit(int(after_msg_id)))
     return (
-        decode(distinct_messages(log), record)
+        decoded_messages(log, record)
         .where(F.col("error").isNotNull())
         .select("msg_id", "value", "error")
     )
@@ -63,7 +74,7 @@ def rejects(log: DataFrame, record: Record, *, after_msg_id: int | None = None)
 
 def _keyed(df: DataFrame, record: Record) -> DataFrame:
     """Key accepted records by order number; null order numbers drop out."""
-    return df.where(F.col("error").isNull() & F.col("order_no").isNotNull()).select(
+    return df.where(kept_condition()).select(
         "msg_id", F.col("order_no").alias("key"), *record.columns
     )
 
@@ -76,19 +87,16 @@ def ingested(log: DataFrame, record: Record) -> DataFrame:
     return _keyed(decoded(log, record), record)
 
 
-def _kept_in_buckets(
-    log: DataFrame, record: Record, width: int, *, strict: bool, after_msg_id: int | None = None
-) -> DataFrame:
+def _kept_in_buckets(log: DataFrame, record: Record, width: int, *, strict: bool) -> DataFrame:
     """Decoded, kept rows de-duplicated inside ``msg_id`` buckets.
 
-    Decoding happens once, before the shuffle; the shuffle by bucket then
-    serves the de-duplication, the in-bucket window and the bucket totals of
-    the running maximum, so the messages are neither decoded nor shuffled
-    twice.
+    Decoding runs in the scan's tasks, before any shuffle, and only the kept
+    decoded rows are shuffled.  The shuffle by bucket serves both the
+    de-duplication and the in-bucket window of the running maximum.  The
+    bucket totals come from a second, map-side aggregated branch over the
+    same scan (it decodes again but shuffles one row per bucket and task).
     """
     log = log.select("msg_id", "value")
-    if after_msg_id is not None:
-        log = log.where(F.col("msg_id") > F.lit(int(after_msg_id)))
     dec = decode(with_bucket(log, "msg_id", width), record)
     if strict:
         failure = F.raise_error(
@@ -103,7 +111,7 @@ def _kept_in_buckets(
             F.col("order_no").isNotNull()
         )
     else:
-        keep = F.col("error").isNull() & F.col("order_no").isNotNull()
+        keep = kept_condition()
     kept = dec.where(keep).select(
         "msg_id", F.col("order_no").alias("key"), *record.columns, BUCKET
     )
@@ -113,29 +121,24 @@ def _kept_in_buckets(
 
 
 def ingest(
-    log: DataFrame,
-    record: Record,
-    *,
-    strict: bool = False,
-    width: int | None = None,
-    after_msg_id: int | None = None,
-    prior_max_ts_ms: int | None = None,
+    log: DataFrame, record: Record, *, strict: bool = False, width: int | None = None
 ) -> DataFrame:
     """The ingest job: decode, drop null order numbers, key, event time.
 
     ``out_of_order`` is true when ``ts_ms`` is below the greatest ``ts_ms``
     of kept rows with a lower ``msg_id``; late rows are kept.  With
     ``strict=True`` any rejected message fails the job, naming its ``msg_id``.
-    A stream continues from earlier micro-batches with ``after_msg_id`` (the
-    log arrives in ``msg_id`` order, so an id at or below it is a repeated
-    delivery) and ``prior_max_ts_ms``.
     """
     if width is None:
         width = bucket_width(log, "msg_id")
-    kept = _kept_in_buckets(log, record, width, strict=strict, after_msg_id=after_msg_id)
+    kept = _kept_in_buckets(log, record, width, strict=strict)
     flagged = running(
         kept, "msg_id", [Running("prev_max_ms", "max", "ts_ms", inclusive=False)]
     )
+    return _timed(flagged, record, None)
+
+
+def _timed(flagged: DataFrame, record: Record, prior_max_ts_ms: int | None) -> DataFrame:
     prev = F.col("prev_max_ms")
     if prior_max_ts_ms is not None:
         prev = F.greatest(prev, F.lit(int(prior_max_ts_ms)).cast("long"))
@@ -149,21 +152,6 @@ def ingest(
     )
 
 
-def decoded_messages(log: DataFrame, record: Record, *, after_msg_id: int | None = None) -> DataFrame:
-    """Distinct messages with their text, typed fields and ``error``.
-
-    ``after_msg_id`` skips messages at or below it (already processed).
-    """
-    if after_msg_id is not None:
-        log = log.where(F.col("msg_id") > F.lit(int(after_msg_id)))
-    return decode(distinct_messages(log), record)
-
-
-def kept_condition() -> Column:
-    """Accepted and with a non-null order number: the rows ingest keeps."""
-    return F.col("error").isNull() & F.col("order_no").isNotNull()
-
-
 def ingest_decoded(
     decoded_rows: DataFrame,
     record: Record,
@@ -184,17 +172,7 @@ def ingest_decoded(
     flagged = running(
         kept, "msg_id", [Running("prev_max_ms", "max", "ts_ms", inclusive=False)], width=width
     )
-    prev = F.col("prev_max_ms")
-    if prior_max_ts_ms is not None:
-        prev = F.greatest(prev, F.lit(int(prior_max_ts_ms)).cast("long"))
-    timed = with_ascending_event_time(flagged)
-    return timed.select(
-        "msg_id",
-        "key",
-        *record.columns,
-        "event_time",
-        F.coalesce(F.col("ts_ms") < prev, F.lit(False)).alias("out_of_order"),
-    )
+    return _timed(flagged, record, prior_max_ts_ms)
 
 
 def co_locate_by_key(df: DataFrame) -> DataFrame:
