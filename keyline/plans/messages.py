@@ -33,24 +33,23 @@ ITEM_LOG = "item_messages"
 RECORDS = {ORDER_LOG: ORDER, ITEM_LOG: ITEM}
 
 
-def distinct_messages(log: DataFrame) -> DataFrame:
-    """One row per ``msg_id``.
-
-    Repeated deliveries of a ``msg_id`` are identical copies, so a distinct
-    over the whole row keeps exactly one; unlike ``dropDuplicates`` it runs as
-    a hash aggregate, combined map-side, with no sort.
-    """
-    return log.select("msg_id", "value").distinct()
-
-
 def decoded_messages(log: DataFrame, record: Record, *, after_msg_id: int | None = None) -> DataFrame:
-    """Distinct messages with their text, typed fields and ``error``.
-
-    ``after_msg_id`` skips messages at or below it (already processed).
+    """Distinct messages with their typed fields, ``error`` and rejected text.
+
+    Messages are decoded where they are read, before any shuffle.  The
+    de-duplication by ``msg_id`` then shuffles the compact decoded columns;
+    ``value`` keeps the original text only on rejected messages (the
+    quarantine needs it) and is null otherwise.  Copies of one ``msg_id``
+    decode identically, so a distinct over the row keeps exactly one, as a
+    hash aggregate combined map-side.  ``after_msg_id`` skips messages at or
+    below it (already processed).
     """
+    log = log.select("msg_id", "value")
     if after_msg_id is not None:
         log = log.where(F.col("msg_id") > F.lit(int(after_msg_id)))
-    return decode(distinct_messages(log), record)
+    dec = decode(log, record)
+    text = F.when(F.col("error").isNotNull(), F.col("value"))
+    return dec.select("msg_id", text.alias("value"), *record.columns, "error").distinct()
 
 
 def kept_condition() -> Column:
