@@ -215,14 +215,17 @@ def json_string(c: Column | str) -> Column:
 def json_double(c: Column | str) -> Column:
     """A double as the shortest decimal that reads back as the same value.
 
-    Always has a fraction part (12.0, 12.5) and never an exponent.
+    Always has a fraction part (12.0, 12.5).  Plain notation is used whenever
+    it reads back exactly; values too large or too small for that keep the
+    exponent form (1.0E-237), which is still a JSON number.
     """
     col = F.col(c) if isinstance(c, str) else c
     text = col.cast("string")
     plain = F.regexp_replace(col.try_cast("decimal(38,18)").cast("string"), "0+$", "")
     plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    exact = plain.isNotNull() & (plain.try_cast("double") == col)
     return F.when(col.isNull(), F.lit("null")).when(
-        text.contains("E") & plain.isNotNull(), plain
+        text.contains("E") & exact, plain
     ).otherwise(text)
 
 

@@ -101,3 +101,26 @@ def test_documented_order_rules(spark, value, expected):
     r = decode(df, ORDER).first()
     got = (tuple(r[c] for c in ORDER.columns) if r.error is None else None, r.error)
     assert got == expected
+
+
+from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import strategies as st
+
+from keyline.functions.json_codec import encode
+
+text = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12))
+prices = st.floats(allow_nan=False, allow_infinity=False, width=64)
+stamps = st.integers(-(2**62), 2**62)
+
+
+@settings(max_examples=6, deadline=None, phases=[Phase.explicit, Phase.generate],
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(text, text, prices, stamps), min_size=1, max_size=25))
+def test_decode_inverts_encode(spark, rows):
+    rows = rows + [(None, '"\\\n\u00e9', 1.0524259994813469e-237, 0), ("s0", "x", 1e7, -1), ("", None, -0.5, 2**62)]
+    data = [(i, *r) for i, r in enumerate(rows)]
+    df = spark.createDataFrame(data, "msg_id long, order_no string, store_code string, price double, ts_ms long")
+    enc = df.select("msg_id", encode(ORDER).alias("value"))
+    back = {r.msg_id: (r.order_no, r.store_code, r.price, r.ts_ms, r.error) for r in decode(enc, ORDER).collect()}
+    for i, order_no, store_code, price, ts in data:
+        assert back[i] == (order_no, store_code, price, ts, None)
