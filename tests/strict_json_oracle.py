@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import decimal
 import json
-import math
 import re
 
 NUMERIC_TEXT = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
@@ -32,18 +31,6 @@ def _reject_constant(name):
     raise ValueError(name)
 
 
-def _text(v):
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, str):
-        return v
-    if isinstance(v, int):
-        return str(v)
-    if isinstance(v, float):
-        return None
-    return None
-
-
 def decode(value, fields):
     """Return (fields tuple or None, error)."""
     if value is None:

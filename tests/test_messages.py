@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
@@ -20,12 +18,6 @@ def _raw(spark, folder, log):
     return [(r.msg_id, r.value) for r in read_table(spark, folder, log).select("msg_id", "value").collect()]
 
 
-def _norm(v):
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    return v
-
-
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("log,record,fields", CASES)
 def test_decode_matches_reference(spark, data_dir, folder_name, log, record, fields):
