@@ -22,6 +22,7 @@ holds.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,6 +109,32 @@ def _start(writer, checkpoint: str, *, name: str | None, available_now: bool) ->
     return writer.start()
 
 
+def checkpointed_run(
+    spark: SparkSession,
+    pipeline: Callable[[SparkSession], DataFrame],
+    sink: str,
+    checkpoint: str,
+    *,
+    fmt: str = "parquet",
+    output_mode: str = "append",
+    name: str | None = QUERY_NAME,
+    available_now: bool = False,
+    state_in_rocksdb: bool = True,
+) -> StreamingQuery:
+    """Run a user's streaming pipeline into a folder sink, checkpointed.
+
+    ``pipeline`` builds the streaming DataFrame from the session.  State
+    lives in RocksDB with changelog checkpointing (unless turned off), the
+    checkpoint is kept when the query stops so that a restart on it resumes
+    exactly where it ended, and the file sink commits each micro-batch once.
+    """
+    if state_in_rocksdb:
+        use_rocksdb_state(spark)
+    stream = pipeline(spark)
+    writer = stream.writeStream.outputMode(output_mode).format(fmt).option("path", sink)
+    return _start(writer, checkpoint, name=name, available_now=available_now)
+
+
 def _with_event_time(stream: DataFrame) -> DataFrame:
     """Event time from ``ts_ms`` with the ascending watermark; nothing is dropped."""
     return stream.withColumn("event_time", event_time("ts_ms")).withWatermark(
@@ -213,11 +240,15 @@ def start_keyed_rolling_sum_stream(
     available_now: bool = False, max_files_per_trigger: int | None = None, name: str | None = None,
 ) -> StreamingQuery:
     """Per-key running sums as a stream, with the per-key state in the state store."""
-    use_rocksdb_state(spark)
-    stream = stream_table(spark, source, "ticks", max_files_per_trigger=max_files_per_trigger)
-    out = keyed_running_sums(stream)
-    writer = out.writeStream.outputMode("append").format("parquet").option("path", sink)
-    return _start(writer, os.path.join(checkpoint, "query"), name=name, available_now=available_now)
+
+    def pipeline(session: SparkSession) -> DataFrame:
+        ticks = stream_table(session, source, "ticks", max_files_per_trigger=max_files_per_trigger)
+        return keyed_running_sums(ticks)
+
+    return checkpointed_run(
+        spark, pipeline, sink, os.path.join(checkpoint, "query"),
+        name=name, available_now=available_now,
+    )
 
 
 # --- Message ingest streams ----------------------------------------------------

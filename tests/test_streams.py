@@ -159,3 +159,20 @@ def test_feed_stream_counters_continue(spark, data_dir, scratch, items):
     assert _same(got, exp)
     lines = spark.read.text(os.path.join(sink, "messages"))
     assert _same(lines.select("value"), exp.select("value"))
+
+
+def test_checkpointed_run_of_a_user_pipeline(spark, data_dir, scratch):
+    from keyline.sources.tables import stream_table
+
+    def writer(src, upto):
+        _split(data_dir, "ticks", src, 3, upto)
+
+    def start(src, sink, ckpt):
+        def pipeline(session):
+            return T.relabel(T.tag_constant_key(stream_table(session, src, "ticks", max_files_per_trigger=1)))
+        return S.checkpointed_run(spark, pipeline, sink, ckpt, available_now=True)
+
+    _, sink, _ = _run_twice(start, writer, scratch)
+    got = spark.read.parquet(sink)
+    exp = T.relabel(read_table(spark, f"{data_dir}/sf0.01", "ticks"))
+    assert _same(got.select(*exp.columns), exp)
