@@ -32,6 +32,11 @@ ITEM_LOG = "item_messages"
 
 RECORDS = {ORDER_LOG: ORDER, ITEM_LOG: ITEM}
 
+# Display forms of decoded records: an order shows only its number, an item
+# all four fields (strings as decoded, null as "null").
+ORDER_DISPLAY_PREFIX = "order -> order No is: "
+ITEM_DISPLAY_FORMAT = "Item(orderNo=%s, itemCode=%s, name=%s, timeStamp=%d)"
+
 
 def decoded_messages(log: DataFrame, record: Record, *, after_msg_id: int | None = None) -> DataFrame:
     """Distinct messages with their typed fields, ``error`` and rejected text.
@@ -193,17 +198,14 @@ def encoded(log: DataFrame, record: Record) -> DataFrame:
 def rendered_orders(log: DataFrame) -> DataFrame:
     """Display line of every accepted order: only its order number."""
     rows = decoded(log, ORDER).where(F.col("error").isNull())
-    line = F.concat(F.lit("order -> order No is: "), F.coalesce("order_no", F.lit("null")))
+    line = F.concat(F.lit(ORDER_DISPLAY_PREFIX), F.coalesce("order_no", F.lit("null")))
     return rows.select("msg_id", line.alias("line"))
 
 
 def rendered_items(log: DataFrame) -> DataFrame:
     """Display line of every accepted item, listing all four fields."""
     rows = decoded(log, ITEM).where(F.col("error").isNull())
-    line = F.format_string(
-        "Item(orderNo=%s, itemCode=%s, name=%s, timeStamp=%d)",
-        "order_no", "item_code", "name", "ts_ms",
-    )
+    line = F.format_string(ITEM_DISPLAY_FORMAT, "order_no", "item_code", "name", "ts_ms")
     return rows.select("msg_id", line.alias("line"))
 
 

@@ -28,6 +28,9 @@ from keyline.sources.tables import read_table
 SOURCE_KEY = "1"
 RELABEL_KEY = "rs"
 
+# Printed line of the flagship job: (key,total,first time), no spaces.
+PRINTED_LINE_FORMAT = "(%s,%d,%d)"
+
 
 def tag_constant_key(ticks: DataFrame, key: str = SOURCE_KEY) -> DataFrame:
     """Replace each tick's key by one constant, forming one global group."""
@@ -77,7 +80,7 @@ def running_total(
 
 def running_total_lines(totals: DataFrame) -> DataFrame:
     """The printed form of :func:`running_total`: ``(rs,<total>,<first_ts_ms>)``."""
-    line = F.format_string("(%s,%d,%d)", F.col("key"), F.col("total"), F.col("first_ts_ms"))
+    line = F.format_string(PRINTED_LINE_FORMAT, F.col("key"), F.col("total"), F.col("first_ts_ms"))
     return totals.select("seq", line.alias("line"))
 
 
