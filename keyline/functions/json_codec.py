@@ -137,8 +137,13 @@ def decode(df: DataFrame, record: Record, value_col: str = "value") -> DataFrame
         *keep,
         "_readable",
         F.try_variant_get(doc, "$", "map<string,variant>").alias("_map"),
+    )
+    staged = staged.select(
+        *keep,
+        "_readable",
+        "_map",
         *[
-            F.try_variant_get(doc, f"$.{f.json_name}", "variant").alias(f"_v{i}")
+            F.try_element_at(F.col("_map"), F.lit(f.json_name)).alias(f"_v{i}")
             for i, f in enumerate(record.fields)
         ],
     )
