@@ -37,7 +37,7 @@ from keyline.plans import ticks as tick_plans
 from keyline.session import new_run_folder, use_rocksdb_state
 from keyline.sources.tables import stream_table
 from keyline.streaming.batches import CarriedState, read_batches, write_batch_once
-from keyline.streaming.keyed import keyed_running_sums
+from keyline.streaming.keyed import OUT_OF_ORDER_SCHEMA, keyed_out_of_order_flags, keyed_running_sums
 
 CHECKPOINT_INTERVAL = "5 seconds"
 QUERY_NAME = "job"
@@ -251,6 +251,22 @@ def start_keyed_rolling_sum_stream(
     )
 
 
+def start_keyed_out_of_order_stream(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, *,
+    available_now: bool = False, max_files_per_trigger: int | None = None, name: str | None = None,
+) -> StreamingQuery:
+    """The per-key ascending-time check as a stream; each key's greatest time is kept in state."""
+
+    def pipeline(session: SparkSession) -> DataFrame:
+        ticks = stream_table(session, source, "ticks", max_files_per_trigger=max_files_per_trigger)
+        return keyed_out_of_order_flags(ticks)
+
+    return checkpointed_run(
+        spark, pipeline, sink, os.path.join(checkpoint, "query"),
+        name=name, available_now=available_now,
+    )
+
+
 # --- Message ingest streams ----------------------------------------------------
 
 def start_ingest_stream(
@@ -382,6 +398,12 @@ def keyed_rolling_sum_stream_query(spark: SparkSession, folder: str) -> DataFram
     return spark.read.schema(RUNNING_TOTAL_SCHEMA).parquet(sink)
 
 
+def keyed_out_of_order_stream_query(spark: SparkSession, folder: str) -> DataFrame:
+    sink, ckpt, _ = _run(spark, "keyed_out_of_order_stream")
+    start_keyed_out_of_order_stream(spark, folder, sink, ckpt, available_now=True).awaitTermination()
+    return spark.read.schema(OUT_OF_ORDER_SCHEMA).parquet(sink)
+
+
 def _ingest_stream_query(spark: SparkSession, folder: str, log: str) -> DataFrame:
     sink, ckpt, run = _run(spark, f"{log}_ingest_stream")
     quarantine = os.path.join(run, "quarantine")

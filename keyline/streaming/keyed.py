@@ -1,11 +1,13 @@
-"""Per-key running sums on a stream, with per-key state in Spark's state store.
-
-Each key keeps ``(total, first_ts_ms)``.  A micro-batch hands every key's new
-ticks to the processor (in Arrow batches); they are ordered by ``seq``, summed
-on top of the stored total with NumPy, and one row per tick is emitted.  Only
-keys present in a batch are touched, and their state is checkpointed with the
-query, so a restart continues every key's total.  The rows of one key in one
-micro-batch are the unit of work; ``maxFilesPerTrigger`` bounds a batch.
+"""Per-key running values on a stream, with per-key state in Spark's state store.
+
+Two processors: per-key running sums, where each key keeps
+``(total, first_ts_ms)``, and the per-key ascending-time check, where each key
+keeps its greatest time.  A micro-batch hands every key's new ticks to the
+processor (in Arrow batches); they are ordered by ``seq`` and combined with the
+stored state using NumPy, and one row per tick is emitted.  Only keys present
+in a batch are touched, and their state is checkpointed with the query, so a
+restart continues every key.  The rows of one key in one micro-batch are the
+unit of work; ``maxFilesPerTrigger`` bounds a batch.
 """
 
 from __future__ import annotations
@@ -74,3 +76,56 @@ def keyed_running_sums(ticks: DataFrame) -> DataFrame:
         outputMode="Append",
         timeMode="None",
     )
+
+
+MAX_STATE_SCHEMA = T.StructType([T.StructField("max_ts_ms", T.LongType())])
+
+OUT_OF_ORDER_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("ts_ms", T.LongType()),
+    T.StructField("max_seen_ms", T.LongType()),
+    T.StructField("out_of_order", T.BooleanType()),
+])
+
+
+class KeyedAscendingTime(StatefulProcessor):
+    """Per key: flag ticks older than an earlier tick of the key, keep them all."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("max_seen", MAX_STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        ts = batch["ts_ms"].to_numpy(dtype=np.int64)
+        seen = np.maximum.accumulate(ts)
+        before = np.empty_like(seen)
+        before[1:] = seen[:-1]
+        stored = self.state.get()[0] if self.state.exists() else None
+        if stored is None:
+            before[0] = ts[0]
+        else:
+            before[0] = stored
+            before = np.maximum(before, np.int64(stored))
+            seen = np.maximum(seen, np.int64(stored))
+        self.state.update((int(seen[-1]),))
+        yield pd.DataFrame({
+            "seq": batch["seq"].to_numpy(dtype=np.int64),
+            "key": [key[0]] * len(batch),
+            "ts_ms": ts,
+            "max_seen_ms": seen,
+            "out_of_order": ts < before,
+        })
+
+    def close(self) -> None:
+        pass
+
+
+def keyed_out_of_order_flags(ticks: DataFrame) -> DataFrame:
+    """Streaming per-key ascending-time check; late ticks are flagged and kept."""
+    return ticks.select("seq", "key", "ts_ms").groupBy("key").transformWithStateInPandas(
+        statefulProcessor=KeyedAscendingTime(),
+        outputStructType=OUT_OF_ORDER_SCHEMA,
+        outputMode="Append",
+        timeMode="None",
+    )

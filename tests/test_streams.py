@@ -95,6 +95,13 @@ def test_keyed_streams_resume(spark, data_dir, scratch):
     got = spark.read.schema(S.RUNNING_TOTAL_SCHEMA).parquet(sink)
     assert _same(got, T.keyed_rolling_sum(ticks))
 
+    def start_ooo(src, sink, ckpt):
+        return S.start_keyed_out_of_order_stream(spark, src, sink, ckpt, available_now=True, max_files_per_trigger=1)
+
+    _, sink, _ = _run_twice(start_ooo, writer, os.path.join(scratch, "ooo"))
+    got = spark.read.schema(S.OUT_OF_ORDER_SCHEMA).parquet(sink)
+    assert _same(got, T.keyed_out_of_order(ticks))
+
 
 @pytest.mark.parametrize("log", ["order_messages", "item_messages"])
 def test_ingest_stream_resumes_with_quarantine(spark, data_dir, scratch, log):
