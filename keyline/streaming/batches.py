@@ -59,7 +59,21 @@ class CarriedState:
         self.initial = dict(initial)
 
     def before(self, batch_id: int) -> dict:
-        """The state after the latest batch below ``batch_id``, else the initial one."""
+        """The state after the latest batch below ``batch_id``, else the initial one.
+
+        Micro-batch ids run consecutively, so this is normally the folder of
+        ``batch_id - 1``, read directly; only if that is missing are the
+        earlier folders searched.
+        """
+        if batch_id > 0:
+            try:
+                rows = self.spark.read.schema(self.schema).parquet(
+                    batch_folder(self.root, batch_id - 1)
+                ).collect()
+            except AnalysisException:
+                rows = []
+            if rows:
+                return {f.name: rows[0][f.name] for f in self.schema.fields}
         rows = (
             read_batches(self.spark, self.root, self.schema)
             .where(F.col(BATCH_COLUMN) < F.lit(int(batch_id)))
