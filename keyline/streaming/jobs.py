@@ -36,7 +36,7 @@ from keyline.plans import messages as message_plans
 from keyline.plans import ticks as tick_plans
 from keyline.session import new_run_folder, use_rocksdb_state
 from keyline.sources.tables import stream_table
-from keyline.streaming.batches import CarriedState, read_batches, write_batch_once
+from keyline.streaming.batches import CarriedState, batch_folder, read_batches, write_batch_once
 from keyline.streaming.keyed import OUT_OF_ORDER_SCHEMA, keyed_out_of_order_flags, keyed_running_sums
 
 CHECKPOINT_INTERVAL = "5 seconds"
@@ -147,10 +147,14 @@ def _with_event_time(stream: DataFrame) -> DataFrame:
 def start_running_total_stream(
     spark: SparkSession, source: str, sink: str, checkpoint: str, *,
     available_now: bool = False, max_files_per_trigger: int | None = None, name: str = QUERY_NAME,
+    lines_sink: str | None = None,
 ) -> StreamingQuery:
     """The flagship running total as a stream: one row per tick into ``sink``.
 
-    The carried state is the total so far and the first tick's time.
+    With ``lines_sink``, each micro-batch also prints its ticks' lines
+    ``(rs,<total>,<first time>)`` as text, in ``seq`` order, into its own
+    batch folder there.  The carried state is the total so far and the
+    first tick's time.
     """
     state = CarriedState(
         spark, os.path.join(checkpoint, "carried"),
@@ -166,6 +170,10 @@ def start_running_total_stream(
                 ticks, prior_total=before["total"], prior_first_ts_ms=before["first_ts_ms"]
             )
             write_batch_once(out, sink, batch_id)
+            if lines_sink is not None:
+                lines = tick_plans.running_total_lines(spark.read.parquet(batch_folder(sink, batch_id)))
+                lines = lines.repartitionByRange("seq").sortWithinPartitions("seq")
+                write_batch_once(lines.select(F.col("line").alias("value")), lines_sink, batch_id, fmt="text")
             total, first = ticks.agg(F.sum("value"), F.min_by("ts_ms", "seq")).first()
         finally:
             ticks.unpersist()

@@ -53,10 +53,20 @@ def test_running_total_stream_resumes(spark, data_dir, scratch):
     def writer(src, upto):
         _split(data_dir, "ticks", src, 4, upto)
 
+    lines_sink = os.path.join(scratch, "lines")
+
     def start(src, sink, ckpt):
-        return S.start_running_total_stream(spark, src, sink, ckpt, available_now=True, max_files_per_trigger=1)
+        return S.start_running_total_stream(spark, src, sink, ckpt, available_now=True,
+                                            max_files_per_trigger=1, lines_sink=lines_sink)
 
     source, sink, _ = _run_twice(start, writer, scratch)
+    printed = []
+    for batch in sorted(os.listdir(lines_sink), key=lambda d: int(d.split("=")[1])):
+        for part in sorted(p for p in os.listdir(os.path.join(lines_sink, batch)) if p.startswith("part-")):
+            with open(os.path.join(lines_sink, batch, part)) as fh:
+                printed += fh.read().splitlines()
+    exp_lines = [r.line for r in T.running_total_lines_query(spark, f"{data_dir}/sf0.01").orderBy("seq").collect()]
+    assert printed == exp_lines
     got = S.read_batches(spark, sink, S.RUNNING_TOTAL_SCHEMA).select(*S.RUNNING_TOTAL_SCHEMA.names)
     assert S.read_batches(spark, sink, S.RUNNING_TOTAL_SCHEMA).select("batch_id").distinct().count() == 4
     exp = T.running_total(read_table(spark, f"{data_dir}/sf0.01", "ticks"))
