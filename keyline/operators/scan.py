@@ -66,16 +66,28 @@ def bucket_width(
 
     Aims at ``target_rows`` rows per bucket and at least ``min_buckets``
     buckets (default: the session's shuffle partition count) so the in-bucket
-    windows run in parallel.  Run it on the cheapest table that carries the
+    windows run in parallel.  The width comes from the spread of the middle
+    98% of positions, so a few far-away positions cannot stretch the buckets
+    until the bulk of the rows shares one of them; such outliers just land in
+    buckets of their own.  Run it on the cheapest table that carries the
     ordering column, e.g. the raw log rather than its decoded form.
     """
-    lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
+    c = F.col(order_col)
+    row = df.agg(
+        F.min(c), F.max(c), F.count(c), F.percentile_approx(c, [0.01, 0.99], 10000)
+    ).first()
+    lo, hi, n, quantiles = row
     if not n:
         return 1
     if min_buckets is None:
         min_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(1, min_buckets, math.ceil(n / target_rows))
-    return max(1, math.ceil((int(hi) - int(lo) + 1) / n_buckets))
+    width = math.ceil((int(hi) - int(lo) + 1) / n_buckets)
+    if quantiles:
+        q_lo, q_hi = int(quantiles[0]), int(quantiles[1])
+        middle = math.ceil((q_hi - q_lo + 1) / (0.98 * n_buckets))
+        width = min(width, middle)
+    return max(1, width)
 
 
 def with_bucket(df: DataFrame, order_col: str, width: int) -> DataFrame:

@@ -76,3 +76,14 @@ def test_no_single_partition_window_over_rows(spark):
     # the only single-partition exchange is the one over the small bucket table
     assert plan.count("SinglePartition") <= 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_outlying_positions_do_not_crowd_one_bucket(spark):
+    from keyline.operators.scan import bucket_width
+
+    dense = [(i,) for i in range(10_000)] + [(10**15,), (2 * 10**15,)]
+    df = spark.createDataFrame(dense, "pos long")
+    width = bucket_width(df, "pos", min_buckets=8)
+    assert width <= 10_000 // 4
+    base = running(df.withColumn("v", F.lit(1)), "pos", [Running("c", "count")], width=width)
+    assert sorted(r.c for r in base.collect())[-1] == len(dense)
