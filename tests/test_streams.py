@@ -15,9 +15,9 @@ from keyline.sources.tables import read_table, table_path
 from keyline.streaming import jobs as S
 
 
-def _split(data_dir, name, source, parts, upto=None):
+def _split(data_dir, name, source, parts, upto=None, scale="sf0.01"):
     """Write table ``name`` as ``parts`` files in order of its first column."""
-    table = pq.read_table(table_path(f"{data_dir}/sf0.01", name))
+    table = pq.read_table(table_path(f"{data_dir}/{scale}", name))
     first = table.column_names[0]
     table = table.sort_by(first)
     n = table.num_rows
@@ -113,10 +113,11 @@ def test_keyed_streams_resume(spark, data_dir, scratch):
     assert _same(got, T.keyed_out_of_order(ticks))
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("log", ["order_messages", "item_messages"])
-def test_ingest_stream_resumes_with_quarantine(spark, data_dir, scratch, log):
+def test_ingest_stream_resumes_with_quarantine(spark, data_dir, scratch, log, scale):
     def writer(src, upto):
-        _split(data_dir, log, src, 4, upto)
+        _split(data_dir, log, src, 5, upto, scale=scale)
 
     quarantine = os.path.join(scratch, "quarantine")
 
@@ -125,7 +126,7 @@ def test_ingest_stream_resumes_with_quarantine(spark, data_dir, scratch, log):
 
     _, sink, _ = _run_twice(start, writer, scratch)
     record = M.RECORDS[log]
-    raw = read_table(spark, f"{data_dir}/sf0.01", log)
+    raw = read_table(spark, f"{data_dir}/{scale}", log)
     got = S.read_batches(spark, sink, S._ingest_schema(record)).drop("batch_id")
     assert _same(got, M.ingest(raw, record))
     rej = S.read_batches(spark, quarantine, S.REJECT_SCHEMA).drop("batch_id")
