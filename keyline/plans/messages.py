@@ -245,6 +245,21 @@ def publish_job(log: DataFrame, record: Record, folder: str, *, mode: str = "err
     write_text_lines(encoded(log, record), folder, line_col="value", order_col="msg_id", mode=mode)
 
 
+def rejects_summary(order_log: DataFrame, item_log: DataFrame) -> DataFrame:
+    """Quarantine monitoring: per log and reason, how many distinct messages
+    were rejected and the first and last ``msg_id`` among them."""
+    parts = [
+        rejects(order_log, ORDER).withColumn("log", F.lit(ORDER_LOG)),
+        rejects(item_log, ITEM).withColumn("log", F.lit(ITEM_LOG)),
+    ]
+    rows = parts[0].unionByName(parts[1])
+    return rows.groupBy("log", "error").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("msg_id").alias("first_msg_id"),
+        F.max("msg_id").alias("last_msg_id"),
+    )
+
+
 # --- (spark, folder) entry points -------------------------------------------
 
 def _log(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -301,3 +316,7 @@ def item_render_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_revenue_running_total_query(spark: SparkSession, folder: str) -> DataFrame:
     return order_revenue_running_total(_log(spark, folder, ORDER_LOG))
+
+
+def rejects_summary_query(spark: SparkSession, folder: str) -> DataFrame:
+    return rejects_summary(_log(spark, folder, ORDER_LOG), _log(spark, folder, ITEM_LOG))

@@ -133,3 +133,19 @@ def test_order_revenue_running_total(spark, sf001):
         total += row[4]
         exp.append((row[0], total, kept[0][5]))
     assert got == exp
+
+
+def test_rejects_summary(spark, data_dir):
+    from collections import Counter
+    folder = f"{data_dir}/odd"
+    got = {(r.log, r.error): (r.messages, r.first_msg_id, r.last_msg_id)
+           for r in M.rejects_summary_query(spark, folder).collect()}
+    exp = {}
+    for log, fields in (("order_messages", brute.ORDER_FIELDS), ("item_messages", brute.ITEM_FIELDS)):
+        ids = {}
+        for mid, _, err in brute.decode_all(_raw(spark, folder, log), fields):
+            if err:
+                ids.setdefault(err, []).append(mid)
+        for err, mids in ids.items():
+            exp[(log, err)] = (len(mids), min(mids), max(mids))
+    assert got == exp
