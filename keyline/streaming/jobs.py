@@ -10,9 +10,12 @@ processes what is there and stops.
   feed publishing) run each micro-batch through the same distributed batch
   plans as the batch jobs and carry a one-row state between batches
   (:mod:`keyline.streaming.batches`).
+  A micro-batch is decoded or read once and persisted for the length of
+  the batch.
 * The per-key accumulator is Spark's streaming aggregation in update mode.
-* Per-key running sums keep per-key state in Spark's state store
-  (:mod:`keyline.streaming.keyed`).
+* Per-key running sums and the per-key time check keep per-key state in
+  Spark's state store (:mod:`keyline.streaming.keyed`).
+* :func:`checkpointed_run` runs any user pipeline the same way.
 
 The ``*_stream_query`` functions run a job to completion over a folder of
 tables in a new folder below ``spark.checkpoint.dir`` and return what the sink
