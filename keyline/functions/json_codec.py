@@ -149,6 +149,7 @@ def decode(df: DataFrame, record: Record, value_col: str = "value") -> DataFrame
     )
     known = F.array(*[F.lit(n) for n in record.json_names])
     unknown = F.size(F.array_except(F.map_keys(F.col("_map")), known)) > 0
+    integral = ("BIGINT", "INT", "SMALLINT", "TINYINT")
     staged = staged.select(
         *keep,
         "_readable",
@@ -156,29 +157,49 @@ def decode(df: DataFrame, record: Record, value_col: str = "value") -> DataFrame
         F.coalesce(unknown, F.lit(False)).alias("_unknown"),
         *[F.col(f"_v{i}") for i in range(len(record.fields))],
         *[F.schema_of_variant(F.col(f"_v{i}")).alias(f"_s{i}") for i in range(len(record.fields))],
-        *[F.try_variant_get(F.col(f"_v{i}"), "$", "string").alias(f"_t{i}") for i in range(len(record.fields))],
     )
 
-    # Stage 3: per-field type check and typed value.
+    # Stage 3: typed values.  Text fields take the value as text; number
+    # fields read plain numbers straight from the variant and go through
+    # text only for quoted numbers (and, for times, fractions to truncate).
+    parsed = []
+    for i, f in enumerate(record.fields):
+        fv, schema = F.col(f"_v{i}"), F.col(f"_s{i}")
+        text = F.try_variant_get(fv, "$", "string")
+        quoted = (schema == "STRING") & text.rlike(NUMERIC_TEXT)
+        if f.kind == TEXT:
+            value = F.when(fv.isNotNull() & (schema != "VOID"), text)
+        elif f.kind == DOUBLE:
+            value = F.when(_is_number(schema), F.try_variant_get(fv, "$", "double")).when(
+                quoted, text.try_cast("double")
+            )
+        else:
+            via_text = text.try_cast("decimal(38,18)").try_cast("bigint")
+            value = (
+                F.when(schema.isin(*integral), F.try_variant_get(fv, "$", "bigint"))
+                .when(_is_number(schema), via_text)
+                .when(quoted, via_text)
+            )
+        parsed.append(value.alias(f"_p{i}"))
+    staged = staged.select(
+        *keep, "_readable", "_object", "_unknown",
+        *[F.col(f"_v{i}") for i in range(len(record.fields))],
+        *[F.col(f"_s{i}") for i in range(len(record.fields))],
+        *parsed,
+    )
+
+    # Stage 4: per-field type check.
     checks = []
     values = []
     for i, f in enumerate(record.fields):
-        fv = F.col(f"_v{i}")
-        schema = F.col(f"_s{i}")
-        text = F.col(f"_t{i}")
+        fv, schema, value = F.col(f"_v{i}"), F.col(f"_s{i}"), F.col(f"_p{i}")
         absent_or_null = fv.isNull() | (schema == "VOID")
         if f.kind == TEXT:
             ok = absent_or_null | (schema == "STRING") | (schema == "BOOLEAN") | _is_number(schema)
-            value = F.when(~absent_or_null, text)
         else:
-            numeric = _is_number(schema) | ((schema == "STRING") & text.rlike(NUMERIC_TEXT))
-            if f.kind == DOUBLE:
-                parsed = text.try_cast("double")
-            else:
-                parsed = text.try_cast("decimal(38,18)").try_cast("bigint")
-            ok = absent_or_null | (numeric & parsed.isNotNull())
+            ok = absent_or_null | value.isNotNull()
             zero = F.lit(0.0) if f.kind == DOUBLE else F.lit(0).cast("long")
-            value = F.when(absent_or_null, zero).otherwise(parsed)
+            value = F.when(absent_or_null, zero).otherwise(value)
         checks.append(ok)
         values.append(value.alias(f"_x{i}"))
     all_ok = checks[0]
