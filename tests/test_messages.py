@@ -67,6 +67,7 @@ def test_strict_ingest_fails_naming_the_message(spark, sf001, log, record):
 
 
 def test_strict_ingest_passes_clean_input(spark):
+    # Messages made up for the test.
     rows = [
         (0, None, '{"orderNo":"s000","storeCode":"s000","price":12.0,"timeStamp":1000}'),
         (1, None, '{"orderNo":null,"price":1,"timeStamp":900}'),
@@ -91,6 +92,7 @@ def test_encode_round_trips(spark, sf001):
 
 
 def test_encode_wire_format(spark):
+    # Records made up for the test, with a quote, a backslash and non-ASCII.
     rows = [(0, "s000", "s000", 12.0, 1704067199500), (1, 'a"\\é', None, 12.5, -3), (2, "x", "y", 1e7, 0)]
     df = spark.createDataFrame(rows, "msg_id long, order_no string, store_code string, price double, ts_ms long")
     from keyline.functions.json_codec import encode
@@ -103,6 +105,7 @@ def test_encode_wire_format(spark):
 
 
 def test_render_lines(spark):
+    # Messages made up for the test, one of them deliberately not JSON.
     rows = [
         (0, None, '{"orderNo":"s000","storeCode":"s000","price":1,"timeStamp":5}'),
         (1, None, '{"price":1}'),

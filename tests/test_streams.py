@@ -147,6 +147,7 @@ def _message_file(path, rows):
 
 
 def test_repeated_delivery_in_a_later_batch_is_dropped(spark, scratch):
+    # Messages made up for the test; msg_id 0 is delivered again in the second file.
     source = os.path.join(scratch, "source")
     os.makedirs(source)
     msg = '{"orderNo":"s000","storeCode":"s000","price":1.0,"timeStamp":1000}'
