@@ -223,7 +223,7 @@ def decode(df: DataFrame, record: Record, value_col: str = "value") -> DataFrame
     )
     # The fields leave through a one-row generator.  A filter on them (say,
     # on ``error``) then stays above the decoding instead of being pushed
-    # into it, where every reference would repeat the whole parse.
+    # into it, where every use would repeat the whole parse.
     return staged.select(*keep, F.inline(F.array(result)))
 
 

@@ -118,7 +118,7 @@ def item_fanout_query(spark: SparkSession, folder: str) -> DataFrame:
     return item_fanout(read_table(spark, folder, "feed_draws"))
 
 
-# --- Reference SQL (DuckDB) over a view named ``feed_draws`` -------------------
+# --- Oracle SQL (DuckDB) over a view named ``feed_draws`` -------------------
 
 ITEM_FANOUT_SQL = """
 SELECT draw_id, CAST(p AS INTEGER) AS position

@@ -252,7 +252,7 @@ def late_tick_summary_query(spark: SparkSession, folder: str) -> DataFrame:
     return late_tick_summary(_ticks(spark, folder))
 
 
-# --- Reference SQL (DuckDB) over a view named ``ticks`` ----------------------
+# --- Oracle SQL (DuckDB) over a view named ``ticks`` ----------------------
 # Plain window functions state what the jobs return; they are used as test
 # oracles, not as the way the jobs run.
 

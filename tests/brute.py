@@ -1,4 +1,4 @@
-"""Row-by-row reference implementations for the tests, in plain Python.
+"""Row-by-row oracle implementations for the tests, in plain Python.
 
 They state what each job returns in the most direct way (sorting, loops,
 dictionaries) and are only meant for the small test tables.

@@ -1,4 +1,4 @@
-"""Run a query's reference SQL in DuckDB over Parquet tables, for comparison."""
+"""Run a query's oracle SQL in DuckDB over Parquet tables, for comparison."""
 
 from __future__ import annotations
 

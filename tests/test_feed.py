@@ -1,4 +1,4 @@
-"""Feed publishing against reference SQL and hand-worked cases."""
+"""Feed publishing against oracle SQL and hand-worked cases."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from keyline.plans import feed as FD
         (FD.item_feed_publish_query, FD.ITEM_FEED_PUBLISH_SQL),
     ],
 )
-def test_matches_reference_sql(spark, data_dir, folder_name, query, sql):
+def test_matches_oracle_sql(spark, data_dir, folder_name, query, sql):
     folder = f"{data_dir}/{folder_name}"
     got = normalize(tuple(r) for r in query(spark, folder).collect())
     exp = normalize(run_sql(folder, sql, ["feed_draws"]))

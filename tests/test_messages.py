@@ -1,4 +1,4 @@
-"""Message jobs against row-by-row references on the sf0.01 and odd logs."""
+"""Message jobs against row-by-row oracles on the sf0.01 and odd logs."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ def _raw(spark, folder, log):
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("log,record,fields", CASES)
-def test_decode_matches_reference(spark, data_dir, folder_name, log, record, fields):
+def test_decode_matches_oracle(spark, data_dir, folder_name, log, record, fields):
     folder = f"{data_dir}/{folder_name}"
     got = {
         r.msg_id: (tuple(r[c] for c in record.columns) if r.error is None else None, r.error)
@@ -33,7 +33,7 @@ def test_decode_matches_reference(spark, data_dir, folder_name, log, record, fie
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("log,record,fields", CASES)
-def test_ingest_matches_reference(spark, data_dir, folder_name, log, record, fields):
+def test_ingest_matches_oracle(spark, data_dir, folder_name, log, record, fields):
     folder = f"{data_dir}/{folder_name}"
     df = M.ingest(read_table(spark, folder, log), record)
     assert df.columns == ["msg_id", "key", *record.columns, "event_time", "out_of_order"]

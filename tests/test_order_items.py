@@ -1,4 +1,4 @@
-"""Order/item joins and counts against row-by-row references."""
+"""Order/item joins and counts against row-by-row oracles."""
 
 from __future__ import annotations
 

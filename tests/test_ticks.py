@@ -1,4 +1,4 @@
-"""Tick jobs: reference SQL at sf0.01 and on the odd table, plus hand-worked cases."""
+"""Tick jobs: oracle SQL at sf0.01 and on the odd table, plus hand-worked cases."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", SQL_CASES, ids=[q.__name__ for q, _ in SQL_CASES])
-def test_matches_reference_sql(spark, data_dir, folder_name, query, sql):
+def test_matches_oracle_sql(spark, data_dir, folder_name, query, sql):
     folder = f"{data_dir}/{folder_name}"
     got = normalize(tuple(r) for r in query(spark, folder).collect())
     exp = normalize(run_sql(folder, sql, ["ticks"]))
