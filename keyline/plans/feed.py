@@ -38,7 +38,9 @@ def fan_out(df: DataFrame, count_col: str = "item_count", position_col: str = "p
     return df.where(F.col(count_col) > 0).select("*", positions.alias(position_col))
 
 
-def numbered_draws(draws: DataFrame, width: int | None = None, *, order_offset=0, item_offset=0) -> DataFrame:
+def numbered_draws(
+    draws: DataFrame, width: int | None = None, *, order_offset: int = 0, item_offset: int = 0
+) -> DataFrame:
     """Draws with ``n`` (rank by ``draw_id``) and ``first_item`` (items before it).
 
     The offsets continue counters from earlier input, as a stream does
