@@ -48,9 +48,8 @@ class KeyedRunningSum(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
-        total, first = 0, None
-        if self.state.exists():
-            total, first = self.state.get()
+        stored = self.state.get()  # None for a key seen for the first time
+        total, first = (0, None) if stored is None else stored
         values = batch["value"].to_numpy(dtype=np.int64)
         totals = np.cumsum(values) + np.int64(total)
         if first is None:
@@ -101,7 +100,8 @@ class KeyedAscendingTime(StatefulProcessor):
         seen = np.maximum.accumulate(ts)
         before = np.empty_like(seen)
         before[1:] = seen[:-1]
-        stored = self.state.get()[0] if self.state.exists() else None
+        current = self.state.get()  # None for a key seen for the first time
+        stored = None if current is None else current[0]
         if stored is None:
             before[0] = ts[0]
         else:
