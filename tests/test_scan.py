@@ -87,3 +87,17 @@ def test_outlying_positions_do_not_crowd_one_bucket(spark):
     assert width <= 10_000 // 4
     base = running(df.withColumn("v", F.lit(1)), "pos", [Running("c", "count")], width=width)
     assert sorted(r.c for r in base.collect())[-1] == len(dense)
+
+
+def test_hot_key_is_spread_over_buckets(spark):
+    from keyline.operators.scan import BUCKET, bucket_width, with_bucket
+
+    # One key holds a third of all rows, the rest are spread over many keys.
+    rows = [(i, "hot" if i % 3 == 0 else f"k{i % 97}", 1) for i in range(30_000)]
+    df = spark.createDataFrame(rows, "pos long, k string, v int")
+    width = bucket_width(df, "pos", min_buckets=16)
+    buckets = with_bucket(df, "pos", width).where("k = 'hot'").groupBy(BUCKET).count().collect()
+    assert len(buckets) >= 16
+    assert max(b["count"] for b in buckets) <= width
+    out = running(df, "pos", [Running("c", "count")], keys=["k"], width=width)
+    assert out.where("k = 'hot'").agg(F.max("c")).first()[0] == 10_000
