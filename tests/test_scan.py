@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -101,3 +102,33 @@ def test_hot_key_is_spread_over_buckets(spark):
     assert max(b["count"] for b in buckets) <= width
     out = running(df, "pos", [Running("c", "count")], keys=["k"], width=width)
     assert out.where("k = 'hot'").agg(F.max("c")).first()[0] == 10_000
+
+
+@pytest.mark.parametrize("keyed", [False, True])
+def test_big_side_is_shuffled_once_without_broadcast(spark, sf001, keyed):
+    from keyline.plans import ticks as T
+
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    old = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in old:
+            spark.conf.set(k, "-1")
+        query = T.keyed_rolling_sum_query if keyed else T.running_total_query
+        df = query(spark, sf001)
+        df.write.format("noop").mode("overwrite").save()
+        lines = df._jdf.queryExecution().executedPlan().toString().split("\n")
+        start = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
+        indent = len(lines[start]) - len(lines[start].lstrip(" +-:"))
+        left = []
+        for line in lines[start + 1:]:
+            body = line[indent:]
+            if not body.startswith(":"):
+                break
+            left.append(body)
+        assert sum("Exchange" in line for line in left) == 1
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
