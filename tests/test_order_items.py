@@ -62,3 +62,42 @@ def test_unmatched_and_counts(spark, sides):
     oc, ic = Counter(o[1] for o in orders), Counter(i[1] for i in items)
     got = sorted(tuple(r) for r in OI.items_per_order_query(spark, folder).collect())
     assert got == sorted((k, oc[k], ic.get(k, 0)) for k in oc)
+
+
+def test_join_stays_exact_when_a_hot_key_is_split(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up orders and items: one order number carries a third of the items.
+    orders = spark.createDataFrame(
+        [(i, "hot" if i < 3 else f"o{i}", float(i), 1000 * i) for i in range(60)],
+        "msg_id long, key string, price double, ts_ms long",
+    )
+    items = spark.createDataFrame(
+        [(100 + j, "hot" if j % 3 == 0 else f"o{j % 60}", f"i{j}", "banana", 1000 * (j % 60)) for j in range(3000)],
+        "msg_id long, key string, item_code string, name string, ts_ms long",
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = OI.order_item_join(orders, items)
+        got = sorted((tuple(r) for r in joined.collect()), key=_key)
+        # adaptive execution split the hot key's partition of the inner join
+        assert "SortMergeJoin(skew=true)" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    o = [(r.msg_id, r.key, r.price, r.ts_ms) for r in orders.collect()]
+    i = [(r.msg_id, r.key, r.item_code, r.name, r.ts_ms) for r in items.collect()]
+    assert got == sorted(brute.left_join(o, i), key=_key)
+    assert sum(1 for r in got if r[2] == "hot") == 3 * 1000
