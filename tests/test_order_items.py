@@ -101,3 +101,27 @@ def test_join_stays_exact_when_a_hot_key_is_split(spark):
     i = [(r.msg_id, r.key, r.item_code, r.name, r.ts_ms) for r in items.collect()]
     assert got == sorted(brute.left_join(o, i), key=_key)
     assert sum(1 for r in got if r[2] == "hot") == 3 * 1000
+
+
+from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import strategies as st
+
+from keyline.operators.joins import interval_join
+
+sides = st.lists(st.tuples(st.sampled_from(["a", "b", ""]), st.integers(-50, 50)), min_size=0, max_size=15)
+
+
+@settings(max_examples=8, deadline=None, phases=[Phase.explicit, Phase.generate],
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(left=sides, right=sides, lower=st.integers(0, 12), upper=st.integers(0, 12))
+def test_interval_join_matches_brute_force(spark, left, right, lower, upper):
+    lrows = [(i, k, t) for i, (k, t) in enumerate(left)]
+    rrows = [(100 + j, k, t) for j, (k, t) in enumerate(right)]
+    ldf = spark.createDataFrame(lrows, "lid long, key string, lt long")
+    rdf = spark.createDataFrame(rrows, "rid long, key string, rt long")
+    got = sorted((tuple(r) for r in interval_join(ldf, rdf, "key", "lt", "rt", lower, upper).collect()), key=_key)
+    exp = []
+    for lid, k, lt in lrows:
+        hits = [(rid, rt) for rid, rk, rt in rrows if rk == k and lt - lower <= rt <= lt + upper]
+        exp += [(lid, k, lt, rid, rt) for rid, rt in hits] or [(lid, k, lt, None, None)]
+    assert got == sorted(exp, key=_key)
