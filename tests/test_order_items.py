@@ -108,12 +108,12 @@ from hypothesis import strategies as st
 
 from keyline.operators.joins import interval_join
 
-sides = st.lists(st.tuples(st.sampled_from(["a", "b", ""]), st.integers(-50, 50)), min_size=0, max_size=15)
+band_rows = st.lists(st.tuples(st.sampled_from(["a", "b", ""]), st.integers(-50, 50)), min_size=0, max_size=15)
 
 
 @settings(max_examples=8, deadline=None, phases=[Phase.explicit, Phase.generate],
           suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(left=sides, right=sides, lower=st.integers(0, 12), upper=st.integers(0, 12))
+@given(left=band_rows, right=band_rows, lower=st.integers(0, 12), upper=st.integers(0, 12))
 def test_interval_join_matches_brute_force(spark, left, right, lower, upper):
     lrows = [(i, k, t) for i, (k, t) in enumerate(left)]
     rrows = [(100 + j, k, t) for j, (k, t) in enumerate(right)]
