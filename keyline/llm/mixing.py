@@ -25,8 +25,9 @@ VOCABULARY = 4096
 FLATTENING = 0.9
 _WORD_CHARS = 40  # longer words are left out of the vocabulary, which bounds its size
 _EVIDENCE = 20.0  # words of a text depend on each other; they count as so many at most
-_STEPS = 60
-_CLOSE = 1e-4
+_STEPS = 40
+_CLOSE = 1e-3
+_SLACK = 0.99  # of the greatest total, at which whole domains would stick to the highest rate
 
 
 def _words(text: str) -> Column:
@@ -87,18 +88,21 @@ def memberships(
 
 def _rate(steps: list[list[float]], highest: float) -> Column:
     """The rate after all steps from 1, each projected to 0..``highest``."""
-    rate = F.lit(1.0)
-    for step in steps:
-        change = reduce(Column.__add__, (F.col(f"p{i}") * F.lit(g) for i, g in enumerate(step)))
-        rate = F.greatest(F.lit(0.0), F.least(F.lit(highest), rate - change))
-    return rate
+    if not steps:
+        return F.lit(1.0)
+
+    def step(rate: Column, gaps: Column) -> Column:
+        change = reduce(Column.__add__, (F.col(f"p{i}") * gaps[i] for i in range(len(steps[0]))))
+        return F.greatest(F.lit(0.0), F.least(F.lit(highest), rate - change))
+
+    return F.aggregate(F.array(*(F.array(*map(F.lit, s)) for s in steps)), F.lit(1.0), step)
 
 
 def fit_steps(members: DataFrame, weights: list[float] | None, highest: float) -> list[list[float]]:
     """Gradient steps that bring expected domain tokens to the weights.
 
     Without weights, the domains' own shares are flattened a little.  The total
-    is the greatest that needs no average rate over ``highest`` in any domain.
+    is just below the greatest that needs no average rate over ``highest``.
     """
     domains = range(len(members.columns) - 2)
     profile = [f"p{i}" for i in domains]
@@ -115,7 +119,7 @@ def fit_steps(members: DataFrame, weights: list[float] | None, highest: float) -
     if not sum(weights):
         return []
     shares = [w / sum(weights) for w in weights]
-    total = min(highest * h / s for h, s in zip(have, shares, strict=True) if s)
+    total = _SLACK * min(highest * h / s for h, s in zip(have, shares, strict=True) if s)
     steps: list[list[float]] = []
     now = have
     while len(steps) < _STEPS:
