@@ -34,7 +34,8 @@ LENGTH = 50
 _ANCHOR = 20
 _GRAMS = LENGTH - _ANCHOR + 1
 _SEGMENT = 1 << 18
-_BUCKET_BYTES = 48 << 20
+_BUCKET_BYTES = 32 << 20
+_SORTED = 1 << 14
 _VALUE = np.random.default_rng(31).integers(1, 1 << 63, 256, dtype=np.uint64)
 _ANCHORS = "bucket int, docs binary, keys binary, spans binary, starts binary, sizes binary, whole boolean"
 _FOUND = "doc_id long, whole boolean, keys binary, starts binary, sizes binary"
@@ -246,14 +247,15 @@ def _fetch(buckets: int):
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = {n: [] for n in ("bucket", "docs", "keys", "starts", "sizes", "bytes")}
-            data, offsets = text_bytes(batch.column(1))
+            batch = batch.filter(pc.is_valid(batch.column("keys")))
+            data, offsets = text_bytes(batch.column("text"))
             texts = np.arange(batch.num_rows)
             keys, starts, sizes = (
                 [np.frombuffer(x, _KINDS[n]) for x in batch.column(n).to_pylist()] for n in ("keys", "starts", "sizes")
             )
             text = np.repeat(texts, [len(k) for k in keys])
             keys, starts, sizes = (np.concatenate([np.empty(0, _KINDS[n]), *x]) for n, x in (("keys", keys), ("starts", starts), ("sizes", sizes)))
-            docs = batch.column(0).to_numpy()[text]
+            docs = batch.column("doc_id").cast(pa.int64()).to_numpy()[text]
             bucket = (keys % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -276,30 +278,40 @@ def _compare(rows: pa.Table) -> pa.Table:
     """Stretches of spans that a smaller document has, from the sorted suffixes of each anchor."""
     docs, keys, starts, sizes = (_unpacked(rows, n) for n in ("docs", "keys", "starts", "sizes"))
     data = np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8)
-    sizes = sizes.astype(np.int64)
-    at = np.cumsum(sizes) - sizes
+    at = np.cumsum(sizes, dtype=np.int64) - sizes
     order = np.argsort(keys, kind="stable")
-    counts = sizes[order] - LENGTH + 1
-    span = np.repeat(order, counts)
+    found = []
+    begin = 0
+    while begin < len(order):
+        # Whole anchors, as many as make a block of suffixes.
+        end = int(np.searchsorted(keys[order], keys[order[min(begin + _SORTED, len(order)) - 1]], "right"))
+        own = order[begin:end]
+        length = sizes[own].astype(np.int64)
+        local = np.cumsum(length) - length
+        part = data[np.repeat(at[own] - local, length) + np.arange(length.sum())]
+        found.append(_stretches(docs[own], keys[own], starts[own], length, part))
+        begin = end
+    docs, starts, sizes = (np.concatenate(x) for x in zip(*found, strict=True))
+    return _per_document(docs, np.ones(len(docs), bool), np.zeros(len(docs), np.uint64), starts, sizes)
+
+
+def _stretches(docs, keys, starts, sizes, data) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(doc, start, size)`` of what smaller documents have of spans in order of their anchors."""
+    counts = sizes - LENGTH + 1
+    span = np.repeat(np.arange(len(keys)), counts)
     inside = np.arange(len(span)) - np.repeat(np.cumsum(counts) - counts, counts)
-    ranked, same = sort_suffixes(data, at[span] + inside, keys[span])
-    runs = np.cumsum(~same) - 1
+    ranked, same = sort_suffixes(data, (np.cumsum(sizes) - sizes)[span] + inside, keys[span])
     owner = docs[span[ranked]]
-    smallest = np.minimum.reduceat(owner, np.flatnonzero(~same)) if len(owner) else owner
+    smallest = np.minimum.reduceat(owner, np.flatnonzero(~same))
     hit = np.zeros(len(span), bool)
-    hit[ranked] = owner > smallest[runs]
+    hit[ranked] = owner > smallest[np.cumsum(~same) - 1]
     # Neighbouring hits of a span become one stretch.
     hits = np.flatnonzero(hit)
     new = np.append(True, (np.diff(hits) > 1) | (np.diff(span[hits]) != 0))[: len(hits)]
     first = hits[new]
     last = hits[np.append(np.flatnonzero(new)[1:], len(hits))[: len(first)] - 1]
-    return _per_document(
-        docs[span[first]],
-        np.ones(len(first), bool),
-        np.zeros(len(first), np.uint64),
-        starts[span[first]] + inside[first],
-        (inside[last] - inside[first] + LENGTH).astype(np.uint8),
-    )
+    size = (inside[last] - inside[first] + LENGTH).astype(np.uint8)
+    return docs[span[first]], starts[span[first]] + inside[first], size
 
 
 def _cut(text: bytes, starts: np.ndarray, sizes: np.ndarray) -> tuple[bytes, int]:
@@ -325,9 +337,10 @@ def removed_stretches(documents: DataFrame) -> DataFrame:
     open_ = met.where(~F.col("whole")).groupBy("doc_id").agg(
         *(F.array_join(F.collect_list(F.hex(n)), "").alias(n) for n in ("keys", "starts", "sizes"))
     ).select("doc_id", *(F.unhex(n).alias(n) for n in ("keys", "starts", "sizes")))
+    # All columns and a left join, as in the join that cuts the texts: Spark then
+    # shuffles the texts once for both.
     compared = (
-        texts.join(open_, "doc_id")
-        .select("doc_id", "text", "keys", "starts", "sizes")
+        documents.join(open_.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
         .mapInArrow(_fetch(buckets), "bucket int, docs binary, keys binary, starts binary, sizes binary, bytes binary")
         .groupBy("bucket")
         .applyInArrow(_compare, _FOUND)
@@ -391,7 +404,8 @@ def cleaned(documents: DataFrame) -> DataFrame:
         return pa.array([x.as_py().decode("utf-8", "ignore") if x.is_valid else None for x in kept], pa.string())
 
     decode.__annotations__ = dict.fromkeys(("kept", "return"), pa.Array)
-    packed = documents.select("doc_id", "text", F.struct("*").alias("row"))
+    others = [c for c in documents.columns if c not in ("doc_id", "text")]
+    packed = documents.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("row"))
     found = without_repeats(packed).withColumn("text", F.arrow_udf(decode, "string")("kept"))
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return found.select(*(new.get(c, F.col("row")[c]).alias(c) for c in documents.columns))
