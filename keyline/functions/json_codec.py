@@ -166,6 +166,9 @@ def decode(df: DataFrame, record: Record, value_col: str = "value") -> DataFrame
     for i, f in enumerate(record.fields):
         fv, schema = F.col(f"_v{i}"), F.col(f"_s{i}")
         text = F.try_variant_get(fv, "$", "string")
+        # Other numbers than plain integers as they stand in the message.
+        written = F.regexp_extract(v, f'"{f.json_name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+        text = F.when(_is_number(schema) & ~schema.isin(*integral) & (written != ""), written).otherwise(text)
         quoted = (schema == "STRING") & text.rlike(NUMERIC_TEXT)
         if f.kind == TEXT:
             value = F.when(fv.isNotNull() & (schema != "VOID"), text)
@@ -173,8 +176,13 @@ def decode(df: DataFrame, record: Record, value_col: str = "value") -> DataFrame
             value = F.when(_is_number(schema), F.try_variant_get(fv, "$", "double")).when(
                 quoted, text.try_cast("double")
             )
+            # What no double can hold is not a usable number.
+            value = F.when(F.abs(value) < float("inf"), value)
         else:
-            via_text = text.try_cast("decimal(38,18)").try_cast("bigint")
+            whole = F.regexp_extract(text, r"^([+-]?[0-9]+)(\.[0-9]*)?$", 1)
+            via_text = F.when(whole != "", whole.try_cast("bigint")).otherwise(
+                text.try_cast("decimal(38,18)").try_cast("bigint")
+            )
             value = (
                 F.when(schema.isin(*integral), F.try_variant_get(fv, "$", "bigint"))
                 .when(_is_number(schema), via_text)

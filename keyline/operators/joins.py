@@ -33,6 +33,12 @@ def left_join_balanced(left: DataFrame, right: DataFrame, key: str) -> DataFrame
     return matched.select(*left.columns, *right_cols).unionByName(unmatched)
 
 
+def _time_bucket(ms: Column, width: int) -> Column:
+    """``floor(ms / width)`` in exact integer arithmetic."""
+    decimal = ms.cast("decimal(20,0)")
+    return F.floor((decimal - F.pmod(decimal, F.lit(width).cast("decimal(20,0)"))) / F.lit(width)).cast("long")
+
+
 def interval_join(
     left: DataFrame,
     right: DataFrame,
@@ -56,13 +62,17 @@ def interval_join(
     """
     if lower_ms < 0 or upper_ms < 0:
         raise ValueError("interval bounds must be non-negative")
-    width = F.lit(int(lower_ms) + int(upper_ms) + 1)
+    width = int(lower_ms) + int(upper_ms) + 1
+    # Bounds beyond the 64-bit range stop at its ends.
+    least, most = F.lit(-(2**63)), F.lit(2**63 - 1)
+    begin = F.coalesce(F.try_subtract(F.col(left_ts), F.lit(int(lower_ms)).cast("long")), least)
+    end = F.coalesce(F.try_add(F.col(left_ts), F.lit(int(upper_ms)).cast("long")), most)
     right_cols = [c for c in right.columns if c != key]
 
     left_b = left.withColumn(
-        "_tb", F.floor((F.col(left_ts) - F.lit(int(lower_ms))) / width).cast("long")
-    )
-    own = F.floor(F.col(right_ts) / width).cast("long")
+        "_tb", _time_bucket(begin, width)
+    ).withColumns({"_begin": begin, "_end": end})
+    own = _time_bucket(F.col(right_ts), width)
     right_b = right.select(
         F.col(key).alias("_rk"), *right_cols,
         F.explode(F.array(own, own - 1)).alias("_rb"),
@@ -70,8 +80,8 @@ def interval_join(
     cond = (
         (left_b[key] == right_b["_rk"])
         & (left_b["_tb"] == right_b["_rb"])
-        & (right_b[right_ts] >= left_b[left_ts] - F.lit(int(lower_ms)))
-        & (right_b[right_ts] <= left_b[left_ts] + F.lit(int(upper_ms)))
+        & (right_b[right_ts] >= left_b["_begin"])
+        & (right_b[right_ts] <= left_b["_end"])
     )
     joined = left_b.join(right_b, on=cond, how="left")
     return joined.select(*[left_b[c] for c in left.columns], *[right_b[c] for c in right_cols])

@@ -1,8 +1,8 @@
 """Batch and streaming readers with fixed schemas.
 
 A table lives in a folder as ``<name>.parquet`` (a file or a folder of parts).
-Streams read the same folder with a file-name filter, so new part files that
-land there are picked up in order of arrival.
+Streams read the same paths, so new part files that land there are picked up in
+order of arrival.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyline.schemas import TABLE_SCHEMAS
 
+FILES_PER_BATCH = 64
+
 
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` inside ``folder``."""
@@ -33,14 +35,12 @@ def stream_table(
 ) -> DataFrame:
     """Read table ``name`` as a file stream over ``folder``.
 
-    Files named ``<name>.parquet`` or ``<name>-*.parquet`` directly in the
-    folder are the stream's input; ``max_files_per_trigger`` bounds the size
-    of one micro-batch.
+    Input are ``<name>.parquet`` and ``<name>-*.parquet`` in the folder, each a
+    file or a folder of parts.  A micro-batch takes ``max_files_per_trigger``
+    files at most (default: 64), which bounds what one batch holds.
     """
-    reader = (
+    return (
         spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
+        .option("maxFilesPerTrigger", int(max_files_per_trigger or FILES_PER_BATCH))
+        .parquet(os.path.join(folder, f"{{{name},{name}-*}}.parquet"))
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)

@@ -8,32 +8,49 @@ below the query's checkpoint, so a restart resumes where the last completed
 batch ended.
 
 Exactly-once output: Spark replays a batch with the same ``batch_id`` and the
-same input when it did not record the batch as done.  Every batch writes its
-output to its own ``batch_id=<n>`` folder with save mode ``ignore``, so a
-replay of a batch whose output is already there writes nothing again, and the
-state of batch ``n`` is written only after its output.  Nothing is deleted.
+same input when it did not record the batch as done.  Every attempt writes to a
+new folder, ``batch_id=<n>/attempt=<id>``, where Spark's ``_SUCCESS`` file marks
+it as complete.  A replay skips what is complete and writes the rest again;
+readers take complete attempts only, so what a failed write left behind never
+counts.  The state of batch ``n`` is written last, and a batch without the state
+of the one before it fails.  Nothing is deleted.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
+_ATTEMPT = "attempt"
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    """Folder of one batch's output below ``root``."""
-    return os.path.join(root, f"{BATCH_COLUMN}={int(batch_id)}")
+def complete_batches(spark: SparkSession, root: str, batch_id: int | None = None) -> dict[int, str]:
+    """Folder of the complete attempt of each batch below ``root``, or of one batch."""
+    which = "*" if batch_id is None else int(batch_id)
+    done = os.path.join(root, f"{BATCH_COLUMN}={which}", f"{_ATTEMPT}=*", "_SUCCESS")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(done)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    folders = sorted((os.path.dirname(f.getPath().toString()) for f in files or []), reverse=True)
+    return {int(os.path.basename(os.path.dirname(f)).partition("=")[2]): f for f in folders}
 
 
 def write_batch_once(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one batch's rows to its own folder, unless they are already there."""
-    df.write.mode("ignore").format(fmt).save(batch_folder(root, batch_id))
+    """Write one batch's rows below ``root``, unless a complete attempt is there."""
+    if not complete_batches(df.sparkSession, root, batch_id):
+        folder = os.path.join(root, f"{BATCH_COLUMN}={int(batch_id)}", f"{_ATTEMPT}={uuid.uuid4().hex}")
+        df.write.format(fmt).save(folder)
+
+
+def read_batch(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """The rows of one complete batch; an error if there is none."""
+    folder = complete_batches(spark, root, batch_id).get(int(batch_id))
+    if folder is None:
+        raise FileNotFoundError(f"no complete batch {batch_id} in {root}")
+    return spark.read.schema(schema).parquet(folder)
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -43,10 +60,10 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     written yet.
     """
     full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(root)
-    except AnalysisException:
+    folders = complete_batches(spark, root)
+    if not folders:
         return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", root).parquet(*folders.values()).select(*full.names)
 
 
 class CarriedState:
@@ -59,31 +76,11 @@ class CarriedState:
         self.initial = dict(initial)
 
     def before(self, batch_id: int) -> dict:
-        """The state after the latest batch below ``batch_id``, else the initial one.
-
-        Micro-batch ids run consecutively, so this is normally the folder of
-        ``batch_id - 1``, read directly; only if that is missing are the
-        earlier folders searched.
-        """
-        if batch_id > 0:
-            try:
-                rows = self.spark.read.schema(self.schema).parquet(
-                    batch_folder(self.root, batch_id - 1)
-                ).collect()
-            except AnalysisException:
-                rows = []
-            if rows:
-                return {f.name: rows[0][f.name] for f in self.schema.fields}
-        rows = (
-            read_batches(self.spark, self.root, self.schema)
-            .where(F.col(BATCH_COLUMN) < F.lit(int(batch_id)))
-            .orderBy(F.col(BATCH_COLUMN).desc())
-            .limit(1)
-            .collect()
-        )
-        if not rows:
+        """The state after ``batch_id - 1``, or the initial one for the first batch."""
+        if batch_id == 0:
             return dict(self.initial)
-        return {f.name: rows[0][f.name] for f in self.schema.fields}
+        row = read_batch(self.spark, self.root, batch_id - 1, self.schema).first()
+        return {f.name: row[f.name] for f in self.schema.fields}
 
     def save(self, batch_id: int, values: dict) -> None:
         """Record the state after ``batch_id``."""

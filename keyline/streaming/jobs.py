@@ -39,7 +39,7 @@ from keyline.plans import messages as message_plans
 from keyline.plans import ticks as tick_plans
 from keyline.session import new_run_folder, use_rocksdb_state
 from keyline.sources.tables import stream_table
-from keyline.streaming.batches import CarriedState, batch_folder, read_batches, write_batch_once
+from keyline.streaming.batches import CarriedState, read_batch, read_batches, write_batch_once
 from keyline.streaming.keyed import OUT_OF_ORDER_SCHEMA, keyed_out_of_order_flags, keyed_running_sums
 
 CHECKPOINT_INTERVAL = "5 seconds"
@@ -174,7 +174,7 @@ def start_running_total_stream(
             )
             write_batch_once(out, sink, batch_id)
             if lines_sink is not None:
-                lines = tick_plans.running_total_lines(spark.read.parquet(batch_folder(sink, batch_id)))
+                lines = tick_plans.running_total_lines(read_batch(spark, sink, batch_id, RUNNING_TOTAL_SCHEMA))
                 lines = lines.repartitionByRange("seq").sortWithinPartitions("seq")
                 write_batch_once(lines.select(F.col("line").alias("value")), lines_sink, batch_id, fmt="text")
             total, first = ticks.agg(F.sum("value"), F.min_by("ts_ms", "seq")).first()

@@ -16,6 +16,15 @@ ORDER_FIELDS = [("orderNo", "text"), ("storeCode", "text"), ("price", "double"),
 ITEM_FIELDS = [("orderNo", "text"), ("itemCode", "text"), ("name", "text"), ("timeStamp", "millis")]
 
 
+class _Number(decimal.Decimal):
+    """A number with its text as written in the message."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 class _Dup(Exception):
     pass
 
@@ -37,7 +46,7 @@ def decode(value, fields):
         return None, "unreadable"
     try:
         doc = json.loads(value, object_pairs_hook=_pairs, parse_constant=_reject_constant,
-                         parse_float=decimal.Decimal, parse_int=decimal.Decimal)
+                         parse_float=_Number, parse_int=_Number)
     except (_Dup, ValueError):
         return None, "unreadable"
     if not isinstance(doc, dict):
@@ -54,7 +63,7 @@ def decode(value, fields):
             elif isinstance(v, (str, bool)):
                 out.append(v if isinstance(v, str) else ("true" if v else "false"))
             elif isinstance(v, decimal.Decimal):
-                out.append(_number_text(v))
+                out.append(v.text)
             else:
                 return None, "bad_type"
         else:
@@ -70,6 +79,8 @@ def decode(value, fields):
             else:
                 d = v
             if kind == "double":
+                if float(d) in (float("inf"), float("-inf")):
+                    return None, "bad_type"
                 out.append(float(d))
             else:
                 t = int(d)  # truncates toward zero
@@ -77,11 +88,3 @@ def decode(value, fields):
                     return None, "bad_type"
                 out.append(t)
     return tuple(out), None
-
-
-def _number_text(d):
-    """JSON text of a number as the decoder reports it (plain for integers)."""
-    if d == d.to_integral_value() and "E" not in str(d).upper() and "." not in str(d):
-        return str(int(d))
-    s = format(d.normalize(), "f") if "E" in str(d).upper() else str(d)
-    return s
