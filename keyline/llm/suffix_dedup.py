@@ -38,7 +38,8 @@ _BUCKET_BYTES = 32 << 20
 _SORTED = 1 << 14
 _VALUE = np.random.default_rng(31).integers(1, 1 << 63, 256, dtype=np.uint64)
 _ANCHORS = "bucket int, docs binary, keys binary, spans binary, starts binary, sizes binary, whole boolean"
-_FOUND = "doc_id long, whole boolean, keys binary, starts binary, sizes binary"
+_FOUND = "part int, whole boolean, docs binary, keys binary, starts binary, sizes binary"
+_OF_DOCUMENT = "doc_id long, keys binary, starts binary, sizes binary"
 _KINDS = {"docs": np.int64, "keys": np.uint64, "spans": np.uint32, "starts": np.uint32, "sizes": np.uint8}
 
 
@@ -86,11 +87,11 @@ def _firsts(docs: np.ndarray, keys: np.ndarray, spans: np.ndarray):
     return order, docs == least, new
 
 
-def _rows(groups: np.ndarray, columns: dict[str, np.ndarray], extra: dict) -> Iterator[dict]:
+def _rows(groups: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[dict]:
     """One row of packed columns for each run of equal ``groups``."""
     cuts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))[: len(groups)]
     for a, b in zip(cuts, np.append(cuts[1:], len(groups)), strict=True):
-        yield {"group": int(groups[a]), **extra, **{k: v[a:b].tobytes() for k, v in columns.items()}}
+        yield {"group": int(groups[a]), **{k: v[a:b].tobytes() for k, v in columns.items()}}
 
 
 def _unpacked(rows: pa.Table, name: str) -> np.ndarray:
@@ -119,7 +120,7 @@ def _scan(buckets: int):
             columns = {"docs": docs, "keys": keys, "spans": spans, "starts": starts, "sizes": sizes}
             rows = [
                 {"bucket": r["group"] // 2, "whole": bool(r["group"] % 2), **{k: r[k] for k in columns}}
-                for r in _rows((bucket * 2 + whole)[order], {k: v[order] for k, v in columns.items()}, {})
+                for r in _rows((bucket * 2 + whole)[order], {k: v[order] for k, v in columns.items()})
             ]
             for row in rows:
                 if row["whole"]:
@@ -133,20 +134,35 @@ def _scan(buckets: int):
     return scan
 
 
-def _per_document(docs, whole, keys, starts, sizes) -> pa.Table:
-    """Rows of ``_FOUND``: one for each document and kind."""
-    order = np.lexsort((starts, whole, docs))
-    docs, whole, keys, starts, sizes = (x[order] for x in (docs, whole, keys, starts, sizes))
-    cuts = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (whole[1:] != whole[:-1])))[: len(docs)]
-    ends = np.append(cuts[1:], len(docs))[: len(cuts)]
-    pack = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary())
+def _packed(parts: int, docs, whole, keys, starts, sizes) -> pa.Table:
+    """Rows of ``_FOUND``: one for each part of the documents and kind."""
+    part = (mixed(docs.astype(np.int64).view(np.uint64)) % np.uint64(parts)).astype(np.int64) * 2 + whole
+    order = np.argsort(part, kind="stable")
+    columns = {"docs": docs.astype(np.int64), "keys": keys.astype(np.uint64), "starts": starts.astype(np.uint32), "sizes": sizes.astype(np.uint8)}
+    rows = list(_rows(part[order], {k: v[order] for k, v in columns.items()}))
     return pa.table(
-        [pa.array(docs[cuts]), pa.array(whole[cuts]), pa.array([b"" if w else keys[a:b].tobytes() for w, a, b in zip(whole[cuts], cuts, ends, strict=True)], pa.binary()), pack(starts.astype(np.uint32)), pack(sizes)],
-        ["doc_id", "whole", "keys", "starts", "sizes"],
+        [
+            pa.array([r["group"] // 2 for r in rows], pa.int32()),
+            pa.array([r["group"] % 2 == 1 for r in rows], pa.bool_()),
+            *(pa.array([r[k] for r in rows], pa.binary()) for k in columns),
+        ],
+        ["part", "whole", *columns],
     )
 
 
-def _meet(rows: pa.Table) -> pa.Table:
+def _by_document(rows: pa.Table) -> pa.Table:
+    """One row for each document of a part."""
+    docs, keys, starts, sizes = (_unpacked(rows, n) for n in ("docs", "keys", "starts", "sizes"))
+    order = np.lexsort((starts, docs))
+    columns = {"keys": keys[order], "starts": starts[order], "sizes": sizes[order]}
+    found = list(_rows(docs[order], columns))
+    return pa.table(
+        [pa.array([r["group"] for r in found], pa.int64()), *(pa.array([r[k] for r in found], pa.binary()) for k in columns)],
+        ["doc_id", *columns],
+    )
+
+
+def _meet(rows: pa.Table, parts: int) -> pa.Table:
     """Settle whole spans of a bucket; pass on one row per different span of other shared anchors."""
     done = rows.filter(rows["whole"])
     rows = rows.filter(pc.invert(rows["whole"]))
@@ -166,7 +182,8 @@ def _meet(rows: pa.Table) -> pa.Table:
     several = kinds[np.cumsum(begins) - 1] > 1
     keep = ~first | several
     old = [_unpacked(done, n) for n in ("docs", "starts", "sizes")]
-    return _per_document(
+    return _packed(
+        parts,
         np.concatenate([docs[keep], old[0]]),
         np.concatenate([~first[keep], np.ones(len(old[0]), bool)]),
         np.concatenate([anchor[keep], np.zeros(len(old[0]), np.uint64)]),
@@ -274,7 +291,7 @@ def _fetch(buckets: int):
     return fetch
 
 
-def _compare(rows: pa.Table) -> pa.Table:
+def _compare(rows: pa.Table, parts: int) -> pa.Table:
     """Stretches of spans that a smaller document has, from the sorted suffixes of each anchor."""
     docs, keys, starts, sizes = (_unpacked(rows, n) for n in ("docs", "keys", "starts", "sizes"))
     data = np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8)
@@ -292,7 +309,7 @@ def _compare(rows: pa.Table) -> pa.Table:
         found.append(_stretches(docs[own], keys[own], starts[own], length, part))
         begin = end
     docs, starts, sizes = (np.concatenate(x) for x in zip(*found, strict=True))
-    return _per_document(docs, np.ones(len(docs), bool), np.zeros(len(docs), np.uint64), starts, sizes)
+    return _packed(parts, docs, np.ones(len(docs), bool), np.zeros(len(docs), np.uint64), starts, sizes)
 
 
 def _stretches(docs, keys, starts, sizes, data) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -331,24 +348,20 @@ def removed_stretches(documents: DataFrame) -> DataFrame:
     met = (
         texts.mapInArrow(_scan(buckets), _ANCHORS)
         .groupBy("bucket")
-        .applyInArrow(_meet, _FOUND)
+        .applyInArrow(lambda rows: _meet(rows, buckets), _FOUND)
         .checkpoint()
     )
-    open_ = met.where(~F.col("whole")).groupBy("doc_id").agg(
-        *(F.array_join(F.collect_list(F.hex(n)), "").alias(n) for n in ("keys", "starts", "sizes"))
-    ).select("doc_id", *(F.unhex(n).alias(n) for n in ("keys", "starts", "sizes")))
+    open_ = met.where(~F.col("whole")).groupBy("part").applyInArrow(_by_document, _OF_DOCUMENT)
     # All columns and a left join, as in the join that cuts the texts: Spark then
     # shuffles the texts once for both.
     compared = (
         documents.join(open_.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
         .mapInArrow(_fetch(buckets), "bucket int, docs binary, keys binary, starts binary, sizes binary, bytes binary")
         .groupBy("bucket")
-        .applyInArrow(_compare, _FOUND)
+        .applyInArrow(lambda rows: _compare(rows, buckets), _FOUND)
     )
     stretches = met.where("whole").unionByName(compared)
-    return stretches.groupBy("doc_id").agg(
-        F.collect_list("starts").alias("starts"), F.collect_list("sizes").alias("sizes")
-    )
+    return stretches.groupBy("part").applyInArrow(_by_document, _OF_DOCUMENT).drop("keys")
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -366,7 +379,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         for t, a, b in zip(text, starts, sizes, strict=True):
             raw = (t.as_py() or "").encode("utf-8", "surrogatepass")
             if a.is_valid and len(raw) >= LENGTH:
-                a, b = (np.frombuffer(b"".join(x.as_py()), k).astype(np.int64) for x, k in ((a, np.uint32), (b, np.uint8)))
+                a, b = (np.frombuffer(x.as_py(), k).astype(np.int64) for x, k in ((a, np.uint32), (b, np.uint8)))
                 inside = a + b <= len(raw)
                 kept, runs = _cut(raw, a[inside], b[inside])
             else:
