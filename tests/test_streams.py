@@ -62,8 +62,10 @@ def test_running_total_stream_resumes(spark, data_dir, scratch):
     source, sink, _ = _run_twice(start, writer, scratch)
     printed = []
     for batch in sorted(os.listdir(lines_sink), key=lambda d: int(d.split("=")[1])):
-        for part in sorted(p for p in os.listdir(os.path.join(lines_sink, batch)) if p.startswith("part-")):
-            with open(os.path.join(lines_sink, batch, part)) as fh:
+        (attempt,) = os.listdir(os.path.join(lines_sink, batch))
+        folder = os.path.join(lines_sink, batch, attempt)
+        for part in sorted(p for p in os.listdir(folder) if p.startswith("part-")):
+            with open(os.path.join(folder, part)) as fh:
                 printed += fh.read().splitlines()
     exp_lines = [r.line for r in T.running_total_lines_query(spark, f"{data_dir}/sf0.01").orderBy("seq").collect()]
     assert printed == exp_lines
