@@ -80,7 +80,7 @@ def search(
         keys = scores.astype(np.int64)
         hidden = mine | (keys <= -(2**59))
         # One number orders by score, then by smaller id.
-        ranked = np.where(hidden, np.iinfo(np.int64).min, keys * len(ids) + np.arange(len(ids))[::-1])
+        ranked = np.where(hidden, -np.iinfo(np.int64).max, keys * len(ids) + np.arange(len(ids))[::-1])
         best = np.argpartition(-ranked, top - 1, axis=1)[:, :top] if top else np.empty((len(strip), 0), int)
         q = np.repeat(np.arange(len(strip)), top)
         v = best.ravel()

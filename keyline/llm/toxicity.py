@@ -79,14 +79,14 @@ class _Block:
         self.first = np.searchsorted(self.starts, self.bounds)
 
     def best_windows(self, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First word and mean share of each piece's best window; -1 and 0 without words."""
+        """First word and mean share of each piece's best window; -1 and minus infinity without words."""
         total, count = np.zeros(self.n + 1), np.zeros(self.n + 1, np.int32)
         for buckets, inside in self.grams:
             total[1 : len(buckets) + 1] += shares[buckets] * inside
             count[1 : len(buckets) + 1] += inside
         total, count = np.cumsum(total), np.cumsum(count)
         per_piece = np.diff(self.first)
-        best, value = np.full(len(per_piece), -1), np.zeros(len(per_piece))
+        best, value = np.full(len(per_piece), -1), np.full(len(per_piece), -np.inf)
         some = np.flatnonzero(per_piece)
         if not len(some):
             return best, value
@@ -217,7 +217,7 @@ def fit_sample(labelled: DataFrame, *, text_col: str = "text", label_col: str =
 
 
 def toxicity(model: ToxicityModel, text: Column | str) -> Column:
-    """Probability (0..1) that a text is toxic; null and texts without words score by the bias."""
+    """Probability (0..1) that a text is toxic; 0 for null and texts without words."""
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
