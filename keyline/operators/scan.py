@@ -2,9 +2,10 @@
 
 A running total over a whole table, or over one very large key, cannot be a
 plain ``Window.orderBy`` without sending every row to one task.  Instead the
-ordering column is cut into buckets of ``width`` consecutive positions:
+ordering column is cut into buckets of consecutive positions:
 
-1. every row gets ``bucket = floor(order / width)``;
+1. every row gets the number of its bucket; buckets are narrow where rows are
+   dense and wide where they are sparse;
 2. one window per ``(keys, bucket)`` computes the running values inside the
    bucket;
 3. a grouped aggregate gives each bucket's totals (one row per bucket, a
@@ -13,8 +14,8 @@ ordering column is cut into buckets of ``width`` consecutive positions:
 4. those offsets are joined back on ``(keys, bucket)`` and combined with the
    in-bucket values.
 
-The ordering column is unique within a key, so a bucket never holds more than
-``width`` rows: a hot key is spread over many tasks and no group grows with the
+The ordering column is unique within a key, so a bucket never holds more rows
+than its width: a hot key is spread over many tasks and no group grows with the
 table.  The input is shuffled once, by ``(keys, bucket)``, for the window; the
 offsets are joined to the window output on the same columns, so that side is
 not shuffled again (and is broadcast when Spark finds it small).
@@ -24,12 +25,15 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 _KEY = "_key"
+_INTERVALS = 64
+_SIMILAR = 1.5
 
 _KINDS = ("sum", "max", "min", "count", "first")
 
@@ -55,49 +59,83 @@ class Running:
         return F.col(self.expr) if isinstance(self.expr, str) else self.expr
 
 
-def bucket_width(
+@dataclass(frozen=True)
+class Stretch:
+    """Positions from ``start`` on, up to the next stretch, in buckets of ``width``.
+
+    ``first`` is the number of the bucket that begins at ``start``.
+    """
+
+    start: int
+    width: int
+    first: int = 0
+
+
+def bucket_layout(
     df: DataFrame,
     order_col: str,
     *,
     target_rows: int = 1 << 20,
     min_buckets: int | None = None,
-) -> int:
-    """Choose a bucket width for ``order_col`` from one pass over that column.
+) -> list[Stretch]:
+    """Cut ``order_col`` into buckets of about equal row counts, from one pass over it.
 
     Aims at ``target_rows`` rows per bucket and at least ``min_buckets``
     buckets (default: the session's shuffle partition count) so the in-bucket
-    windows run in parallel.  The width comes from the spread of the middle
-    98% of positions, so a few far-away positions cannot stretch the buckets
-    until the bulk of the rows shares one of them; such outliers just land in
-    buckets of their own.  Run it on the cheapest table that carries the
-    ordering column, e.g. the raw log rather than its decoded form.
+    windows run in parallel.  Quantiles split the positions into intervals that
+    hold equally many rows, and each gets the bucket width its own density
+    asks for.  An interval that is much sparser than both of its neighbours
+    mostly holds a gap with rows at its ends, so it takes the wider of their
+    widths.  Neighbouring intervals of similar density form one stretch.  Run it
+    on the cheapest table that carries the ordering column, e.g. the raw log
+    rather than its decoded form.
     """
-    c = F.col(order_col)
-    row = df.agg(
-        F.min(c), F.max(c), F.count(c), F.percentile_approx(c, [0.01, 0.99], 10000)
-    ).first()
-    lo, hi, n, quantiles = row
-    if not n:
-        return 1
     if min_buckets is None:
         min_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(1, min_buckets, math.ceil(n / target_rows))
-    width = math.ceil((int(hi) - int(lo) + 1) / n_buckets)
-    if quantiles:
-        q_lo, q_hi = int(quantiles[0]), int(quantiles[1])
-        middle = math.ceil((q_hi - q_lo + 1) / (0.98 * n_buckets))
-        width = min(width, middle)
-    return max(1, width)
-
-
-def with_bucket(df: DataFrame, order_col: str, width: int) -> DataFrame:
+    c = F.col(order_col)
+    shares = [i / _INTERVALS for i in range(_INTERVALS + 1)]
+    n, quantiles = df.agg(F.count(c), F.percentile_approx(c, shares, 10000)).first()
+    if not n:
+        return [Stretch(0, 1)]
+    each = max(min_buckets, math.ceil(n / target_rows)) / _INTERVALS
+    bounds = sorted({int(q) for q in quantiles})
+    if len(bounds) == 1:
+        return [Stretch(bounds[0], 1)]
+    own = [max(1, math.ceil((b - a) / each)) for a, b in pairwise(bounds)]
+    stretches: list[Stretch] = []
+    for i, start in enumerate(bounds[:-1]):
+        width = min(own[i], max(own[max(0, i - 1) : i] + own[i + 1 : i + 2], default=own[i]))
+        if not stretches:
+            stretches.append(Stretch(start, width))
+            continue
+        last = stretches[-1]
+        if not last.width / _SIMILAR <= width <= last.width * _SIMILAR:
+            before = math.ceil((start - last.start) / last.width)
+            stretches.append(Stretch(start, width, last.first + before))
+    return stretches
+
+
+def with_bucket(df: DataFrame, order_col: str, width: int | list[Stretch]) -> DataFrame:
     """Add the bucket column used by :func:`running`.
 
+    ``width`` is one width for all positions or a :func:`bucket_layout`.
     The bucket is never null (a null position falls into bucket 0), so joins
     on it need no inferred null filter and keep the window's partitioning.
     """
-    bucket = F.floor(F.col(order_col) / F.lit(int(width))).cast("long")
-    return df.withColumn(BUCKET, F.coalesce(bucket, F.lit(0).cast("long")))
+    layout = [Stretch(0, int(width))] if isinstance(width, int) else width
+    position = F.col(order_col)
+
+    def number(s: Stretch) -> Column:
+        # In double precision, which keeps the order and cannot overflow.
+        return F.floor((position.cast("double") - s.start) / s.width).cast("long") + s.first
+
+    bucket = number(layout[0])
+    if len(layout) > 1:
+        bucket = F.when(position >= layout[-1].start, number(layout[-1]))
+        for s in reversed(layout[1:-1]):
+            bucket = bucket.when(position >= s.start, number(s))
+        bucket = bucket.otherwise(number(layout[0]))
+    return df.withColumn(BUCKET, F.coalesce(bucket, F.lit(0)).cast("long"))
 
 
 def running(
@@ -106,7 +144,7 @@ def running(
     specs: list[Running],
     *,
     keys: list[str] | tuple[str, ...] = (),
-    width: int | None = None,
+    width: int | list[Stretch] | None = None,
 ) -> DataFrame:
     """Add one column per spec holding its running value in ``order_col`` order.
 

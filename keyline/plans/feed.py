@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from keyline.functions.codes import ITEM_PREFIX, ORDER_PREFIX, sequence_code
 from keyline.functions.json_codec import ITEM, ORDER, encode
-from keyline.operators.scan import Running, bucket_width, running
+from keyline.operators.scan import Running, Stretch, bucket_layout, running
 from keyline.sources.tables import read_table
 
 # Name every published item carries.
@@ -39,7 +39,7 @@ def fan_out(df: DataFrame, count_col: str = "item_count", position_col: str = "p
 
 
 def numbered_draws(
-    draws: DataFrame, width: int | None = None, *, order_offset: int = 0, item_offset: int = 0
+    draws: DataFrame, width: int | list[Stretch] | None = None, *, order_offset: int = 0, item_offset: int = 0
 ) -> DataFrame:
     """Draws with ``n`` (rank by ``draw_id``) and ``first_item`` (items before it).
 
@@ -47,7 +47,7 @@ def numbered_draws(
     across micro-batches.
     """
     if width is None:
-        width = bucket_width(draws, "draw_id")
+        width = bucket_layout(draws, "draw_id")
     out = running(
         draws,
         "draw_id",
@@ -89,12 +89,12 @@ def items_from_numbered(numbered: DataFrame) -> DataFrame:
     return rows.withColumn("value", encode(ITEM))
 
 
-def order_feed(draws: DataFrame, width: int | None = None) -> DataFrame:
+def order_feed(draws: DataFrame, width: int | list[Stretch] | None = None) -> DataFrame:
     """Order feed: numbered, back-dated and encoded orders, one per draw."""
     return orders_from_numbered(numbered_draws(draws, width))
 
 
-def item_feed(draws: DataFrame, width: int | None = None) -> DataFrame:
+def item_feed(draws: DataFrame, width: int | list[Stretch] | None = None) -> DataFrame:
     """Item feed: each order fanned out into its items, numbered and encoded."""
     return items_from_numbered(numbered_draws(draws, width))
 

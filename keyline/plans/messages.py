@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from keyline.functions.event_time import with_ascending_event_time
 from keyline.functions.json_codec import ITEM, ORDER, Record, decode, encode
-from keyline.operators.scan import BUCKET, Running, bucket_width, running, with_bucket
+from keyline.operators.scan import BUCKET, Running, Stretch, bucket_layout, running, with_bucket
 from keyline.sinks.files import write_keyed_table, write_table, write_text_lines
 from keyline.sources.tables import read_table
 
@@ -91,7 +91,7 @@ def ingested(log: DataFrame, record: Record) -> DataFrame:
     return _keyed(decoded(log, record), record)
 
 
-def _kept_in_buckets(log: DataFrame, record: Record, width: int, *, strict: bool) -> DataFrame:
+def _kept_in_buckets(log: DataFrame, record: Record, width: int | list[Stretch], *, strict: bool) -> DataFrame:
     """Decoded, kept rows de-duplicated inside ``msg_id`` buckets.
 
     Decoding runs in the scan's tasks, before any shuffle, and only the kept
@@ -125,7 +125,7 @@ def _kept_in_buckets(log: DataFrame, record: Record, width: int, *, strict: bool
 
 
 def ingest(
-    log: DataFrame, record: Record, *, strict: bool = False, width: int | None = None
+    log: DataFrame, record: Record, *, strict: bool = False, width: int | list[Stretch] | None = None
 ) -> DataFrame:
     """The ingest job: decode, drop null order numbers, key, event time.
 
@@ -134,7 +134,7 @@ def ingest(
     ``strict=True`` any rejected message fails the job, naming its ``msg_id``.
     """
     if width is None:
-        width = bucket_width(log, "msg_id")
+        width = bucket_layout(log, "msg_id")
     kept = _kept_in_buckets(log, record, width, strict=strict)
     flagged = running(
         kept, "msg_id", [Running("prev_max_ms", "max", "ts_ms", inclusive=False)]
@@ -160,7 +160,7 @@ def ingest_decoded(
     decoded_rows: DataFrame,
     record: Record,
     *,
-    width: int | None = None,
+    width: int | list[Stretch] | None = None,
     prior_max_ts_ms: int | None = None,
 ) -> DataFrame:
     """Ingest rows from messages already decoded by :func:`decoded_messages`.
@@ -169,7 +169,7 @@ def ingest_decoded(
     as a micro-batch writing both the keyed rows and the quarantine.
     """
     if width is None:
-        width = bucket_width(decoded_rows, "msg_id")
+        width = bucket_layout(decoded_rows, "msg_id")
     kept = decoded_rows.where(kept_condition()).select(
         "msg_id", F.col("order_no").alias("key"), *record.columns
     )
@@ -209,10 +209,10 @@ def rendered_items(log: DataFrame) -> DataFrame:
     return rows.select("msg_id", line.alias("line"))
 
 
-def order_revenue_running_total(log: DataFrame, width: int | None = None) -> DataFrame:
+def order_revenue_running_total(log: DataFrame, width: int | list[Stretch] | None = None) -> DataFrame:
     """Running total of order prices over ingested orders in ``msg_id`` order."""
     if width is None:
-        width = bucket_width(log, "msg_id")
+        width = bucket_layout(log, "msg_id")
     kept = _kept_in_buckets(log, ORDER, width, strict=False)
     out = running(
         kept,

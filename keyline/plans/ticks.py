@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from keyline.functions.arith import wrap_int32
 from keyline.functions.event_time import event_time, with_ascending_event_time
-from keyline.operators.scan import Running, bucket_width, running
+from keyline.operators.scan import Running, Stretch, bucket_layout, running
 from keyline.sinks.files import write_text_lines
 from keyline.sources.tables import read_table
 
@@ -44,7 +44,7 @@ def relabel(df: DataFrame, key: str = RELABEL_KEY) -> DataFrame:
 
 def running_total(
     ticks: DataFrame,
-    width: int | None = None,
+    width: int | list[Stretch] | None = None,
     *,
     prior_total: int = 0,
     prior_first_ts_ms: int | None = None,
@@ -57,7 +57,7 @@ def running_total(
     input, as a stream does from one micro-batch to the next.
     """
     if width is None:
-        width = bucket_width(ticks, "seq")
+        width = bucket_layout(ticks, "seq")
     tagged = relabel(tag_constant_key(ticks.select("seq", "key", "value", "ts_ms")))
     timed = with_ascending_event_time(tagged)
     out = running(
@@ -97,14 +97,14 @@ def running_total_int32(totals: DataFrame) -> DataFrame:
     )
 
 
-def keyed_rolling_sum(ticks: DataFrame, width: int | None = None) -> DataFrame:
+def keyed_rolling_sum(ticks: DataFrame, width: int | list[Stretch] | None = None) -> DataFrame:
     """Cumulative sum per key (exact key match, nulls one group), one row per tick.
 
     A hot key is cut into ``seq`` buckets like the global total, so no key
     is processed by a single task.
     """
     if width is None:
-        width = bucket_width(ticks, "seq")
+        width = bucket_layout(ticks, "seq")
     out = running(
         ticks.select("seq", "key", "value", "ts_ms"),
         "seq",
@@ -140,7 +140,7 @@ def out_of_order(
     *,
     keys: list[str] | tuple[str, ...] = (),
     ts_col: str = "ts_ms",
-    width: int | None = None,
+    width: int | list[Stretch] | None = None,
     prior_max_ms: int | None = None,
 ) -> DataFrame:
     """Ascending-time check: flag rows older than an earlier row, keep them all.
@@ -166,11 +166,11 @@ def out_of_order(
 
 
 def tick_out_of_order(
-    ticks: DataFrame, width: int | None = None, *, prior_max_ms: int | None = None
+    ticks: DataFrame, width: int | list[Stretch] | None = None, *, prior_max_ms: int | None = None
 ) -> DataFrame:
     """Event time, running maximum, watermark and late flag over all ticks."""
     if width is None:
-        width = bucket_width(ticks, "seq")
+        width = bucket_layout(ticks, "seq")
     flagged = out_of_order(
         ticks.select("seq", "ts_ms"), "seq", width=width, prior_max_ms=prior_max_ms
     )
@@ -184,20 +184,20 @@ def tick_out_of_order(
     )
 
 
-def keyed_out_of_order(ticks: DataFrame, width: int | None = None) -> DataFrame:
+def keyed_out_of_order(ticks: DataFrame, width: int | list[Stretch] | None = None) -> DataFrame:
     """The ascending-time check within each key."""
     if width is None:
-        width = bucket_width(ticks, "seq")
+        width = bucket_layout(ticks, "seq")
     flagged = out_of_order(
         ticks.select("seq", "key", "ts_ms"), "seq", keys=["key"], width=width
     )
     return flagged.select("seq", "key", "ts_ms", "max_seen_ms", "out_of_order")
 
 
-def late_tick_summary(ticks: DataFrame, width: int | None = None) -> DataFrame:
+def late_tick_summary(ticks: DataFrame, width: int | list[Stretch] | None = None) -> DataFrame:
     """Per key: ticks, late ticks, largest lateness and greatest time."""
     if width is None:
-        width = bucket_width(ticks, "seq")
+        width = bucket_layout(ticks, "seq")
     flagged = out_of_order(
         ticks.select("seq", "key", "ts_ms"), "seq", keys=["key"], width=width
     )

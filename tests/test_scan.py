@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from keyline.operators.scan import Running, running
+from keyline.operators.scan import BUCKET, Running, bucket_layout, running, with_bucket
 
 SPECS = [
     Running("s_in", "sum", "v"),
@@ -79,28 +81,41 @@ def test_no_single_partition_window_over_rows(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_outlying_positions_do_not_crowd_one_bucket(spark):
-    from keyline.operators.scan import bucket_width
+def _bucket_sizes(df, layout):
+    """Rows of each bucket in bucket order; buckets must follow the positions."""
+    rows = with_bucket(df, "pos", layout).select("pos", BUCKET).orderBy("pos").collect()
+    buckets = [r[BUCKET] for r in rows]
+    assert buckets == sorted(buckets)
+    return list(Counter(buckets).values())
 
-    dense = [(i,) for i in range(10_000)] + [(10**15,), (2 * 10**15,)]
-    df = spark.createDataFrame(dense, "pos long")
-    width = bucket_width(df, "pos", min_buckets=8)
-    assert width <= 10_000 // 4
-    base = running(df.withColumn("v", F.lit(1)), "pos", [Running("c", "count")], width=width)
-    assert sorted(r.c for r in base.collect())[-1] == len(dense)
 
+POSITIONS = {
+    "outliers": [*range(10_000), 10**15, 2 * 10**15],
+    "gap": [*range(5_000), *range(10**12, 10**12 + 5_000)],
+    "densities": [*range(6_000), *range(6_000, 6_000 + 4_000 * 10**6, 10**6)],
+    "far from zero": range(-(2**62), -(2**62) + 10_000 * 4096, 4096),
+}
 
-def test_hot_key_is_spread_over_buckets(spark):
-    from keyline.operators.scan import BUCKET, bucket_width, with_bucket
 
+@pytest.mark.parametrize("positions", POSITIONS.values(), ids=POSITIONS)
+@pytest.mark.parametrize("wanted", [8, 100])
+def test_buckets_follow_density(spark, positions, wanted):
+    df = spark.createDataFrame([(p,) for p in positions], "pos long")
+    layout = bucket_layout(df, "pos", min_buckets=wanted)
+    sizes = _bucket_sizes(df, layout)
+    assert len(sizes) >= wanted and max(sizes) <= 1.6 * len(positions) / wanted
+    out = running(df.withColumn("v", F.lit(1)), "pos", [Running("c", "count")], width=layout)
+    assert [r.c for r in out.orderBy("pos").collect()] == list(range(1, len(positions) + 1))
+
+
+def test_hot_key_is_spread_over_buckets(spark):
     # One key holds a third of all rows, the rest are spread over many keys.
     rows = [(i, "hot" if i % 3 == 0 else f"k{i % 97}", 1) for i in range(30_000)]
     df = spark.createDataFrame(rows, "pos long, k string, v int")
-    width = bucket_width(df, "pos", min_buckets=16)
-    buckets = with_bucket(df, "pos", width).where("k = 'hot'").groupBy(BUCKET).count().collect()
-    assert len(buckets) >= 16
-    assert max(b["count"] for b in buckets) <= width
-    out = running(df, "pos", [Running("c", "count")], keys=["k"], width=width)
+    layout = bucket_layout(df, "pos", min_buckets=16)
+    sizes = _bucket_sizes(df.where("k = 'hot'"), layout)
+    assert len(sizes) >= 16 and max(sizes) <= 30_000 // 16
+    out = running(df, "pos", [Running("c", "count")], keys=["k"], width=layout)
     assert out.where("k = 'hot'").agg(F.max("c")).first()[0] == 10_000
 
 
