@@ -19,13 +19,13 @@ JOIN_COLUMNS = [
 ]
 
 
-def _order_side(orders: DataFrame) -> DataFrame:
+def order_side(orders: DataFrame) -> DataFrame:
     return orders.select(
         F.col("msg_id").alias("order_msg_id"), "key", "price", F.col("ts_ms").alias("order_ts_ms")
     )
 
 
-def _item_side(items: DataFrame) -> DataFrame:
+def item_side(items: DataFrame) -> DataFrame:
     return items.select(
         F.col("msg_id").alias("item_msg_id"), "key", "item_code", "name", F.col("ts_ms").alias("item_ts_ms")
     )
@@ -33,7 +33,7 @@ def _item_side(items: DataFrame) -> DataFrame:
 
 def order_item_join(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every order with each of its items; orders without items once, with nulls."""
-    return left_join_balanced(_order_side(orders), _item_side(items), "key").select(*JOIN_COLUMNS)
+    return left_join_balanced(order_side(orders), item_side(items), "key").select(*JOIN_COLUMNS)
 
 
 def order_item_interval_join(
@@ -41,7 +41,7 @@ def order_item_interval_join(
 ) -> DataFrame:
     """As :func:`order_item_join`, counting only items within the time band."""
     return interval_join(
-        _order_side(orders), _item_side(items), "key",
+        order_side(orders), item_side(items), "key",
         "order_ts_ms", "item_ts_ms", lower_ms, upper_ms,
     ).select(*JOIN_COLUMNS)
 

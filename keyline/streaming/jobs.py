@@ -101,7 +101,7 @@ def _ingest_schema(record: Record) -> T.StructType:
     ])
 
 
-def _start(writer, checkpoint: str, *, name: str | None, available_now: bool) -> StreamingQuery:
+def start_query(writer, checkpoint: str, *, name: str | None, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -135,7 +135,7 @@ def checkpointed_run(
         use_rocksdb_state(spark)
     stream = pipeline(spark)
     writer = stream.writeStream.outputMode(output_mode).format(fmt).option("path", sink)
-    return _start(writer, checkpoint, name=name, available_now=available_now)
+    return start_query(writer, checkpoint, name=name, available_now=available_now)
 
 
 def _with_event_time(stream: DataFrame) -> DataFrame:
@@ -186,7 +186,7 @@ def start_running_total_stream(
         })
 
     stream = _with_event_time(stream_table(spark, source, "ticks", max_files_per_trigger=max_files_per_trigger))
-    return _start(stream.writeStream.foreachBatch(each_batch), os.path.join(checkpoint, "query"),
+    return start_query(stream.writeStream.foreachBatch(each_batch), os.path.join(checkpoint, "query"),
                   name=name, available_now=available_now)
 
 
@@ -213,7 +213,7 @@ def start_tick_out_of_order_stream(
         state.save(batch_id, {"max_ts_ms": max(values) if values else None})
 
     stream = _with_event_time(stream_table(spark, source, "ticks", max_files_per_trigger=max_files_per_trigger))
-    return _start(stream.writeStream.foreachBatch(each_batch), os.path.join(checkpoint, "query"),
+    return start_query(stream.writeStream.foreachBatch(each_batch), os.path.join(checkpoint, "query"),
                   name=name, available_now=available_now)
 
 
@@ -234,7 +234,7 @@ def start_keyed_accumulator_stream(
         write_batch_once(changed, sink, batch_id)
 
     writer = state.writeStream.outputMode("update").foreachBatch(each_batch)
-    return _start(writer, os.path.join(checkpoint, "query"), name=name, available_now=available_now)
+    return start_query(writer, os.path.join(checkpoint, "query"), name=name, available_now=available_now)
 
 
 def read_accumulator_table(spark: SparkSession, sink: str) -> DataFrame:
@@ -325,7 +325,7 @@ def start_ingest_stream(
         })
 
     stream = stream_table(spark, source, log, max_files_per_trigger=max_files_per_trigger)
-    return _start(stream.writeStream.foreachBatch(each_batch), os.path.join(checkpoint, "query"),
+    return start_query(stream.writeStream.foreachBatch(each_batch), os.path.join(checkpoint, "query"),
                   name=name, available_now=available_now)
 
 
@@ -370,7 +370,7 @@ def start_feed_publish_stream(
         })
 
     stream = stream_table(spark, source, "feed_draws", max_files_per_trigger=max_files_per_trigger)
-    return _start(stream.writeStream.foreachBatch(each_batch), os.path.join(checkpoint, "query"),
+    return start_query(stream.writeStream.foreachBatch(each_batch), os.path.join(checkpoint, "query"),
                   name=name, available_now=available_now)
 
 
