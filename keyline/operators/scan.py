@@ -203,7 +203,10 @@ def running(
             total_cols.append(F.min(c).alias(f"_t{i}"))
         else:
             total_cols.append(F.min_by(c, F.col(order_col)).alias(f"_t{i}"))
-    totals = df.groupBy(*part).agg(*total_cols)
+    # The row count stops Spark from leaving out a de-duplication of ``df`` that a
+    # maximum does not need; both branches then read the same shuffled rows.
+    rows = F.count(F.lit(1)).alias("_rows")
+    totals = df.groupBy(*part).agg(*total_cols, rows).where("_rows > 0")
 
     # Offsets: what all earlier buckets of the same key contribute.
     over_buckets = Window.partitionBy(*part[:-1]).orderBy(BUCKET)

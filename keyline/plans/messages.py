@@ -96,9 +96,9 @@ def _kept_in_buckets(log: DataFrame, record: Record, width: int | list[Stretch],
 
     Decoding runs in the scan's tasks, before any shuffle, and only the kept
     decoded rows are shuffled.  The shuffle by bucket serves both the
-    de-duplication and the in-bucket window of the running maximum.  The
-    bucket totals come from a second, map-side aggregated branch over the
-    same scan (it decodes again but shuffles one row per bucket and task).
+    de-duplication and the in-bucket window of the running maximum, and the
+    bucket totals are taken from the same shuffled rows, so every message is
+    decoded once.
     """
     log = log.select("msg_id", "value")
     dec = decode(with_bucket(log, "msg_id", width), record)
@@ -235,9 +235,13 @@ def ingest_job(
     """The batch ingest job: keyed records to ``table``, rejects to ``quarantine``.
 
     Bad input never stops ingest; it lands in the quarantine with its reason.
+    The log is decoded once, into the session's checkpoint folder, and both
+    tables are written from there.
     """
-    write_table(rejects(log, record), quarantine, mode=mode)
-    write_keyed_table(ingest(log, record), table, mode=mode)
+    messages = decoded_messages(log, record).checkpoint()
+    rejected = messages.where(F.col("error").isNotNull()).select("msg_id", "value", "error")
+    write_table(rejected, quarantine, mode=mode)
+    write_keyed_table(ingest_decoded(messages, record), table, mode=mode)
 
 
 def publish_job(log: DataFrame, record: Record, folder: str, *, mode: str = "errorifexists") -> None:

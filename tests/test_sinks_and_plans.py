@@ -42,6 +42,16 @@ def test_publish_job_round_trips(spark, sf001, scratch):
     assert lines.exceptAll(messages.encoded(log, ORDER).select("value")).count() == 0
 
 
+@pytest.mark.parametrize("query", [messages.order_ingest_query, messages.item_ingest_query])
+def test_ingest_decodes_the_log_once(spark, sf001, query):
+    rows = query(spark, sf001)
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    final = plan.partition("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
+    assert "ReusedExchange" in final
+
+
 BATCH_QUERIES = [
     ticks.running_total_query, ticks.keyed_rolling_sum_query, ticks.tick_out_of_order_query,
     ticks.keyed_out_of_order_query, ticks.late_tick_summary_query, ticks.keyed_accumulator_query,
