@@ -235,9 +235,9 @@ def trained_on(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     sample = bounded_sample(
         labels.where(~in_fold("doc_id", 3, 1)), "doc_id", "toxic", TEXTS_PER_CLASS
     )
-    return fit_sample(
-        documents.select("doc_id", "text").join(sample.select("doc_id", "toxic"), "doc_id")
-    )
+    # An id and a label for each sampled text: small enough to send to the texts.
+    chosen = F.broadcast(sample.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"))
+    return fit_sample(documents.select("doc_id", "text").join(chosen, "doc_id"))
 
 
 def toxicity_query(spark: SparkSession, folder: str) -> DataFrame:
