@@ -1,25 +1,27 @@
-"""Near-duplicate embeddings by nearest-neighbour descent.
-
-Every vector keeps a list of its nearest neighbours with the same label.  The
-lists start from a few random orders (by the signs of random projections) and
-are refined by joining each list with the lists of its members: a neighbour's
-neighbour is likely a neighbour.
-
-A list in which every entry reaches the threshold is *saturated*: there may be
-more such neighbours than it can hold.  Lists are therefore enlarged in the end
-to the whole component that the links span, and links are counted there in
-tiles, so that a group of any size is neither listed pair by pair nor held by one
-task.  An audit compares a sample of vectors with all others; while it finds
-too many links missing, descent starts again with lists twice as long.
+"""Near-duplicate embeddings by sorted orders and components.
+
+Vectors are sorted in random orders that put similar ones close together.  Each
+vector is compared with the nearest ones of other components, links join their
+components, and the next orders start from these.  So a group of copies, however
+large, takes one place in what a vector is compared with and hides no neighbour.
+
+The chance that an order brings two linked vectors together falls slowly as the
+table grows.  It is known for links at the threshold, the hardest to find, and
+sets how many orders are needed; more follow while they still find links.
+
+Links are counted within components in tiles, so that a group of any size is
+neither listed pair by pair nor held by one task.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.llm.graph import connected_components
@@ -27,16 +29,13 @@ from keyline.llm.tables import table
 from keyline.llm.vectors import matrix, usable
 
 THRESHOLD = 0.93
-_LIST = 8
-_LONGEST_LIST = 64
-_ORDERS = 4
-_ROUNDS = 2
-_NEAR = 0.5  # less similar neighbours don't lead to links
-_JOINED = 64
+_ORDERS = 2  # sorted at a time, which bounds the disk they take
+_DIGITS = 8  # of a sort key; each is the largest of some random projections, with its sign
+_PROJECTIONS = 16
+_REACH = 16  # other components looked at
+_MISSED = 0.01  # chance that all planned orders miss a link at the threshold
+_NEW = 0.001  # share of the linked vectors that the last orders may still have joined
 _TILE = 1024
-_AUDITED = 256
-_RECALL = 0.95
-_EDGES = "u long, v long, cosine double"
 
 
 def _units(column) -> np.ndarray:
@@ -46,97 +45,124 @@ def _units(column) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), np.finfo(float).tiny)
 
 
-def _edges(u: list, v: list, cosine: list) -> pa.RecordBatch:
-    u, v, cosine = (np.concatenate([np.empty(0), *x]) for x in (u, v, cosine))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(u.astype(np.int64)), pa.array(v.astype(np.int64)), pa.array(cosine)],
-        ["u", "v", "cosine"],
-    )
+def _digits(projected: np.ndarray) -> np.ndarray:
+    """The place of the largest absolute value along the last axis, doubled, plus one if positive."""
+    place = np.abs(projected).argmax(-1)
+    largest = np.take_along_axis(projected, place[..., None], -1)[..., 0]
+    return (2 * place + (largest > 0)).astype(np.uint8)
 
 
-def _first_neighbours(vectors: DataFrame, width: int) -> DataFrame:
-    """Neighbours in a few orders by the signs of random projections."""
+def planned_orders(n: int, threshold: float) -> int:
+    """Orders after which a link at the threshold among ``n`` vectors is missed with a chance of ``_MISSED``."""
+    x, y = np.random.default_rng(29).normal(size=(2, 20_000, _PROJECTIONS))
+    y = threshold * x + math.sqrt(max(0.0, 1 - threshold**2)) * y
+    same = min(float((_digits(x) == _digits(y)).mean()), 1 - 1e-9)
+    # So many equal digits leave no more than _REACH vectors between two.
+    needed = math.log(max(2.0, n / _REACH)) / math.log(2 * _PROJECTIONS)
+    return math.ceil(math.log(_MISSED) / math.log1p(-(same**needed)))
 
-    def signs(embedding: pa.Array) -> pa.Array:
-        units = _units(embedding)
-        planes = np.random.default_rng(23).normal(size=(_ORDERS * 32, units.shape[1])).T
-        packed = np.packbits(units @ planes > 0, axis=1)
-        return pa.array([row.tobytes() for row in packed], pa.binary())
 
-    signs.__annotations__ = {"embedding": pa.Array, "return": pa.Array}
+def _forest(pairs: np.ndarray) -> np.ndarray:
+    """Those of the pairs that join something not yet joined by the ones before."""
+    root: dict[int, int] = {}
 
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            block = pa.Table.from_batches([batch])
-            if last is not None:
-                block = pa.concat_tables([last, block])
-            groups = np.unique(np.array(block["place"].to_pylist(), object).astype(str), return_inverse=True)[1]
-            ids, units = block["vec_id"].to_numpy(), _units(block["embedding"])
-            u, v, c = [], [], []
-            for step in range(1, min(width, len(ids) - 1) + 1):
-                cosine = np.einsum("ij,ij->i", units[step:], units[:-step])
-                hit = np.flatnonzero((cosine >= _NEAR) & (groups[step:] == groups[:-step]))
-                u += [ids[hit], ids[hit + step]]
-                v += [ids[hit + step], ids[hit]]
-                c += [cosine[hit]] * 2
-            yield _edges(u, v, c)
-            last = block.slice(max(0, len(ids) - width))
-
-    signed = vectors.withColumn("signs", F.arrow_udf(signs, "binary")("embedding"))
-    part = [F.substring("signs", 4 * i + 1, 4) for i in range(_ORDERS)]
-    orders = signed.select("*", F.posexplode(F.array(*part)).alias("order", "key")).select(
-        F.concat_ws(" ", "order", "space").alias("place"), "key", "vec_id", "embedding"
-    )
-    return (
-        orders.repartitionByRange("place", "key", "vec_id")
-        .sortWithinPartitions("place", "key", "vec_id")
-        .mapInArrow(near, _EDGES)
-    )
+    def find(x: int) -> int:
+        while (up := root.get(x, x)) != x:
+            root[x] = root.get(up, up)
+            x = up
+        return x
+
+    kept = []
+    for a, b in pairs.tolist():
+        x, y = find(a), find(b)
+        if x != y:
+            root[x] = y
+            kept.append((a, b))
+    return np.array(kept, np.int64).reshape(-1, 2)
 
 
-def _join_lists(vectors: DataFrame, graph: DataFrame) -> DataFrame:
-    """Compare the members of every list, and of who lists the same vector, with each other."""
+def _joined(vectors: DataFrame, first: int, threshold: float) -> DataFrame:
+    """Pairs ``(a, b)`` of components with a link between them, found in the orders from ``first``."""
+
+    def keys(embedding: pa.Array) -> pa.Array:
+        units = _units(embedding)
+        found = []
+        for order in range(first, first + _ORDERS):
+            planes = np.random.default_rng([23, order]).normal(size=(units.shape[1], _DIGITS * _PROJECTIONS))
+            found.append(_digits((units @ planes).reshape(len(units), _DIGITS, _PROJECTIONS)))
+        return pa.array([row.tobytes() for row in np.concatenate(found, axis=1)], pa.binary())
+
+    keys.__annotations__ = {"embedding": pa.Array, "return": pa.Array}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
             block = pa.Table.from_batches([batch])
+            fresh = 0
             if last is not None:
+                fresh = last.num_rows
                 block = pa.concat_tables([last, block])
-            owner, ids, units = block["u"].to_numpy(), block["v"].to_numpy(), _units(block["embedding"])
-            starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-            u, v, c = [], [], []
-            for a, b in zip(starts, np.append(starts[1:], len(owner)), strict=True):
-                for at in range(a, b, _JOINED):  # the list of a hub is joined in blocks
-                    own, x = ids[at : min(b, at + _JOINED)], units[at : min(b, at + _JOINED)]
-                    cosine = x @ x.T
-                    cosine[own[:, None] == own[None, :]] = -1
-                    best = np.argsort(-cosine, axis=1)[:, :3]
-                    row = np.repeat(np.arange(len(own)), best.shape[1])
-                    value = cosine[row, best.ravel()]
-                    keep = value >= _NEAR
-                    u.append(own[row[keep]])
-                    v.append(own[best.ravel()[keep]])
-                    c.append(value[keep])
-            yield _edges(u, v, c)
-            # A list may go on in the next batch; its last block is compared again.
-            last = block.slice(max(starts[-1], len(owner) - _JOINED))
-
-    both = graph.select("u", "v").union(graph.select("v", "u")).distinct()
-    lists = both.join(vectors.select(F.col("vec_id").alias("v"), "embedding"), "v")
+            places = list(zip(block["order"].to_pylist(), block["space"].to_pylist(), strict=True))
+            components = block["component_id"].to_numpy()
+            recent: dict[int, int] = {}  # the last row of each of the latest components
+            seen, place = [], None
+            for row, (here, component) in enumerate(zip(places, components.tolist(), strict=True)):
+                if here != place:
+                    recent, place = {}, here
+                recent.pop(component, None)
+                seen.append(tuple(recent.values()) if row >= fresh else ())
+                recent[component] = row
+                if len(recent) > _REACH:
+                    del recent[next(iter(recent))]
+            right = np.repeat(np.arange(len(seen)), [len(x) for x in seen])
+            left = np.fromiter(itertools.chain.from_iterable(seen), np.int64, len(right))
+            units = _units(block["embedding"])
+            near = [
+                np.einsum("ij,ij->i", units[left[at : at + 16384]], units[right[at : at + 16384]]) >= threshold
+                for at in range(0, len(left), 16384)
+            ]
+            near = np.concatenate([np.empty(0, bool), *near])
+            pairs = _forest(np.stack([components[left[near]], components[right[near]]], axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            last = block.take(pa.array(list(recent.values()), pa.int64()))
+
+    part = [F.substring("keys", _DIGITS * i + 1, _DIGITS) for i in range(_ORDERS)]
     return (
-        lists.select("u", "v", "embedding")
-        .repartition("u")
-        .sortWithinPartitions("u", "v")
-        .mapInArrow(compare, _EDGES)
+        vectors.withColumn("keys", F.arrow_udf(keys, "binary")("embedding"))
+        .select("*", F.posexplode(F.array(*part)).alias("order", "key"))
+        .select("order", "space", "key", "vec_id", "component_id", "embedding")
+        .repartitionByRange("order", "space", "key", "vec_id")
+        .sortWithinPartitions("order", "space", "key", "vec_id")
+        .select("order", "space", "component_id", "embedding")
+        .mapInArrow(compare, "a long, b long")
     )
 
 
-def _nearest(edges: DataFrame, width: int) -> DataFrame:
-    best = Window.partitionBy("u").orderBy(F.desc("cosine"), "v")
-    ranked = edges.where("u <> v").groupBy("u", "v").agg(F.max("cosine").alias("cosine"))
-    return ranked.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= width).drop("_rank")
+def _with_components(vectors: DataFrame, components: DataFrame) -> DataFrame:
+    """``vectors`` with ``component_id``, the own id where nothing is linked."""
+    return vectors.join(components.withColumnRenamed("id", "vec_id"), "vec_id", "left").select(
+        *vectors.columns, F.coalesce("component", "vec_id").alias("component_id")
+    )
+
+
+def _components(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``(id, component)`` of all linked vectors."""
+    largest = vectors.groupBy("space").count().agg(F.max("count")).first()[0] or 0
+    planned = planned_orders(largest, threshold)
+    components = vectors.sparkSession.createDataFrame([], "id long, component long")
+    linked = order = 0
+    while largest > 1:
+        joined = _joined(_with_components(vectors, components), order, threshold).checkpoint()
+        order += _ORDERS
+        new = joined.distinct().count()
+        if new:
+            components = connected_components(components.toDF("a", "b").union(joined)).checkpoint()
+            linked = components.count()
+        # Shuffle files are deleted once the driver's JVM has collected what refers to them.
+        vectors.sparkSession.sparkContext._jvm.System.gc()
+        if order >= planned and new <= _NEW * linked:
+            break
+    return components
 
 
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
@@ -182,31 +208,6 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _recall(vectors: DataFrame, links: DataFrame, threshold: float) -> float:
-    """Share of the links of a bounded sample of vectors that ``links`` has."""
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(_AUDITED).toArrow()
-    if not sample.num_rows:
-        return 1.0
-    ids, spaces = sample["vec_id"].to_numpy(), np.array(sample["space"].to_pylist(), object)
-    units = _units(sample["embedding"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = _units(batch.column(2))
-            width = min(x.shape[1], units.shape[1])
-            near = x[:, :width] @ units[:, :width].T >= threshold
-            near &= np.array(batch.column(1).to_pylist(), object)[:, None] == spaces[None, :]
-            near &= batch.column(0).to_numpy()[:, None] != ids[None, :]
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(near.sum(0))], ["vec_id", "n"])
-
-    true = vectors.select("vec_id", "space", "embedding").mapInArrow(compare, "vec_id long, n long")
-    row = (
-        true.groupBy("vec_id").agg(F.sum("n").alias("n")).join(links, "vec_id", "left")
-        .agg(F.sum("n"), F.sum(F.coalesce("n_links", F.lit(0)))).first()
-    )
-    return row[1] / row[0] if row[0] else 1.0
-
-
 def near_duplicate_vectors(embeddings: DataFrame, *, threshold: float = THRESHOLD) -> DataFrame:
     """Links and component of every vector.
 
@@ -227,18 +228,9 @@ def near_duplicate_vectors(embeddings: DataFrame, *, threshold: float = THRESHOL
         .dropDuplicates(["vec_id"])
         .checkpoint()
     )
-    width = _LIST
-    while True:
-        graph = _nearest(_first_neighbours(vectors, width // 2), width).checkpoint()
-        for _ in range(_ROUNDS):
-            graph = _nearest(graph.union(_join_lists(vectors, graph)), width).checkpoint()
-        links = graph.where(F.col("cosine") >= threshold).select(F.col("u").alias("a"), F.col("v").alias("b"))
-        components = connected_components(links).withColumnRenamed("component", "component_id")
-        members = vectors.join(components, vectors.vec_id == components.id).drop("id", "space")
-        counts = _count_links(members, threshold).checkpoint()
-        width *= 2
-        if width > _LONGEST_LIST or _recall(vectors, counts, threshold) >= _RECALL:
-            break
+    components = _components(vectors, threshold).withColumnRenamed("component", "component_id")
+    members = vectors.join(components, vectors.vec_id == components.id).drop("id", "space")
+    counts = _count_links(members, threshold)
     found = components.select(F.col("id").alias("vec_id"), "component_id").join(counts, "vec_id")
     component = F.coalesce("component_id", "vec_id")
     return embeddings.select("vec_id").join(found, "vec_id", "left").select(

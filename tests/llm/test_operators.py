@@ -202,6 +202,25 @@ def test_vector_links_match_all_pairs(spark):
     assert got[903] == (1, 903)
 
 
+def _beside(rng, vectors, cosine):
+    """Random vectors at ``cosine`` to the given unit vectors."""
+    other = rng.normal(size=vectors.shape)
+    other -= (other * vectors).sum(1, keepdims=True) * vectors
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    return cosine * vectors + math.sqrt(1 - cosine**2) * other
+
+
+def test_single_links_among_many_vectors_are_found(spark):
+    rng = np.random.default_rng(10)
+    units = rng.normal(size=(6000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    units[5600:] = _beside(rng, units[:400], 0.94)
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(units)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_duplicates.near_duplicate_vectors(df).collect()}
+    assert sum(got[5600 + i] == (1, i) for i in range(400)) >= 396
+    assert all(got[i] == (0, i) for i in range(400, 5600))
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(6)
     rows = [(i, _text(rng, lang), lang) for i, lang in enumerate(["en", "de"] * 60)]
