@@ -7,7 +7,8 @@ large, takes one place in what a vector is compared with and hides no neighbour.
 
 The chance that an order brings two linked vectors together falls slowly as the
 table grows.  It is known for links at the threshold, the hardest to find, and
-sets how many orders are needed; more follow while they still find links.
+sets how many orders are needed; more follow while they still find links, or
+while a comparison of some vectors with all others shows that links are missing.
 
 Links are counted within components in tiles, so that a group of any size is
 neither listed pair by pair nor held by one task.
@@ -35,6 +36,8 @@ _PROJECTIONS = 16
 _REACH = 16  # other components looked at
 _MISSED = 0.01  # chance that all planned orders miss a link at the threshold
 _NEW = 0.001  # share of the linked vectors that the last orders may still have joined
+_AUDITED = 256
+_RECALL = 0.99
 _TILE = 1024
 
 
@@ -145,6 +148,34 @@ def _with_components(vectors: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
+def _recall(vectors: DataFrame, threshold: float) -> float:
+    """Share of a vector's links that lie in its component, on average over a bounded sample."""
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(_AUDITED).toArrow()
+    ids, components = sample["vec_id"].to_numpy(), sample["component_id"].to_numpy()
+    spaces, units = np.array(sample["space"].to_pylist(), object), _units(sample["embedding"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = _units(batch.column(3))
+            width = min(x.shape[1], units.shape[1])
+            near = x[:, :width] @ units[:, :width].T >= threshold
+            near &= np.array(batch.column(2).to_pylist(), object)[:, None] == spaces[None, :]
+            near &= batch.column(0).to_numpy()[:, None] != ids[None, :]
+            inside = near & (batch.column(1).to_numpy()[:, None] == components[None, :])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(near.sum(0)), pa.array(inside.sum(0))], ["vec_id", "n", "found"]
+            )
+
+    return (
+        vectors.select("vec_id", "component_id", "space", "embedding")
+        .mapInArrow(compare, "vec_id long, n long, found long")
+        .groupBy("vec_id")
+        .agg((F.sum("found") / F.nullif(F.sum("n"), F.lit(0))).alias("share"))
+        .agg(F.coalesce(F.avg("share"), F.lit(1.0)))
+        .first()[0]
+    )
+
+
 def _components(vectors: DataFrame, threshold: float) -> DataFrame:
     """``(id, component)`` of all linked vectors."""
     largest = vectors.groupBy("space").count().agg(F.max("count")).first()[0] or 0
@@ -160,7 +191,11 @@ def _components(vectors: DataFrame, threshold: float) -> DataFrame:
             linked = components.count()
         # Shuffle files are deleted once the driver's JVM has collected what refers to them.
         vectors.sparkSession.sparkContext._jvm.System.gc()
-        if order >= planned and new <= _NEW * linked:
+        if (
+            order >= planned
+            and new <= _NEW * linked
+            and _recall(_with_components(vectors, components), threshold) >= _RECALL
+        ):
             break
     return components
 

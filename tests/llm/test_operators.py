@@ -221,6 +221,26 @@ def test_single_links_among_many_vectors_are_found(spark):
     assert all(got[i] == (0, i) for i in range(400, 5600))
 
 
+def test_links_between_large_groups_of_copies_are_found(spark):
+    rng = np.random.default_rng(11)
+    centres = rng.normal(size=(8, 64))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    centres[4:] = _beside(rng, centres[:4], 0.96)
+    copies = _beside(rng, np.repeat(centres, 400, axis=0), 0.995)
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(copies)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_duplicates.near_duplicate_vectors(df).collect()}
+    n_links = (copies @ copies.T >= 0.93).sum(1) - 1
+    assert got == {i: (n, i // 400 % 4 * 400) for i, n in enumerate(n_links.tolist())}
+
+
+def test_audit_weighs_vectors_alike(spark):
+    # One group of 30 copies that is whole, and 15 pairs whose links are missing.
+    units = np.eye(16)[[0] * 30 + [1 + i // 2 for i in range(30)]].tolist()
+    rows = [(i, "16 1", v, 0 if i < 30 else i) for i, v in enumerate(units)]
+    df = spark.createDataFrame(rows, "vec_id long, space string, embedding array<double>, component_id long")
+    assert embedding_duplicates._recall(df, 0.93) == pytest.approx(0.5)
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(6)
     rows = [(i, _text(rng, lang), lang) for i, lang in enumerate(["en", "de"] * 60)]
