@@ -36,10 +36,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents chosen so that languages reach slightly flattened shares of the tokens."""
+    """All documents, those of rarer languages partly repeated to flatten the shares of the tokens."""
     sample = bounded_sample(docs, "doc_id", "lang", mixing.LABELLED_PER_DOMAIN)
-    left_out = mixing.mix(docs, sample).where("n_copies = 0").select("doc_id")
-    return docs.join(left_out, "doc_id", "left_anti").select(*docs.columns)
+    copies = mixing.mix(docs, sample, highest_rate=float("inf")).where("n_copies <> 1").select("doc_id", "n_copies")
+    repeated = F.explode(F.array_repeat(F.lit(1), F.coalesce("n_copies", F.lit(1))))
+    return docs.join(copies, "doc_id", "left").select(*docs.columns, repeated.alias("_copy")).drop("_copy")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

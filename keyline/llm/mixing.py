@@ -102,7 +102,9 @@ def fit_steps(members: DataFrame, weights: list[float] | None, highest: float) -
     """Gradient steps that bring expected domain tokens to the weights.
 
     Without weights, the domains' own shares are flattened a little.  The total
-    is just below the greatest that needs no average rate over ``highest``.
+    is just above the least that needs no average rate under 1, so that documents
+    are repeated instead of dropped, or just below the greatest that needs none
+    over ``highest``, if that is less.
     """
     domains = range(len(members.columns) - 2)
     profile = [f"p{i}" for i in domains]
@@ -119,7 +121,8 @@ def fit_steps(members: DataFrame, weights: list[float] | None, highest: float) -
     if not sum(weights):
         return []
     shares = [w / sum(weights) for w in weights]
-    total = _SLACK * min(highest * h / s for h, s in zip(have, shares, strict=True) if s)
+    whole = [h / s for h, s in zip(have, shares, strict=True) if s]
+    total = min(_SLACK * highest * min(whole), max(whole) / _SLACK)
     steps: list[list[float]] = []
     now = have
     while len(steps) < _STEPS:

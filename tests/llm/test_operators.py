@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from keyline.llm import (
     embedding_duplicates,
     impact_search,
@@ -294,6 +295,16 @@ def test_mixing_reaches_the_weights(spark):
     assert all(0 <= r.rate <= 1 and r.n_copies in (0, 1) for r in got)
 
 
+def test_a_rare_language_leaves_all_documents_of_others(spark):
+    rng = random.Random(12)
+    langs = ["de" if i % 100 == 0 else "en" for i in range(1000)]
+    rows = [(i, _text(rng, lang), lang) for i, lang in enumerate(langs)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    n = collections.Counter(r.doc_id for r in corpus_pipeline.mix_languages(spark, df, "").collect())
+    assert sum(n[i] > 0 for i in range(1000)) == 1000
+    assert sum(n[i] for i in range(1000) if langs[i] == "de") > 10
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
