@@ -2,13 +2,15 @@
 
 A message is accepted when it is exactly one JSON object in strict syntax
 (double quotes, no comments, nothing but whitespace after it) whose property
-names all belong to the record, each at most once.  Text fields take a string,
-or a number or boolean as its JSON text; number fields take a number or a
-string holding one.  The first problem found names the rejection:
+names all belong to the record.  Text fields take a string, or a number or
+boolean as its JSON text; number fields take a number or a string holding one,
+and fractional numbers also an infinite one.  A property may repeat: all its
+values must be acceptable, and the last one counts.  The first problem found
+names the rejection:
 
 ``unreadable``
     SQL null, empty, not well-formed (single quotes, truncated, trailing
-    content, repeated property names).
+    content).
 ``not_object``
     well-formed JSON that is not an object, including ``null``.
 ``unknown_field``
@@ -16,14 +18,15 @@ string holding one.  The first problem found names the rejection:
 ``bad_type``
     a property whose value has a type the field cannot take.
 
-Everything runs as built-in column expressions on Spark's VARIANT type: the
-message is parsed once (wrapped in ``[...]`` so that trailing content cannot
-be silently ignored), and a second wrapped parse runs only for the few
-messages that contain ``]``.  No Python code runs per row.
+Everything runs as built-in column expressions.  A message is parsed once, into
+a map that keeps every occurrence of a property as text.  Further looks at the
+message are taken only where that text leaves a question open, such as how a
+fraction was written.  No Python code runs per row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -88,144 +91,144 @@ ITEM = Record(
     ),
 )
 
-_NUMBER_SCHEMAS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+# Single quotes, NaN and the like are no JSON.
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_INFINITE = ("Infinity", "-Infinity")
+# Names and values of an object without nested ones, as written.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TOKEN = _STRING + r'|[^\s{}:,"\[\]]++'
 
 
-def _is_number(schema: Column) -> Column:
-    return schema.isin(*_NUMBER_SCHEMAS) | schema.startswith("DECIMAL")
+def _parsed(text: Column, kind: str) -> Column:
+    """The text parsed as the one element of an array; null where it is no JSON of ``kind``."""
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    return F.call_function("from_json", wrapped, F.lit(f"array<{kind}>"), F.expr(_STRICT))
+
+
+def _closed(text: Column) -> Column:
+    """Whether the text does not end the array that it was parsed in.
+
+    Wrapping in [...] makes trailing content either a parse error or a second
+    element, unless a ']' in the text closes the array early.  Such texts are also
+    parsed inside an object, where an early ']' is an error.
+    """
+    inside = F.concat(F.lit('{"k":'), text, F.lit("}"))
+    parsed = _rarely(inside, lambda t: F.call_function("from_json", t, F.lit("map<string, string>"), F.expr(_STRICT)))
+    return (F.instr(text, "]") == 0) | parsed.isNotNull()
+
+
+def _double(text: Column) -> Column:
+    """A number of any notation; null for other texts."""
+    return F.when(text.rlike(NUMERIC_TEXT) | text.isin(*_INFINITE), text.try_cast("double"))
+
+
+def _rarely(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` for a branch that few rows take.
+
+    As the body of a lambda it gets no generated code, which would take longer to
+    compile than it runs.
+    """
+    return F.try_element_at(F.transform(F.array(value), then), F.lit(1))
+
+
+def _whole(text: Column) -> Column:
+    """A number of any notation, truncated toward zero; null for other texts and beyond 64 bits."""
+    parts = F.split(F.regexp_replace(text, r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]?([+-]?[0-9]*)$", "$1,$2,$3,$4"), ",")
+    return F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("long")).when(
+        text.rlike(NUMERIC_TEXT), _rarely(parts, _truncated)
+    )
+
+
+def _truncated(parts: Column) -> Column:
+    """The whole part of a number given as sign, digits, decimals and exponent."""
+    sign, digits, decimals, exponent = (parts[i] for i in range(4))
+    significant = F.ltrim(F.concat(digits, decimals), F.lit("0"))
+    # How many significant digits stand before the decimal point.
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("long"))
+    shift = F.coalesce(shift, F.when(exponent.startswith("-"), -(1 << 40)).otherwise(1 << 40))
+    before = shift - F.length(decimals) + F.length(significant)
+    kept = F.least(before, F.lit(20)).cast("int")
+    return F.when((significant == "") | (before <= 0), F.lit(0).cast("long")).otherwise(
+        F.concat(sign, F.rpad(F.substring(significant, F.lit(1), kept), kept, "0")).try_cast("long")
+    )
+
+
+_NUMBERS = {DOUBLE: _double, MILLIS: _whole}
+_ZEROS = {DOUBLE: 0.0, MILLIS: 0}
 
 
 def decode(df: DataFrame, record: Record, value_col: str = "value") -> DataFrame:
     """Add the record's typed columns and an ``error`` column to ``df``.
 
-    Accepted rows have a null ``error``; absent or null numbers become 0 and
-    a fractional time is truncated toward zero.  Rejected rows have null
-    fields.  Other columns of ``df`` pass through unchanged.
+    Accepted rows have a null ``error``; absent or null numbers become 0, a
+    fractional time is truncated toward zero, and a fractional number that no
+    double can hold becomes infinite.  Rejected rows have null fields.  Other
+    columns of ``df`` pass through unchanged.
     """
     v = F.col(value_col)
-    keep = [c for c in df.columns]
+    keep = df.columns
+    fields = list(enumerate(record.fields))
 
     # Every costly expression gets its own column so that it runs once per
     # row; inside CASE and AND/OR branches Spark would not share it.
     #
-    # Stage 1: the one full parse.  Wrapping in [...] makes trailing content
-    # either a parse error or a second array element; a ']' inside the text
-    # could close the array early, so such texts are also parsed inside an
-    # object, where an early ']' is an error.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), v, F.lit("]")))
-    staged = df.select(*keep, wrapped.alias("_arr"))
-    arr = F.col("_arr")
-    staged = staged.select(
-        *keep,
-        F.try_variant_get(arr, "$[0]", "variant").alias("_e0"),
-        F.try_variant_get(arr, "$[1]", "variant").isNull().alias("_one"),
-    )
-    closes = (F.instr(v, "]") == 0) | F.try_parse_json(
-        F.concat(F.lit('{"k":'), v, F.lit("}"))
-    ).isNotNull()
-    readable = v.isNotNull() & F.col("_e0").isNotNull() & F.col("_one") & closes
-    staged = staged.select(*keep, "_e0", readable.alias("_readable"))
-    staged = staged.select(
-        *keep,
-        F.when(F.col("_readable"), F.col("_e0")).alias("_doc"),
-        "_readable",
-    )
-
-    # Stage 2: object check, property names and one variant per field.
-    doc = F.col("_doc")
-    staged = staged.select(
-        *keep,
-        "_readable",
-        F.try_variant_get(doc, "$", "map<string,variant>").alias("_map"),
-    )
-    staged = staged.select(
-        *keep,
-        "_readable",
-        "_map",
-        *[
-            F.try_element_at(F.col("_map"), F.lit(f.json_name)).alias(f"_v{i}")
-            for i, f in enumerate(record.fields)
-        ],
-    )
-    known = F.array(*[F.lit(n) for n in record.json_names])
-    unknown = F.size(F.array_except(F.map_keys(F.col("_map")), known)) > 0
-    integral = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-    staged = staged.select(
-        *keep,
-        "_readable",
-        F.col("_map").isNotNull().alias("_object"),
-        F.coalesce(unknown, F.lit(False)).alias("_unknown"),
-        *[F.col(f"_v{i}") for i in range(len(record.fields))],
-        *[F.schema_of_variant(F.col(f"_v{i}")).alias(f"_s{i}") for i in range(len(record.fields))],
-    )
+    # Stage 1: the one full parse, as the only element of an array.
+    staged = df.select(*keep, _parsed(v, "map<string, string>").alias("_all"))
+    only = F.when((F.size("_all") == 1) & _closed(v), F.try_element_at("_all", F.lit(1)))
+    staged = staged.select(*keep, only.alias("_map"))
 
-    # Stage 3: typed values.  Text fields take the value as text; number
-    # fields read plain numbers straight from the variant and go through
-    # text only for quoted numbers (and, for times, fractions to truncate).
-    parsed = []
-    for i, f in enumerate(record.fields):
-        fv, schema = F.col(f"_v{i}"), F.col(f"_s{i}")
-        text = F.try_variant_get(fv, "$", "string")
-        # Other numbers than plain integers as they stand in the message.
-        written = F.regexp_extract(v, f'"{f.json_name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
-        text = F.when(_is_number(schema) & ~schema.isin(*integral) & (written != ""), written).otherwise(text)
-        quoted = (schema == "STRING") & text.rlike(NUMERIC_TEXT)
-        if f.kind == TEXT:
-            value = F.when(fv.isNotNull() & (schema != "VOID"), text)
-        elif f.kind == DOUBLE:
-            value = F.when(_is_number(schema), F.try_variant_get(fv, "$", "double")).when(
-                quoted, text.try_cast("double")
-            )
-            # What no double can hold is not a usable number.
-            value = F.when(F.abs(value) < float("inf"), value)
-        else:
-            whole = F.regexp_extract(text, r"^([+-]?[0-9]+)(\.[0-9]*)?$", 1)
-            via_text = F.when(whole != "", whole.try_cast("bigint")).otherwise(
-                text.try_cast("decimal(38,18)").try_cast("bigint")
-            )
-            value = (
-                F.when(schema.isin(*integral), F.try_variant_get(fv, "$", "bigint"))
-                .when(_is_number(schema), via_text)
-                .when(quoted, via_text)
-            )
-        parsed.append(value.alias(f"_p{i}"))
+    # Stage 2: names and values, the last occurrence first.
     staged = staged.select(
-        *keep, "_readable", "_object", "_unknown",
-        *[F.col(f"_v{i}") for i in range(len(record.fields))],
-        *[F.col(f"_s{i}") for i in range(len(record.fields))],
-        *parsed,
+        *keep, F.reverse(F.map_keys("_map")).alias("_names"), F.reverse(F.map_values("_map")).alias("_values")
     )
-
-    # Stage 4: per-field type check.
-    checks = []
-    values = []
-    for i, f in enumerate(record.fields):
-        fv, schema, value = F.col(f"_v{i}"), F.col(f"_s{i}"), F.col(f"_p{i}")
-        absent_or_null = fv.isNull() | (schema == "VOID")
+    at = [F.array_position("_names", f.json_name).cast("int").alias(f"_at{i}") for i, f in fields]
+    staged = staged.select(*keep, "_names", "_values", *at)
+    last = [F.when(F.col(f"_at{i}") > 0, F.try_element_at("_values", F.col(f"_at{i}"))).alias(f"_t{i}") for i, _ in fields]
+    found = sum(((F.col(f"_at{i}") > 0).cast("int") for i, _ in fields), F.lit(0))
+    staged = staged.select(*keep, "_names", "_values", *[f"_at{i}" for i, _ in fields], *last, (F.size("_names") > found).alias("_more"))
+
+    # Stage 3: parsing rewrites fractions, exponents and -0; where a field needs
+    # the number as written, it is taken from the message.
+    def rewritten(i: int, kind: str) -> Column:
+        t = F.col(f"_t{i}")
+        if kind == DOUBLE:
+            return t.contains("Infinity")
+        return t.contains(".") | (t == "0") | t.contains("Infinity")
+
+    doubtful = F.lit(False)
+    for i, f in fields:
+        doubtful = doubtful | F.coalesce(rewritten(i, f.kind), F.lit(False))
+    tokens = F.when(doubtful, F.regexp_extract_all(v, F.lit(_TOKEN), F.lit(0)))
+    staged = staged.withColumn("_tokens", tokens)
+    exact = []
+    for i, f in fields:
+        token = F.try_element_at("_tokens", 2 * (F.size("_names") - F.col(f"_at{i}") + 1))
+        exact.append(F.when(rewritten(i, f.kind) & ~token.startswith('"'), token).otherwise(F.col(f"_t{i}")).alias(f"_t{i}"))
+    staged = staged.select(*keep, "_names", "_values", "_more", *exact)
+
+    # Stage 4: typed values and the first problem.
+    values = [
+        (F.col(f"_t{i}") if f.kind == TEXT else _NUMBERS[f.kind](F.col(f"_t{i}"))).alias(f"_x{i}") for i, f in fields
+    ]
+    staged = staged.select(*keep, "_names", "_values", "_more", *[f"_t{i}" for i, _ in fields], *values)
+    bad = nested = F.lit(False)
+    for i, f in fields:
         if f.kind == TEXT:
-            ok = absent_or_null | (schema == "STRING") | (schema == "BOOLEAN") | _is_number(schema)
+            nested = nested | F.coalesce(F.col(f"_t{i}").rlike(r"^[{\[]"), F.lit(False))
         else:
-            ok = absent_or_null | value.isNotNull()
-            zero = F.lit(0.0) if f.kind == DOUBLE else F.lit(0).cast("long")
-            value = F.when(absent_or_null, zero).otherwise(value)
-        checks.append(ok)
-        values.append(value.alias(f"_x{i}"))
-    all_ok = checks[0]
-    for c in checks[1:]:
-        all_ok = all_ok & c
+            bad = bad | (F.col(f"_t{i}").isNotNull() & F.col(f"_x{i}").isNull())
+    entries = F.struct(v.alias("text"), F.arrays_zip("_names", "_values").alias("entries"))
     error = (
-        F.when(~F.col("_readable"), F.lit(UNREADABLE))
-        .when(~F.col("_object"), F.lit(NOT_OBJECT))
-        .when(F.col("_unknown"), F.lit(UNKNOWN_FIELD))
-        .when(~all_ok, F.lit(BAD_TYPE))
+        F.when(F.col("_names").isNull(), _rarely(v, _unparsed))
+        .when(F.col("_more") | nested, _rarely(entries, lambda e: _closer_look(e, record, bad)))
+        .when(bad, F.lit(BAD_TYPE))
     )
-    staged = staged.select(*keep, error.alias("error"), *values)
+    staged = staged.select(*keep, error.alias("error"), *[F.col(f"_x{i}") for i, _ in fields])
     accepted = F.col("error").isNull()
-    out_types = {TEXT: "string", DOUBLE: "double", MILLIS: "long"}
     result = F.struct(
         *[
-            F.when(accepted, F.col(f"_x{i}")).cast(out_types[f.kind]).alias(f.column)
-            for i, f in enumerate(record.fields)
+            F.when(accepted, F.col(f"_x{i}") if f.kind == TEXT else F.coalesce(F.col(f"_x{i}"), F.lit(_ZEROS[f.kind]))).alias(f.column)
+            for i, f in fields
         ],
         F.col("error").alias("error"),
     )
@@ -235,6 +238,31 @@ def decode(df: DataFrame, record: Record, value_col: str = "value") -> DataFrame
     return staged.select(*keep, F.inline(F.array(result)))
 
 
+def _unparsed(text: Column) -> Column:
+    """Why a message was not parsed as one object."""
+    well_formed = (F.size(_parsed(text, "string")) == 1) & _closed(text)
+    return F.when(well_formed, F.lit(NOT_OBJECT)).otherwise(F.lit(UNREADABLE))
+
+
+def _closer_look(message: Column, record: Record, bad: Column) -> Column:
+    """The first problem of an object with unknown, repeated or perhaps nested properties."""
+    unknown = F.exists(message.entries, lambda e: ~e["_names"].isin(*record.json_names))
+    # A second opening bracket outside of strings is an object or array as a value.
+    nested = F.regexp_replace(message.text, _STRING, "").rlike(r"(?s)[{\[].*[{\[]")
+
+    def no_number(entry: Column) -> Column:
+        text = F.replace(entry["_values"], F.lit('"'))
+        out = F.lit(False)
+        for f in record.fields:
+            if f.kind != TEXT:
+                out = out | ((entry["_names"] == f.json_name) & text.isNotNull() & _NUMBERS[f.kind](text).isNull())
+        return out
+
+    return F.when(unknown, F.lit(UNKNOWN_FIELD)).when(
+        bad | nested | F.exists(message.entries, no_number), F.lit(BAD_TYPE)
+    )
+
+
 def json_string(c: Column | str) -> Column:
     """A string column as a JSON string literal, or ``null``.
 
@@ -247,20 +275,40 @@ def json_string(c: Column | str) -> Column:
 
 
 def json_double(c: Column | str) -> Column:
-    """A double as the shortest decimal that reads back as the same value.
+    """A double with the fewest digits that read back as the same value.
 
-    Always has a fraction part (12.0, 12.5).  Plain notation is used whenever
-    it reads back exactly; values too large or too small for that keep the
-    exponent form (1.0E-237), which is still a JSON number.
+    Always has a fraction part (12.0, 12.5).  Sizes from 0.001 up to 10000000 are
+    written plainly, others with one digit before the point and an exponent
+    (1.0E7, 1.25E-4).  JSON has no infinite numbers and no NaN, so these are written
+    as strings.
     """
     col = F.col(c) if isinstance(c, str) else c
+    # Java's own text has this form, but sometimes digits to spare.  One of up to
+    # 15 digits is the shortest, as no other of that length reads back the same.
     text = col.cast("string")
-    plain = F.regexp_replace(col.try_cast("decimal(38,18)").cast("string"), "0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    exact = plain.isNotNull() & (plain.try_cast("double") == col)
-    return F.when(col.isNull(), F.lit("null")).when(
-        text.contains("E") & exact, plain
-    ).otherwise(text)
+    return (
+        F.when(col.isNull(), F.lit("null"))
+        .when(F.isnan(col) | (F.abs(col) == float("inf")), F.concat(F.lit('"'), text, F.lit('"')))
+        .when((F.length(text) > 16) | ((F.abs(col) < _SMALLEST_NORMAL) & (col != 0)), _rarely(col, _fewest_digits))
+        .otherwise(text)
+    )
+
+
+# Smaller doubles have fewer significant digits.
+_SMALLEST_NORMAL = 2.2250738585072014e-308
+
+
+def _fewest_digits(value: Column) -> Column:
+    """The text of a double from trying growing numbers of digits."""
+    least = F.when(F.abs(value) < _SMALLEST_NORMAL, 0).otherwise(14)
+    written = F.transform(
+        F.sequence(least, F.lit(16)),
+        lambda n: F.call_function("format_string", F.concat(F.lit("%."), n.cast("string"), F.lit("e")), value),
+    )
+    short = F.try_element_at(F.filter(written, lambda t: t.cast("double") == value), F.lit(1))
+    plain = F.regexp_replace(short.try_cast("decimal(38,20)").cast("string"), r"(\.[0-9]+?)0*$", "$1")
+    digits = F.regexp_replace(short, r"^(-?[0-9])\.?([0-9]*?)0*e\+?(-?)0*([0-9]+)$", "$1.$2E$3$4")
+    return F.when((F.abs(value) >= 1e-3) & (F.abs(value) < 1e7), plain).otherwise(F.replace(digits, F.lit(".E"), F.lit(".0E")))
 
 
 def encode(record: Record, columns: dict[str, Column] | None = None) -> Column:

@@ -25,15 +25,8 @@ class _Number(decimal.Decimal):
         return number
 
 
-class _Dup(Exception):
-    pass
-
-
-def _pairs(ps):
-    names = [k for k, _ in ps]
-    if len(set(names)) != len(names):
-        raise _Dup()
-    return dict(ps)
+class _Object(list):
+    """The properties of an object, repeated ones included."""
 
 
 def _reject_constant(name):
@@ -45,46 +38,44 @@ def decode(value, fields):
     if value is None:
         return None, "unreadable"
     try:
-        doc = json.loads(value, object_pairs_hook=_pairs, parse_constant=_reject_constant,
+        doc = json.loads(value, object_pairs_hook=_Object, parse_constant=_reject_constant,
                          parse_float=_Number, parse_int=_Number)
-    except (_Dup, ValueError):
+    except ValueError:
         return None, "unreadable"
-    if not isinstance(doc, dict):
+    if not isinstance(doc, _Object):
         return None, "not_object"
     names = [n for n, _ in fields]
-    if any(k not in names for k in doc):
+    if any(k not in names for k, _ in doc):
         return None, "unknown_field"
     out = []
     for name, kind in fields:
-        v = doc.get(name)
-        if kind == "text":
-            if v is None:
-                out.append(None)
-            elif isinstance(v, (str, bool)):
-                out.append(v if isinstance(v, str) else ("true" if v else "false"))
-            elif isinstance(v, decimal.Decimal):
-                out.append(v.text)
-            else:
-                return None, "bad_type"
-        else:
-            if v is None:
-                out.append(0.0 if kind == "double" else 0)
-                continue
-            if isinstance(v, bool) or not isinstance(v, (str, decimal.Decimal)):
-                return None, "bad_type"
-            if isinstance(v, str):
-                if not NUMERIC_TEXT.match(v):
-                    return None, "bad_type"
-                d = decimal.Decimal(v)
-            else:
-                d = v
-            if kind == "double":
-                if float(d) in (float("inf"), float("-inf")):
-                    return None, "bad_type"
-                out.append(float(d))
-            else:
-                t = int(d)  # truncates toward zero
-                if abs(d) >= decimal.Decimal(10) ** 20 or not (-(2**63) <= t < 2**63):
-                    return None, "bad_type"
-                out.append(t)
+        try:
+            values = [_value(v, kind) for k, v in doc if k == name]
+        except TypeError:
+            return None, "bad_type"
+        out.append(values[-1] if values else _value(None, kind))
     return tuple(out), None
+
+
+def _value(v, kind):
+    """The value as the field takes it; a type error if it cannot."""
+    if v is None:
+        return {"text": None, "double": 0.0, "millis": 0}[kind]
+    if kind == "text":
+        if isinstance(v, (str, bool)):
+            return v if isinstance(v, str) else ("true" if v else "false")
+        if isinstance(v, decimal.Decimal):
+            return v.text
+        raise TypeError
+    if kind == "double" and v in ("Infinity", "-Infinity"):
+        return float(v)
+    if isinstance(v, bool) or not isinstance(v, (str, decimal.Decimal)):
+        raise TypeError
+    if isinstance(v, str) and not NUMERIC_TEXT.match(v):
+        raise TypeError
+    if kind == "double":
+        return float(v)
+    number = decimal.Decimal(v)
+    if (number and number.adjusted() > 20) or not -(2**63) <= int(number) < 2**63:  # truncates toward zero
+        raise TypeError
+    return int(number)

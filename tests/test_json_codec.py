@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import decimal
+import random
+import struct
+
 import pytest
 
 import strict_json_oracle as oracle
@@ -49,6 +53,38 @@ ORDER_CASES = [
     "12",
     '{"price":NaN}',
     '{"price":01}',
+    '{"orderNo":"a","orderNo":{"b":1}}',
+    '{"orderNo":["a"],"orderNo":"b"}',
+    '{"price":"x","price":1}',
+    '{"price":1,"price":null}',
+    '{"price":"12","orderNo":7,"price":3,"orderNo":1.50}',
+    '{"x":{"price":1,"price":2},"price":1}',
+    '[{"price":1,"price":2}]',
+    '{"price":"Infinity"}',
+    '{"price":"-Infinity"}',
+    '{"price":"+Infinity"}',
+    '{"price":Infinity}',
+    '{"price":"NaN"}',
+    '{"price":1e400}',
+    '{"price":"-1e400"}',
+    '{"orderNo":-0,"storeCode":1.50}',
+    '{"orderNo":1E+2,"storeCode":-0.0}',
+    '{"order\\u004eo":2.50}',
+    '{"orderNo":"1.50","storeCode":"{1.50}"}',
+    '{"storeCode":"0","orderNo":"a\\"b: 7.0"}',
+    '{"timeStamp":9.9999999999999999999999e0}',
+    '{"timeStamp":0.99999999999999999999999}',
+    '{"timeStamp":-1234.5e-2}',
+    '{"timeStamp":"12.5e3"}',
+    '{"timeStamp":".5"}',
+    '{"timeStamp":0.000001e8}',
+    '{"timeStamp":9223372036854775807}',
+    '{"timeStamp":9223372036854775808}',
+    '{"timeStamp":-9223372036854775808.5}',
+    '{"timeStamp":9.223372036854775807e18}',
+    '{"timeStamp":0e30}',
+    '{"timeStamp":"Infinity"}',
+    '{"orderNo":"' + 'x\\"' * 5000 + '","storeCode":1.0}',
 ]
 
 ITEM_CASES = [
@@ -106,7 +142,7 @@ def test_documented_order_rules(spark, value, expected):
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
-from keyline.functions.json_codec import encode
+from keyline.functions.json_codec import encode, json_double
 
 text = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12))
 prices = st.floats(allow_nan=False, allow_infinity=False, width=64)
@@ -124,3 +160,25 @@ def test_decode_inverts_encode(spark, rows):
     back = {r.msg_id: (r.order_no, r.store_code, r.price, r.ts_ms, r.error) for r in decode(enc, ORDER).collect()}
     for i, order_no, store_code, price, ts in data:
         assert back[i] == (order_no, store_code, price, ts, None)
+
+
+def _expected(x):
+    """The text of a double from Python's shortest digits."""
+    if x != x or x in (float("inf"), float("-inf")):
+        return {"inf": '"Infinity"', "-inf": '"-Infinity"', "nan": '"NaN"'}[repr(x)]
+    if x == 0 or 1e-3 <= abs(x) < 1e7:
+        return format(decimal.Decimal(repr(x)), "f")
+    sign, digits, exponent = decimal.Decimal(repr(x)).normalize().as_tuple()
+    text = "".join(map(str, digits))
+    return f"{'-' * sign}{text[0]}.{text[1:] or '0'}E{exponent + len(digits) - 1}"
+
+
+def test_doubles_have_the_fewest_digits(spark):
+    rng = random.Random(1)
+    values = [0.0, -0.0, 1e7, 9999999.0, 1e-3, 9.99e-4, 1.25e-4, 2e23, 2e-3, 5e-324, 1.7976931348623157e308, 0.1 + 0.2,
+              1e23, 8.41e21, 2.2250738585072014e-308, 1e-310, float("inf"), float("-inf"), float("nan"), 123456789012345680.0]
+    values += [struct.unpack("d", rng.randbytes(8))[0] for _ in range(3000)]
+    values += [rng.uniform(0, 1e7) for _ in range(1000)] + [round(rng.uniform(0, 1e9), 2) for _ in range(1000)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+    got = {r.i: r.text for r in df.select("i", json_double("x").alias("text")).collect()}
+    assert [got[i] for i in range(len(values))] == [_expected(v) for v in values]

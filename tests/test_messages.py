@@ -100,7 +100,7 @@ def test_encode_wire_format(spark):
     assert got == [
         '{"orderNo":"s000","storeCode":"s000","price":12.0,"timeStamp":1704067199500}',
         '{"orderNo":"a\\"\\\\é","storeCode":null,"price":12.5,"timeStamp":-3}',
-        '{"orderNo":"x","storeCode":"y","price":10000000.0,"timeStamp":0}',
+        '{"orderNo":"x","storeCode":"y","price":1.0E7,"timeStamp":0}',
     ]
 
 
