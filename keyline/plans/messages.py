@@ -38,7 +38,7 @@ ORDER_DISPLAY_PREFIX = "order -> order No is: "
 ITEM_DISPLAY_FORMAT = "Item(orderNo=%s, itemCode=%s, name=%s, timeStamp=%d)"
 
 
-def decoded_messages(log: DataFrame, record: Record, *, after_msg_id: int | None = None) -> DataFrame:
+def decoded_messages(log: DataFrame, record: Record) -> DataFrame:
     """Distinct messages with their typed fields, ``error`` and rejected text.
 
     Messages are decoded where they are read, before any shuffle.  The
@@ -46,13 +46,9 @@ def decoded_messages(log: DataFrame, record: Record, *, after_msg_id: int | None
     ``value`` keeps the original text only on rejected messages (the
     quarantine needs it) and is null otherwise.  Copies of one ``msg_id``
     decode identically, so a distinct over the row keeps exactly one, as a
-    hash aggregate combined map-side.  ``after_msg_id`` skips messages at or
-    below it (already processed).
+    hash aggregate combined map-side.
     """
-    log = log.select("msg_id", "value")
-    if after_msg_id is not None:
-        log = log.where(F.col("msg_id") > F.lit(int(after_msg_id)))
-    dec = decode(log, record)
+    dec = decode(log.select("msg_id", "value"), record)
     text = F.when(F.col("error").isNotNull(), F.col("value"))
     return dec.select("msg_id", text.alias("value"), *record.columns, "error").distinct()
 

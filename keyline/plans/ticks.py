@@ -14,7 +14,7 @@ Global running values never use a single-partition window: they go through
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline.functions.arith import wrap_int32
@@ -28,6 +28,10 @@ from keyline.sources.tables import read_table
 SOURCE_KEY = "1"
 RELABEL_KEY = "rs"
 
+# A source that is silent for longer begins a new session.
+SESSION_GAP_MS = 1_800_000
+DOWNSAMPLE_MS = 3_600_000
+
 # Printed line of the flagship job: (key,total,first time), no spaces.
 PRINTED_LINE_FORMAT = "(%s,%d,%d)"
 
@@ -97,21 +101,41 @@ def running_total_int32(totals: DataFrame) -> DataFrame:
     )
 
 
-def keyed_rolling_sum(ticks: DataFrame, width: int | list[Stretch] | None = None) -> DataFrame:
+# Rows that stand for earlier input take a position this far below all others.
+_EARLIER = 1 << 40
+
+
+def _with_earlier(rows: DataFrame, earlier: DataFrame, layout: list[Stretch]) -> DataFrame:
+    """``rows`` and, marked ``_earlier``, one row for each key that stands for what came before."""
+    place = F.lit(layout[0].start - _EARLIER).cast("long")
+    earlier = earlier.withColumn("seq", place).withColumn("_earlier", F.lit(True))
+    return rows.withColumn("_earlier", F.lit(False)).unionByName(earlier)
+
+
+def keyed_rolling_sum(
+    ticks: DataFrame, width: int | list[Stretch] | None = None, *, earlier: DataFrame | None = None
+) -> DataFrame:
     """Cumulative sum per key (exact key match, nulls one group), one row per tick.
 
     A hot key is cut into ``seq`` buckets like the global total, so no key
-    is processed by a single task.
+    is processed by a single task.  ``earlier`` holds ``(key, total, first_ts_ms)`` of
+    ticks before these; their keys continue from there (leave out ``width`` then).
     """
     if width is None:
         width = bucket_layout(ticks, "seq")
+    rows = ticks.select("seq", "key", F.col("value").cast("long").alias("value"), "ts_ms")
+    if earlier is not None:
+        totals = earlier.select("key", F.col("total").alias("value"), F.col("first_ts_ms").alias("ts_ms"))
+        rows = _with_earlier(rows, totals, width)
     out = running(
-        ticks.select("seq", "key", "value", "ts_ms"),
+        rows,
         "seq",
         [Running("total", "sum", "value"), Running("first_ts_ms", "first", "ts_ms")],
         keys=["key"],
         width=width,
     )
+    if earlier is not None:
+        out = out.where(~F.col("_earlier"))
     return out.select(
         "seq", "key", F.col("total").cast("long").alias("total"), "first_ts_ms", "ts_ms"
     )
@@ -184,13 +208,21 @@ def tick_out_of_order(
     )
 
 
-def keyed_out_of_order(ticks: DataFrame, width: int | list[Stretch] | None = None) -> DataFrame:
-    """The ascending-time check within each key."""
+def keyed_out_of_order(
+    ticks: DataFrame, width: int | list[Stretch] | None = None, *, earlier: DataFrame | None = None
+) -> DataFrame:
+    """The ascending-time check within each key.
+
+    ``earlier`` holds ``(key, max_ts_ms)`` of ticks before these (leave out ``width`` then).
+    """
     if width is None:
         width = bucket_layout(ticks, "seq")
-    flagged = out_of_order(
-        ticks.select("seq", "key", "ts_ms"), "seq", keys=["key"], width=width
-    )
+    rows = ticks.select("seq", "key", "ts_ms")
+    if earlier is not None:
+        rows = _with_earlier(rows, earlier.select("key", F.col("max_ts_ms").alias("ts_ms")), width)
+    flagged = out_of_order(rows, "seq", keys=["key"], width=width)
+    if earlier is not None:
+        flagged = flagged.where(~F.col("_earlier"))
     return flagged.select("seq", "key", "ts_ms", "max_seen_ms", "out_of_order")
 
 
@@ -210,6 +242,54 @@ def late_tick_summary(ticks: DataFrame, width: int | list[Stretch] | None = None
     )
 
 
+def merged_sessions(pieces: DataFrame, gap_ms: int) -> DataFrame:
+    """Join stretches of activity of a key that are no more than ``gap_ms`` apart."""
+    by_start = Window.partitionBy("key").orderBy("start_ms", "end_ms")
+    before = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    begins = F.coalesce(F.col("start_ms") - F.max("end_ms").over(before) > gap_ms, F.lit(True))
+    numbered = pieces.withColumn("_begins", begins).withColumn("_session", F.sum(F.col("_begins").cast("long")).over(by_start))
+    return numbered.groupBy("key", "_session").agg(
+        F.min("start_ms").alias("start_ms"),
+        F.max("end_ms").alias("end_ms"),
+        F.sum("ticks").alias("ticks"),
+        F.sum("total").alias("total"),
+    ).drop("_session")
+
+
+def tick_sessions(ticks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Sessions of each key: ticks in order of time, none more than ``gap_ms`` after the one before.
+
+    Ticks in one stretch of ``gap_ms`` always share a session, so they are added up
+    first.  What is ordered by key is one row for each such stretch, also for a key
+    that has a large part of all ticks.  Null keys are one key.
+    """
+    cell = F.floor(F.col("ts_ms") / F.lit(int(gap_ms))) if gap_ms > 1 else F.col("ts_ms")
+    cells = ticks.groupBy("key", cell.alias("_cell")).agg(
+        F.min("ts_ms").alias("start_ms"),
+        F.max("ts_ms").alias("end_ms"),
+        F.count("*").alias("ticks"),
+        F.sum("value").cast("long").alias("total"),
+    )
+    return merged_sessions(cells.drop("_cell"), gap_ms).select("key", "start_ms", "end_ms", "ticks", "total")
+
+
+def tick_downsample(ticks: DataFrame, window_ms: int = DOWNSAMPLE_MS) -> DataFrame:
+    """One summary row per key and time window: count, total, extremes, first and last value.
+
+    First and last go by time, then by ``seq``.  A late tick counts in its own window.
+    """
+    start = F.col("ts_ms") - F.pmod("ts_ms", F.lit(int(window_ms)).cast("long"))
+    place = F.struct("ts_ms", "seq")
+    return ticks.groupBy("key", start.alias("window_start_ms")).agg(
+        F.count("*").alias("ticks"),
+        F.sum("value").cast("long").alias("total"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.min_by("value", place).alias("first_value"),
+        F.max_by("value", place).alias("last_value"),
+    )
+
+
 # --- (spark, folder) entry points -------------------------------------------
 
 def _ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,3 +412,7 @@ FROM (
 ) t
 GROUP BY key
 """
+
+
+def tick_downsample_query(spark: SparkSession, folder: str) -> DataFrame:
+    return tick_downsample(_ticks(spark, folder))

@@ -1,8 +1,8 @@
 """Batch and streaming readers with fixed schemas.
 
 A table lives in a folder as ``<name>.parquet`` (a file or a folder of parts).
-Streams read the same paths, so new part files that land there are picked up in
-order of arrival.
+Streams read the same paths and pick up new part files that land there, a plain file
+stream in the order of their times.
 """
 
 from __future__ import annotations
@@ -42,5 +42,15 @@ def stream_table(
     return (
         spark.readStream.schema(TABLE_SCHEMAS[name])
         .option("maxFilesPerTrigger", int(max_files_per_trigger or FILES_PER_BATCH))
-        .parquet(os.path.join(folder, f"{{{name},{name}-*}}.parquet"))
+        .parquet(_stream_path(folder, name))
     )
+
+
+def stream_file_names(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The ``path`` of every file of table ``name`` as a stream, without its content."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return spark.readStream.format("binaryFile").schema(schema).load(_stream_path(folder, name)).select("path")
+
+
+def _stream_path(folder: str, name: str) -> str:
+    return os.path.join(folder, f"{{{name},{name}-*}}.parquet")

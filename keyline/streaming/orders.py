@@ -1,8 +1,7 @@
 """Checkpointed streams over decoded orders: revenue per window, and orders with their items.
 
-Both decode each micro-batch once, put rejected messages in quarantine and skip
-deliveries at or below the highest ``msg_id`` already processed; logs arrive in
-``msg_id`` order.  Late rows are never dropped.
+Both take the logs in ``msg_id`` order, decode each step once, put rejected messages in
+quarantine and drop repeated deliveries.  Late rows are never dropped.
 """
 
 from __future__ import annotations
@@ -14,14 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from keyline.functions.event_time import ASCENDING_WATERMARK_DELAY
 from keyline.operators.joins import interval_join
 from keyline.plans.messages import ITEM_LOG, ORDER_LOG, RECORDS, decoded_messages, kept_condition
 from keyline.plans.order_items import JOIN_COLUMNS, item_side, order_side
 from keyline.session import new_run_folder
-from keyline.sources.tables import stream_table
 from keyline.streaming import batches
-from keyline.streaming.jobs import start_query
+from keyline.streaming.ordered import start_ordered_stream
 
 WINDOW_MS = 3_600_000
 
@@ -37,12 +34,6 @@ _PAIRS = T.StructType([{f.name: f for f in [*_ORDERS, *_ITEMS]}[c] for c in JOIN
 _WATERMARK = _schema(watermark_ms="long")
 
 
-def _log_stream(spark: SparkSession, source: str, log: str, max_files: int | None) -> DataFrame:
-    """A log as a stream, with its watermark on the time of arrival."""
-    stream = stream_table(spark, source, log, max_files_per_trigger=max_files)
-    return stream.withWatermark("received_at", ASCENDING_WATERMARK_DELAY).select(F.lit(log).alias("log"), "msg_id", "value")
-
-
 def _rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("error").isNotNull()).select("msg_id", "value", "error")
 
@@ -68,39 +59,43 @@ def start_order_revenue_stream(
 ) -> StreamingQuery:
     """Keep order count and revenue per event-time window current.
 
-    Each micro-batch writes the whole table, one row per window, from the one
-    before it and its own orders; :func:`read_order_revenue` reads the newest.
+    A step writes the windows that its orders changed; :func:`read_order_revenue`
+    reads the current table.
     """
     state = batches.CarriedState(
         spark, os.path.join(checkpoint, "carried"), _schema(max_msg_id="long"), {"max_msg_id": None}
     )
+    seen = batches.SeenIds(spark, os.path.join(checkpoint, "seen"))
+    table = revenue_table(spark, sink)
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        last = state.before(batch_id)["max_msg_id"]
-        decoded = decoded_messages(batch, RECORDS[ORDER_LOG], after_msg_id=last).persist()
+    def each_step(new: dict[str, DataFrame], step: int) -> None:
+        last = state.before(step)["max_msg_id"]
+        fresh = seen.unseen(new[ORDER_LOG].select("msg_id", "value"), step, last)
+        decoded = decoded_messages(fresh, RECORDS[ORDER_LOG]).persist()
         try:
-            windows = revenue_per_window(decoded.where(kept_condition()), window_ms)
-            if batch_id:
-                windows = windows.unionByName(batches.read_batch(spark, sink, batch_id - 1, REVENUE_SCHEMA))
-            table = windows.groupBy("window_start_ms").agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
-            batches.write_batch_once(table, sink, batch_id)
-            batches.write_batch_once(_rejected(decoded), quarantine, batch_id)
+            own = revenue_per_window(decoded.where(kept_condition()), window_ms)
+            before = table.before(step).join(own.select("window_start_ms"), "window_start_ms", "left_semi")
+            both = own.unionByName(before).groupBy("window_start_ms")
+            table.save(step, both.agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")))
+            batches.write_batch_once(_rejected(decoded), quarantine, step)
+            seen.save(step, decoded)
             newest = decoded.agg(F.max("msg_id")).first()[0]
         finally:
             decoded.unpersist()
-        state.save(batch_id, {"max_msg_id": _later(last, newest)})
+        state.save(step, {"max_msg_id": _later(last, newest)})
+
+    return start_ordered_stream(spark, source, [ORDER_LOG], each_step, checkpoint, name=name,
+                                available_now=available_now, max_files_per_trigger=max_files_per_trigger)
 
-    stream = _log_stream(spark, source, ORDER_LOG, max_files_per_trigger)
-    return start_query(stream.writeStream.foreachBatch(each_batch), os.path.join(checkpoint, "query"),
-                       name=name, available_now=available_now)
+
+def revenue_table(spark: SparkSession, sink: str) -> batches.KeyedTable:
+    """The table that :func:`start_order_revenue_stream` keeps."""
+    return batches.KeyedTable(spark, sink, REVENUE_SCHEMA, ["window_start_ms"])
 
 
 def read_order_revenue(spark: SparkSession, sink: str) -> DataFrame:
     """The current row of every window."""
-    done = batches.complete_batches(spark, sink)
-    if not done:
-        return spark.createDataFrame([], REVENUE_SCHEMA)
-    return spark.read.schema(REVENUE_SCHEMA).parquet(done[max(done)])
+    return revenue_table(spark, sink).current()
 
 
 # --- Orders with their items ------------------------------------------------------
@@ -113,7 +108,7 @@ def start_order_item_join_stream(
     """Join orders and items whose times lie within an interval, however late they come.
 
     ``sink`` receives ``orders``, ``items``, the matching ``pairs``, the
-    ``watermark`` and, for each log, ``rejected_<log>``.  A micro-batch joins its
+    ``watermark`` and, for each log, ``rejected_<log>``.  A step joins its
     orders with all items so far, and its items with all earlier orders; of the
     stored rows it needs only those whose times are near its own, which Parquet
     statistics select.  Read the result with :func:`read_order_item_join`.
@@ -126,7 +121,7 @@ def start_order_item_join_stream(
 
     def stored(table: str, schema: T.StructType, before: int) -> DataFrame:
         rows = batches.read_batches(spark, os.path.join(sink, table), schema)
-        return rows.where(F.col("batch_id") < before).select(*schema.names)
+        return rows.where(F.col(batches.BATCH_COLUMN) < before).select(*schema.names)
 
     def near(rows: DataFrame, column: str, times: tuple, below: int, above: int) -> DataFrame:
         if times[0] is None:
@@ -134,16 +129,19 @@ def start_order_item_join_stream(
         least, most = max(times[0] - below, -(2**63)), min(times[1] + above, 2**63 - 1)
         return rows.where(F.col(column).between(least, most))
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        now = state.before(batch_id)
+    seen = {log: batches.SeenIds(spark, os.path.join(checkpoint, f"seen_{log}")) for log in names}
+
+    def each_step(given: dict[str, DataFrame], step: int) -> None:
+        now = state.before(step)
         new, times = {}, {}
         for log, side, kind in ((ORDER_LOG, order_side, "order"), (ITEM_LOG, item_side, "item")):
-            own = batch.where(F.col("log") == log)
-            decoded = decoded_messages(own, RECORDS[log], after_msg_id=now[f"{kind}_id"]).persist()
+            own = seen[log].unseen(given[log].select("msg_id", "value"), step, now[f"{kind}_id"])
+            decoded = decoded_messages(own, RECORDS[log]).persist()
             try:
                 kept = side(decoded.where(kept_condition()).withColumn("key", F.col("order_no")))
-                batches.write_batch_once(kept, os.path.join(sink, f"{kind}s"), batch_id)
-                batches.write_batch_once(_rejected(decoded), os.path.join(sink, f"rejected_{log}"), batch_id)
+                batches.write_batch_once(kept, os.path.join(sink, f"{kind}s"), step)
+                batches.write_batch_once(_rejected(decoded), os.path.join(sink, f"rejected_{log}"), step)
+                seen[log].save(step, decoded)
                 ts = F.when(kept_condition(), F.col("ts_ms"))
                 newest, *times[kind] = decoded.agg(F.max("msg_id"), F.min(ts), F.max(ts)).first()
             finally:
@@ -151,23 +149,22 @@ def start_order_item_join_stream(
             now[f"{kind}_id"] = _later(now[f"{kind}_id"], newest)
             now[f"{kind}_ts"] = _later(now[f"{kind}_ts"], times[kind][1])
             schema = _ORDERS if kind == "order" else _ITEMS
-            new[kind] = batches.read_batch(spark, os.path.join(sink, f"{kind}s"), batch_id, schema)
-        items = near(stored("items", _ITEMS, batch_id + 1), "item_ts_ms", times["order"], lower_ms, upper_ms)
-        orders = near(stored("orders", _ORDERS, batch_id), "order_ts_ms", times["item"], upper_ms, lower_ms)
+            new[kind] = batches.read_batch(spark, os.path.join(sink, f"{kind}s"), step, schema)
+        items = near(stored("items", _ITEMS, step + 1), "item_ts_ms", times["order"], lower_ms, upper_ms)
+        orders = near(stored("orders", _ORDERS, step), "order_ts_ms", times["item"], upper_ms, lower_ms)
         pairs = [
             interval_join(o, i, "key", "order_ts_ms", "item_ts_ms", lower_ms, upper_ms)
             .where(F.col("item_msg_id").isNotNull()).select(*JOIN_COLUMNS)
             for o, i in ((new["order"], items), (orders, new["item"]))
         ]
-        batches.write_batch_once(pairs[0].unionByName(pairs[1]), os.path.join(sink, "pairs"), batch_id)
+        batches.write_batch_once(pairs[0].unionByName(pairs[1]), os.path.join(sink, "pairs"), step)
         reached = None if None in (now["order_ts"], now["item_ts"]) else min(now["order_ts"], now["item_ts"])
         watermark = spark.createDataFrame([(reached,)], _WATERMARK).coalesce(1)
-        batches.write_batch_once(watermark, os.path.join(sink, "watermark"), batch_id)
-        state.save(batch_id, now)
+        batches.write_batch_once(watermark, os.path.join(sink, "watermark"), step)
+        state.save(step, now)
 
-    both = [_log_stream(spark, source, log, max_files_per_trigger) for log in names]
-    return start_query(both[0].unionByName(both[1]).writeStream.foreachBatch(each_batch),
-                       os.path.join(checkpoint, "query"), name=name, available_now=available_now)
+    return start_ordered_stream(spark, source, list(names), each_step, checkpoint, name=name,
+                                available_now=available_now, max_files_per_trigger=max_files_per_trigger)
 
 
 def read_order_item_join(spark: SparkSession, sink: str, upper_ms: int = 5000, *, finished: bool = False) -> DataFrame:

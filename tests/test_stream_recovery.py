@@ -12,7 +12,7 @@ from keyline.functions.json_codec import ORDER, decode
 from keyline.operators.joins import interval_join
 from keyline.plans import messages, ticks
 from keyline.sources.tables import read_table
-from keyline.streaming import batches, jobs
+from keyline.streaming import batches, jobs, ordered
 
 
 def _rows(df, columns):
@@ -39,9 +39,10 @@ def _fail_once(monkeypatch, number):
 
     monkeypatch.setattr(batches, "write_batch_once", failing)
     monkeypatch.setattr(jobs, "write_batch_once", failing)
+    monkeypatch.setattr(ordered, "write_batch_once", failing)
 
 
-@pytest.mark.parametrize("write", [1, 2, 3])
+@pytest.mark.parametrize("write", [1, 2, 4])
 def test_running_total_survives_a_failed_write(spark, sf001, scratch, monkeypatch, write):
     """The rows, the printed lines and the carried state are each written again."""
     source, sink, lines, checkpoint = (os.path.join(scratch, n) for n in ("in", "out", "lines", "ckpt"))
@@ -61,7 +62,7 @@ def test_running_total_survives_a_failed_write(spark, sf001, scratch, monkeypatc
     assert spark.read.text(printed).count() == got.count()
 
 
-@pytest.mark.parametrize("write", [1, 2, 3])
+@pytest.mark.parametrize("write", [1, 2, 4])
 def test_ingest_survives_a_failed_write(spark, sf001, scratch, monkeypatch, write):
     source, sink, rejects, checkpoint = (os.path.join(scratch, n) for n in ("in", "out", "bad", "ckpt"))
     _parts(spark, sf001, "order_messages", source)
@@ -111,7 +112,7 @@ def test_numbers_in_text_fields_keep_their_text(spark):
 
 
 def test_extreme_times_and_prices(spark):
-    """A time in nanoseconds is kept without an event time; an infinite price is rejected."""
+    """A time in nanoseconds is kept without an event time; a price beyond doubles is infinite."""
     values = [
         '{"orderNo":"a","timeStamp":1709251200000000000}',
         '{"orderNo":"b","timeStamp":0.9999999999999999999}',
@@ -119,8 +120,8 @@ def test_extreme_times_and_prices(spark):
     ]
     log = spark.createDataFrame(list(enumerate(values)), "msg_id long, value string")
     got = {r.key: (r.ts_ms, r.event_time is None) for r in messages.ingest(log, ORDER).collect()}
-    assert got == {"a": (1709251200000000000, True), "b": (0, False)}
-    assert [r.error for r in messages.rejects(log, ORDER).collect()] == ["bad_type"]
+    assert got == {"a": (1709251200000000000, True), "b": (0, False), "c": (0, False)}
+    assert messages.decoded(log, ORDER).where("price = double('inf')").count() == 1
 
 
 def test_interval_join_is_exact_for_any_time(spark):

@@ -98,20 +98,20 @@ def test_keyed_streams_resume(spark, data_dir, scratch):
         return S.start_keyed_accumulator_stream(spark, src, sink, ckpt, available_now=True, max_files_per_trigger=1)
 
     _, sink, _ = _run_twice(start_acc, writer, os.path.join(scratch, "acc"))
-    assert _same(S.read_accumulator_table(spark, sink), T.keyed_accumulator(ticks))
+    assert _same(S.accumulator_table(spark, sink).current(), T.keyed_accumulator(ticks))
 
     def start_krs(src, sink, ckpt):
         return S.start_keyed_rolling_sum_stream(spark, src, sink, ckpt, available_now=True, max_files_per_trigger=1)
 
     _, sink, _ = _run_twice(start_krs, writer, os.path.join(scratch, "krs"))
-    got = spark.read.schema(S.RUNNING_TOTAL_SCHEMA).parquet(sink)
+    got = S.read_batches(spark, sink, S.RUNNING_TOTAL_SCHEMA).drop("batch_id")
     assert _same(got, T.keyed_rolling_sum(ticks))
 
     def start_ooo(src, sink, ckpt):
         return S.start_keyed_out_of_order_stream(spark, src, sink, ckpt, available_now=True, max_files_per_trigger=1)
 
     _, sink, _ = _run_twice(start_ooo, writer, os.path.join(scratch, "ooo"))
-    got = spark.read.schema(S.OUT_OF_ORDER_SCHEMA).parquet(sink)
+    got = S.read_batches(spark, sink, S.OUT_OF_ORDER_SCHEMA).drop("batch_id")
     assert _same(got, T.keyed_out_of_order(ticks))
 
 
@@ -197,3 +197,56 @@ def test_checkpointed_run_of_a_user_pipeline(spark, data_dir, scratch):
     got = spark.read.parquet(sink)
     exp = T.relabel(read_table(spark, f"{data_dir}/sf0.01", "ticks"))
     assert _same(got.select(*exp.columns), exp)
+
+
+@pytest.fixture()
+def shuffled_parts(data_dir, scratch):
+    """Tables of 70 parts each that ended in another order than that of their rows."""
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    for name in ("ticks", "order_messages", "feed_draws"):
+        for i, path in enumerate(_split(data_dir, name, source, 70, scale="sf0.001")):
+            os.utime(path, (time.time() - i * 37 % 70,) * 2)
+    return source
+
+
+def test_streams_take_rows_in_order_of_ids(spark, data_dir, shuffled_parts):
+    folder = f"{data_dir}/sf0.001"
+    assert _same(S.running_total_stream_query(spark, shuffled_parts), T.running_total_query(spark, folder))
+    assert _same(S.keyed_rolling_sum_stream_query(spark, shuffled_parts), T.keyed_rolling_sum_query(spark, folder))
+    assert _same(S.order_ingest_stream_query(spark, shuffled_parts), M.order_ingest_query(spark, folder))
+    assert _same(S.order_feed_publish_stream_query(spark, shuffled_parts), FD.order_feed_publish_query(spark, folder))
+
+
+def test_late_first_delivery_is_kept(spark, scratch):
+    # Messages made up for the test; msg_id 1 first comes after 2, and again later.
+    source, sink, quarantine, ckpt = (os.path.join(scratch, x) for x in ("source", "sink", "q", "ckpt"))
+    os.makedirs(source)
+    for i, ids in enumerate([(0, 2), (1, 0), (1, 2, 3)]):
+        rows = [(n, f'{{"orderNo":"s{n}","timeStamp":{n}}}') for n in ids]
+        _message_file(os.path.join(source, f"order_messages-{i}.parquet"), rows)
+        S.start_ingest_stream(spark, "order_messages", source, sink, quarantine, ckpt, available_now=True).awaitTermination()
+    rows = S.read_batches(spark, sink, S._ingest_schema(M.RECORDS["order_messages"])).collect()
+    assert sorted((r.msg_id, r.out_of_order) for r in rows) == [(0, False), (1, True), (2, False), (3, False)]
+
+
+def _plain_sessions(ticks, gap):
+    found = {}
+    for r in sorted(ticks, key=lambda r: r.ts_ms):
+        own = found.setdefault(r.key, [])
+        if not own or r.ts_ms - own[-1][1] > gap:
+            own.append([r.ts_ms, r.ts_ms, 0, 0])
+        own[-1][1:] = r.ts_ms, own[-1][2] + 1, own[-1][3] + r.value
+    return sorted(((key, *s) for key, own in found.items() for s in own), key=repr)
+
+
+@pytest.mark.parametrize("gap", [1, 1000, 1_800_000])
+def test_sessions_merge_over_steps(spark, data_dir, scratch, gap):
+    def start(src, sink, ckpt):
+        return S.start_tick_sessions_stream(spark, src, sink, ckpt, gap_ms=gap, available_now=True, max_files_per_trigger=1)
+
+    _, sink, _ = _run_twice(start, lambda src, upto: _split(data_dir, "ticks", src, 4, upto, scale="odd"), scratch)
+    ticks = read_table(spark, f"{data_dir}/odd", "ticks")
+    expected = _plain_sessions(ticks.collect(), gap)
+    assert sorted(map(tuple, S.read_tick_sessions(spark, sink).collect()), key=repr) == expected
+    assert sorted(map(tuple, T.tick_sessions(ticks, gap).collect()), key=repr) == expected
