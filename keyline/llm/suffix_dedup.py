@@ -28,13 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.llm.tables import table
-from keyline.llm.words import mixed, powers, prefix_sums, span_hashes, text_bytes
+from keyline.llm.words import bounded_slices, mixed, powers, prefix_sums, span_hashes, text_bytes
 
 LENGTH = 50
 _ANCHOR = 20
 _GRAMS = LENGTH - _ANCHOR + 1
 _SEGMENT = 1 << 18
 _BUCKET_BYTES = 32 << 20
+_SLICE = 8 << 20
 _SORTED = 1 << 14
 _VALUE = np.random.default_rng(31).integers(1, 1 << 63, 256, dtype=np.uint64)
 _ANCHORS = "bucket int, docs binary, keys binary, spans binary, starts binary, sizes binary, whole boolean"
@@ -99,10 +100,10 @@ def _unpacked(rows: pa.Table, name: str) -> np.ndarray:
 
 
 def _scan(buckets: int):
-    """All anchors by bucket; spans that a smaller document of the batch has are settled here."""
+    """All anchors by bucket; spans that a smaller document of the slice has are settled here."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded_slices(batches, 1, _SLICE):
             data, offsets = text_bytes(batch.column(1))
             starts, sizes, keys, spans = anchors(data, offsets)
             text = np.searchsorted(offsets, starts, "right") - 1
@@ -262,7 +263,7 @@ def _fetch(buckets: int):
     """Texts of spans, by bucket of their anchor."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded_slices(batches, "text", _SLICE):
             rows = {n: [] for n in ("bucket", "docs", "keys", "starts", "sizes", "bytes")}
             batch = batch.filter(pc.is_valid(batch.column("keys")))
             data, offsets = text_bytes(batch.column("text"))

@@ -8,6 +8,7 @@ few array operations and no Python object per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -53,6 +54,19 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def bounded_slices(batches: Iterable[pa.RecordBatch], column: int | str, size: int) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about ``size`` text bytes, or one longer text."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0)
+        total = np.cumsum(lengths.to_numpy(zero_copy_only=False), dtype=np.int64)
+        first = 0
+        while first < batch.num_rows:
+            before = total[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(total, before + size, "right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 class Words(NamedTuple):
     """Words of a column: hash, first byte and end of each, and ``n + 1`` word offsets of texts."""
 
