@@ -97,6 +97,21 @@ def test_near_duplicates_match_all_pairs(documents, corpus):
     assert got == {i: (len(s), roots[i], roots[i] == i) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("copies", [100, 1000])
+def test_independently_edited_copies_stay_with_their_original(spark, copies):
+    rng = random.Random(13)
+    original = [str(rng.randrange(10**6)) for _ in range(300)]
+    rows = [(500, " ".join(original))]
+    for i in range(copies):
+        words = list(original)
+        for at in rng.sample(range(0, 300, 6), 6):
+            words[at] = f"edit{rng.randrange(10**6)}"
+        rows.append((1000 + i, " ".join(words)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = minhash_forest.near_duplicates(documents).groupBy("component_id").count().collect()
+    assert [tuple(r) for r in got] == [(500, copies + 1)]
+
+
 def test_suffix_dedup_matches_all_strings(documents, corpus):
     seen, expected = set(), {}
     for i, text in corpus:
