@@ -18,7 +18,7 @@ Orders and items share every function and differ only by their
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline.functions.event_time import with_ascending_event_time
@@ -260,6 +260,37 @@ def rejects_summary(order_log: DataFrame, item_log: DataFrame) -> DataFrame:
     )
 
 
+HOUR_MS = 3_600_000
+
+
+def arrival_delays(log: DataFrame, record: Record) -> DataFrame:
+    """Per hour of arrival, how long kept messages took from their event time.
+
+    Columns: ``hour_start_ms``, ``messages``, ``untimed`` (time 0, which has no delay),
+    and of the delays the exact ``median_ms``, ``p99_ms`` and ``max_ms``.  Equal delays of an
+    hour are counted together before they are ordered.
+    """
+    dec = decode(log.select("msg_id", "received_at", "value"), record).where(kept_condition())
+    arrived = F.floor(F.unix_micros("received_at") / 1000)
+    hour = arrived - F.pmod(arrived, F.lit(HOUR_MS))
+    delay = F.when(F.col("ts_ms") != 0, arrived - F.col("ts_ms"))
+    once = dec.select("msg_id", hour.alias("hour_start_ms"), delay.alias("delay")).distinct()
+    counts = once.groupBy("hour_start_ms", "delay").agg(F.count("*").alias("n"))
+    by_delay = Window.partitionBy("hour_start_ms").orderBy("delay")
+    timed = F.when(F.col("delay").isNotNull(), F.col("n"))
+    ranked = counts.withColumn("upto", F.sum(timed).over(by_delay)).withColumn(
+        "timed", F.sum(timed).over(Window.partitionBy("hour_start_ms"))
+    )
+    reached = lambda percent: F.min(F.when(100 * F.col("upto") >= percent * F.col("timed"), F.col("delay")))
+    return ranked.groupBy("hour_start_ms").agg(
+        F.sum("n").alias("messages"),
+        F.sum(F.when(F.col("delay").isNull(), F.col("n")).otherwise(0)).alias("untimed"),
+        reached(50).alias("median_ms"),
+        reached(99).alias("p99_ms"),
+        F.max("delay").alias("max_ms"),
+    )
+
+
 # --- (spark, folder) entry points -------------------------------------------
 
 def _log(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -320,3 +351,9 @@ def order_revenue_running_total_query(spark: SparkSession, folder: str) -> DataF
 
 def rejects_summary_query(spark: SparkSession, folder: str) -> DataFrame:
     return rejects_summary(_log(spark, folder, ORDER_LOG), _log(spark, folder, ITEM_LOG))
+
+
+def arrival_delay_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival delays of both feeds, as ``feed`` ``order`` and ``item``."""
+    feeds = [arrival_delays(_log(spark, folder, log), r).select(F.lit(r.name).alias("feed"), "*") for log, r in RECORDS.items()]
+    return feeds[0].unionByName(feeds[1])

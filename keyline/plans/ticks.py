@@ -414,5 +414,30 @@ GROUP BY key
 """
 
 
+def tick_sessions_query(spark: SparkSession, folder: str) -> DataFrame:
+    return tick_sessions(_ticks(spark, folder))
+
+
 def tick_downsample_query(spark: SparkSession, folder: str) -> DataFrame:
     return tick_downsample(_ticks(spark, folder))
+
+
+TICK_SESSIONS_SQL = f"""
+WITH marked AS (
+  SELECT key, ts_ms, value, seq,
+         coalesce(ts_ms - lag(ts_ms) OVER w > {SESSION_GAP_MS}, true)::INT AS begins
+  FROM ticks WINDOW w AS (PARTITION BY key ORDER BY ts_ms, seq)
+), numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY key ORDER BY ts_ms, seq) AS session FROM marked
+)
+SELECT key, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS ticks, sum(value)::BIGINT AS total
+FROM numbered GROUP BY key, session
+"""
+
+TICK_DOWNSAMPLE_SQL = f"""
+SELECT key, (floor(ts_ms / {DOWNSAMPLE_MS}) * {DOWNSAMPLE_MS})::BIGINT AS window_start_ms,
+       count(*) AS ticks, sum(value)::BIGINT AS total,
+       min(value) AS min_value, max(value) AS max_value,
+       arg_min(value, (ts_ms, seq)) AS first_value, arg_max(value, (ts_ms, seq)) AS last_value
+FROM ticks GROUP BY ALL
+"""

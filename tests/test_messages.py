@@ -152,3 +152,19 @@ def test_rejects_summary(spark, data_dir):
         for err, mids in ids.items():
             exp[(log, err)] = (len(mids), min(mids), max(mids))
     assert got == exp
+
+
+def test_arrival_delays_are_exact(spark, odd):
+    log = read_table(spark, odd, "order_messages")
+    arrived = {r.msg_id: r.us // 1000 for r in log.selectExpr("msg_id", "unix_micros(received_at) AS us").collect()}
+    hours = {}
+    for r in M.ingested(log, ORDER).collect():
+        hours.setdefault(arrived[r.msg_id] // 3_600_000 * 3_600_000, []).append(r.ts_ms and arrived[r.msg_id] - r.ts_ms)
+    expected = {}
+    for hour, found in hours.items():
+        # A time of 0 leaves 0 above; no delay of these rows is 0.
+        delays = sorted(d for d in found if d)
+        at = lambda percent: delays[-(-percent * len(delays) // 100) - 1] if delays else None
+        expected[hour] = (len(found), len(found) - len(delays), at(50), at(99), at(100))
+    got = {r.hour_start_ms: tuple(r)[1:] for r in M.arrival_delays(log, ORDER).collect()}
+    assert got == expected

@@ -17,6 +17,8 @@ SQL_CASES = [
     (T.tick_out_of_order_query, T.TICK_OUT_OF_ORDER_SQL),
     (T.keyed_out_of_order_query, T.KEYED_OUT_OF_ORDER_SQL),
     (T.late_tick_summary_query, T.LATE_TICK_SUMMARY_SQL),
+    (T.tick_downsample_query, T.TICK_DOWNSAMPLE_SQL),
+    (T.tick_sessions_query, T.TICK_SESSIONS_SQL),
 ]
 
 
