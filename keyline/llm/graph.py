@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyline.llm.tables import parts_for
+
 
 def _smallest(edges: DataFrame) -> DataFrame:
     """Add ``m``, the smallest neighbour of ``u`` and ``u`` itself."""
@@ -30,15 +32,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .checkpoint()
     )
     before = None
+    rows = edges.count()
     while True:
-        both = edges.union(edges.select("v", "u"))
-        large = _smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        small = _smallest(large.distinct())
+        parts = parts_for(edges.sparkSession, 2 * rows)
+        both = edges.union(edges.select("v", "u")).coalesce(parts)
+        large = (
+            _smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .coalesce(parts).distinct().coalesce(parts)
+        )
+        small = _smallest(large).coalesce(parts)
         edges = (
             small.select(F.col("v").alias("u"), F.col("m").alias("v"))
             .union(small.select("u", "m"))
             .where("u <> v")
             .distinct()
+            .coalesce(parts)
             .checkpoint()
         )
         after = edges.agg(
@@ -47,5 +55,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if after == before:
             break
         before = after
+        rows = after[0]
     stars = edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
     return stars.union(edges.select("v", "v").distinct())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _HASH_RANGE = 1 << 30
+_ROWS_PER_PART = 1 << 18
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,6 +16,15 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def parts_for(spark: SparkSession, rows: int) -> int:
+    """Partitions for a table of so many narrow rows: one a core, and more as it grows.
+
+    Each task of a shuffle leaves files of its own.  Jobs that shuffle a small table many
+    times over ``coalesce`` it to this number, and it never gathers more in a task.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-rows // _ROWS_PER_PART))
+
+
 def in_fold(id_col: str, folds: int, fold: int) -> Column:
     """Whether crc32 of the id as text leaves ``fold`` modulo ``folds``; false for null ids."""
     return F.coalesce(
