@@ -40,7 +40,9 @@ def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     sample = bounded_sample(docs, "doc_id", "lang", mixing.LABELLED_PER_DOMAIN)
     copies = mixing.mix(docs, sample, highest_rate=float("inf")).where("n_copies <> 1").select("doc_id", "n_copies")
     repeated = F.explode(F.array_repeat(F.lit(1), F.coalesce("n_copies", F.lit(1))))
-    return docs.join(copies, "doc_id", "left").select(*docs.columns, repeated.alias("_copy")).drop("_copy")
+    # A column of the documents may have any name, also that of the copies.
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row"))
+    return rows.join(copies, "doc_id", "left").select("row", repeated).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ mostly share it; together they are the anchor's *span*.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -91,7 +92,7 @@ def _firsts(docs: np.ndarray, keys: np.ndarray, spans: np.ndarray):
 def _rows(groups: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[dict]:
     """One row of packed columns for each run of equal ``groups``."""
     cuts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))[: len(groups)]
-    for a, b in zip(cuts, np.append(cuts[1:], len(groups)), strict=True):
+    for a, b in pairwise([*cuts.tolist(), len(groups)]):
         yield {"group": int(groups[a]), **{k: v[a:b].tobytes() for k, v in columns.items()}}
 
 
