@@ -1,41 +1,43 @@
 """Near-duplicate texts by a locality-sensitive hashing forest.
 
 Texts are sets of word shingles.  Texts with equal sets are grouped first.  One
-text of each group gets min-hashes, arranged as several *trees*: in each, all
-texts are sorted by their min-hashes, so texts with a long common prefix stand
-side by side.  Neighbours are candidates however deep their region of the tree
-is: where few texts share a min-hash one value is enough, and where very many
-share it the following values decide who stands next to whom.  Candidates are
-confirmed on the full sets.
-
-Many copies edited independently of each other crowd out the text they all come from:
-it is close to each of them, but they stand between.  It is known by its many links.
-So every region then compares all its texts with its best linked one, its *hub*, and
-goes on with the next hub until that finds no more links.  Links are closed to
-components.
+text of each group gets min-hashes, arranged as several *trees*.
+
+1. Texts that share the first min-hash of a tree are a *region*.  All texts of a
+   region are compared by their min-hashes.  A crowded region is dealt out by the
+   min-hashes further down the tree, so texts that are close to each other mostly
+   meet in one branch, and any two branches are compared as well.
+2. Texts that look alike, directly or through others, are a *cluster*.  The full
+   sets of a cluster are brought together and compared; large clusters in parts,
+   any two of which meet.  These links are closed to components.
+
+Within a group, a text that has been reached is not compared again, as only
+components matter.  So many copies of one text cost little more than one comparison
+each, and no text has a limit of partners.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.llm.graph import connected_components
-from keyline.llm.tables import parts_for, table
+from keyline.llm.tables import table
 from keyline.llm.words import mixed, text_bytes, words
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 TREES = 12
 DEPTH = 5
-_REACH = 8  # neighbours looked at on each side
-_LINKS = 2  # and of these, the nearest that look alike
 _ALIKE = 28  # of 60 min-hashes; texts at 0.75 share 45 on average
-_HUB = 3  # links that make a text a hub
+_APART = 22  # of their 60 lowest bits may differ; at 0.75, 7.5 do on average
+_NEAR = 8  # regions of up to so many texts and one are compared all at once
+_CROWD = 1 << 14  # texts of a region that are compared in one go
+_SHINGLES = 1 << 22  # and shingles of a cluster, 32 MB
 _FEW = 1 << 20  # ids that may be sent to all executors, 8 MB
 _GROUP = 1 << 20
 _RNG = np.random.default_rng(17)
@@ -73,190 +75,232 @@ def shingles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         first = last
 
 
+def _minhashes(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Min-hashes of sets, a row for each; those of an empty set are 0."""
+    some = np.flatnonzero(np.diff(offsets))
+    least = np.zeros((len(offsets) - 1, TREES * DEPTH), ">u4")
+    if len(some):
+        for i, factor in enumerate(_MINHASH):
+            least[some, i] = np.minimum.reduceat(values * factor, offsets[:-1][some]) >> np.uint64(32)
+    return least
+
+
+def _binary(rows: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in rows], pa.binary())
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         at = 0
         for values, offsets in shingles(batch.column(1)):
             n = len(offsets) - 1
-            counts = np.diff(offsets)
-            some = np.flatnonzero(counts)
+            some = np.flatnonzero(np.diff(offsets))
             sums = np.zeros((2, n), np.uint64)
-            least = np.zeros((n, TREES * DEPTH), ">u4")
+            least = _minhashes(values, offsets)
             if len(some):
-                starts = offsets[:-1][some]
-                sums[0, some] = np.add.reduceat(values, starts)
-                sums[1, some] = np.add.reduceat(mixed(values ^ np.uint64(0x5BD1E995)), starts)
-                for i, factor in enumerate(_MINHASH):
-                    least[some, i] = np.minimum.reduceat(values * factor, starts) >> np.uint64(32)
+                sums[0, some] = np.add.reduceat(values, offsets[:-1][some])
+                sums[1, some] = np.add.reduceat(mixed(values ^ np.uint64(0x5BD1E995)), offsets[:-1][some])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(at, n),
-                    pa.array(counts.astype(np.int64)),
+                    pa.array(np.diff(offsets).astype(np.int64)),
                     pa.array(sums[0].view(np.int64)),
                     pa.array(sums[1].view(np.int64)),
-                    pa.array([row.tobytes() for row in least], pa.binary()),
-                    pa.array([row.tobytes() for row in least.astype(np.uint8)], pa.binary()),
+                    _binary(least),
+                    _binary(least.astype(np.uint8)),
                 ],
                 ["doc_id", "n_shingles", "set_a", "set_b", "minhashes", "marks"],
             )
             at += n
 
 
-def _marks(column: pa.Array) -> np.ndarray:
-    """The last byte of each min-hash, a row for each text: enough to estimate similarity."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of near neighbours that share the first min-hash of a tree and look alike."""
-    tail = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        trees = batch.column(0).to_numpy()
-        ids = batch.column(1).to_numpy()
-        own = np.frombuffer(b"".join(batch.column(2).to_pylist()), ">u4")
-        marks = _marks(batch.column(3))
-        if tail:
-            trees, ids, own, marks = (
-                np.concatenate(x) for x in zip(tail, (trees, ids, own, marks), strict=True)
-            )
-        fresh = len(tail[1]) if tail else 0
-        links = np.zeros(len(ids), np.int8)
-        pairs = []
-        for step in range(1, min(_REACH, len(ids) - 1) + 1):
-            near = np.flatnonzero(
-                (own[step:] == own[:-step]) & (trees[step:] == trees[:-step]) & (links[step:] < _LINKS)
-            )
-            near = near[near + step >= fresh]
-            near = near[(marks[near] == marks[near + step]).sum(1) >= _ALIKE]
-            links[near + step] += 1
-            pairs.append(np.stack([ids[near], ids[near + step]]))
-        if pairs:
-            a, b = np.sort(np.concatenate(pairs, axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-        tail = trees[-_REACH:], ids[-_REACH:], own[-_REACH:], marks[-_REACH:]
-
-
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The full set of each text, with the last byte of each min-hash."""
     for batch in batches:
         at = 0
-        for values, offsets in shingles(batch.column(1)):
+        for values, offsets in shingles(batch.column("text")):
             n = len(offsets) - 1
             sets = [values[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            own = batch.slice(at, n)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(at, n), pa.array(sets, pa.binary())], ["id", "hashes"]
+                [
+                    own.column("region"),
+                    own.column("doc_id"),
+                    _binary(_minhashes(values, offsets).astype(np.uint8)),
+                    pa.array(sets, pa.binary()),
+                ],
+                ["region", "doc_id", "marks", "hashes"],
             )
             at += n
 
 
-def _linked(left: pa.Array, right: pa.Array) -> pa.Array:
-    found = []
-    for a, b in zip(left, right, strict=True):
-        a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-        both = np.sort(np.concatenate([a, b]))
-        shared = int((both[1:] == both[:-1]).sum())
-        found.append(100 * shared >= SIMILARITY_PERCENT * (len(both) - shared))
-    return pa.array(found, pa.bool_())
+def _dealt(rows: DataFrame, group: list[str], size: Column, most: int, by: Column) -> DataFrame:
+    """The rows with a ``region`` that no more than about ``most`` share by the sum of ``size``.
 
+    A larger group is dealt out to parts, and each two parts share a region: any two rows
+    of the group still meet.
+    """
+    crowded = rows.groupBy(*group).agg(F.sum(size).alias("_size")).where(F.col("_size") > most)
+    crowded = crowded.select(*group, F.ceil(2 * F.col("_size") / most).cast("int").alias("_parts"))
+    dealt = rows.join(F.broadcast(crowded), group, "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
+    dealt = dealt.withColumn("_own", F.pmod(F.xxhash64(by), "_parts").cast("int"))
+    dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    dealt = dealt.where("_parts = 1 or _own <> _other")
+    region = F.xxhash64(*group, F.least("_own", "_other"), F.greatest("_own", "_other"))
+    return dealt.withColumn("region", region).drop("_parts", "_own", "_other")
 
-def _alike(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Whether enough min-hashes agree for a look at the full sets."""
-    return pa.array((_marks(left) == _marks(right)).sum(1) >= _ALIKE)
 
+def _together(rows: DataFrame) -> DataFrame:
+    return rows.repartition("region").sortWithinPartitions("region")
 
-def _confirmed(candidates: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are similar enough."""
-    involved = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    if involved.count() <= _FEW:
-        # The texts then stay where they are read.
-        involved = F.broadcast(involved)
-    sets = (
-        documents.select(F.col("doc_id").cast("long"), "text")
-        .join(involved, "doc_id", "left_semi")
-        .mapInArrow(_sets, "id long, hashes binary")
-    )
-    _linked.__annotations__ = {"left": pa.Array, "right": pa.Array, "return": pa.Array}
-    return (
-        candidates.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("of_a")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("of_b")), "b")
-        .where(F.arrow_udf(_linked, "boolean")("of_a", "of_b"))
-        .select("a", "b")
-    )
 
+def _whole_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, sorted by ``region``, in tables that hold whole regions."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        region = batch.column("region").to_numpy()
+        last = int(np.searchsorted(region, region[-1]))
+        if last or (held and held[-1].column("region")[-1].as_py() != region[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _reached(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The first member of the component of each of ``n`` texts.
+
+    ``linked(i, others)`` tells which of the others text ``i`` has a link with.
+    """
+    first, open_ = np.arange(n), np.arange(n)
+    while len(open_):
+        start, open_ = int(open_[0]), open_[1:]
+        queue = [start]
+        while queue and len(open_):
+            hit = linked(queue.pop(), open_)
+            if hit.any():
+                first[open_[hit]] = start
+                queue += open_[hit].tolist()
+                open_ = open_[~hit]
+    return first
+
+
+def _alike(marks: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Which texts share enough min-hashes; their lowest bits rule out most others."""
+    bits = np.zeros((len(marks), 8), np.uint8)
+    bits[:, : -(-marks.shape[1] // 8)] = np.packbits(marks & 1, axis=1)
+    bits = bits.view(np.uint64)[:, 0]
+
+    def alike(i: int, others: np.ndarray) -> np.ndarray:
+        hit = np.bitwise_count(bits[others] ^ bits[i]) <= _APART
+        near = np.flatnonzero(hit)
+        hit[near] = (marks[others[near]] == marks[i]).sum(1) >= _ALIKE
+        return hit
+
+    return alike
+
+
+def _similar(marks: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Which texts have similar full sets, given one after the other in ``values``."""
+    alike = _alike(marks)
+    distinct, places = np.unique(values, return_inverse=True)
+    ends = np.cumsum(sizes)
+    present = np.zeros(len(distinct), bool)
+
+    def similar(i: int, others: np.ndarray) -> np.ndarray:
+        hit = alike(i, others)
+        near = np.flatnonzero(hit)
+        own = places[ends[i] - sizes[i] : ends[i]]
+        present[own] = True
+        # As many texts at a time as make a block.
+        for some in np.array_split(near, 1 + int(sizes[others[near]].sum()) // _GROUP):
+            if len(some):
+                length = sizes[others[some]]
+                starts = np.cumsum(length) - length
+                at = np.repeat(ends[others[some]] - length - starts, length) + np.arange(length.sum())
+                shared = np.add.reduceat(present[places[at]].astype(np.int64), starts)
+                hit[some] = 100 * shared >= SIMILARITY_PERCENT * (length + sizes[i] - shared)
+        present[own] = False
+        return hit
+
+    return similar
 
-def _merged(components: DataFrame, found: DataFrame) -> DataFrame:
-    """The components after some more links, from the links between components alone."""
-    of = lambda end: components.toDF(end, f"of_{end}")
-    between = found.join(of("a"), "a", "left").join(of("b"), "b", "left")
-    mergers = connected_components(between.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")))
-    moved = components.join(mergers.toDF("component", "to"), "component", "left")
-    # Texts that had no link so far.
-    new = mergers.join(components.select("id"), "id", "left_anti")
-    return moved.select("id", F.coalesce("to", "component").alias("component")).union(new.select("id", "component"))
 
+def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-def _components(links: DataFrame, texts: DataFrame, documents: DataFrame) -> DataFrame:
-    """Components of the links, and of those that texts have with the hubs of their regions.
 
-    ``texts`` has ``doc_id``, ``marks`` and ``heads``, the first min-hash of each tree; a
-    region is all texts that share one.  A text is compared with one hub for each tree
-    and round, unless they are in one component already.
+def _marks(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(len(rows), -1)
+
+
+def _spans(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """First row and number of rows of each region."""
+    region = rows["region"].to_numpy()
+    starts = np.flatnonzero(np.append(True, region[1:] != region[:-1]))[: len(region)]
+    return starts, np.diff(np.append(starts, len(region)))
+
+
+def _alike_in_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that connect all texts of a region that look alike."""
+    for rows in _whole_regions(batches):
+        starts, sizes = _spans(rows)
+        rows = rows.filter(pa.array(np.repeat(sizes > 1, sizes)))
+        if not len(rows):
+            continue
+        starts, sizes = _spans(rows)
+        ids, marks = rows["doc_id"].to_numpy(), _marks(rows)
+        after = np.repeat(starts + sizes, sizes) - np.arange(len(ids))
+        small = np.repeat(sizes <= _NEAR + 1, sizes)
+        for step in range(1, _NEAR + 1):
+            near = np.flatnonzero(small & (after > step))
+            near = near[(marks[near] == marks[near + step]).sum(1) >= _ALIKE]
+            yield _pairs(ids[near], ids[near + step])
+        for at, n in zip(starts.tolist(), sizes.tolist(), strict=True):
+            if n > _NEAR + 1:
+                own = ids[at : at + n]
+                yield _pairs(own[_reached(n, _alike(marks[at : at + n]))], own)
+
+
+def _similar_in_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that connect all texts of a region that are linked by their full sets."""
+    for rows in _whole_regions(batches):
+        ids, marks = rows["doc_id"].to_numpy(), _marks(rows)
+        sets = rows["hashes"].to_pylist()
+        first = np.arange(len(ids))
+        for at, n in zip(*(x.tolist() for x in _spans(rows)), strict=True):
+            own = sets[at : at + n]
+            values = np.frombuffer(b"".join(own), np.uint64)
+            lengths = np.array([len(x) // 8 for x in own])
+            first[at : at + n] = at + _reached(n, _similar(marks[at : at + n], values, lengths))
+        yield _pairs(ids[first], ids)
+
+
+def _links(texts: DataFrame, documents: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` that connect what similar full sets connect.
+
+    ``texts`` has ``doc_id``, ``n_shingles``, ``minhashes`` and ``marks``.
     """
-    _alike.__annotations__ = {"left": pa.Array, "right": pa.Array, "return": pa.Array}
-    regions = texts.select("doc_id", F.posexplode("heads").alias("tree", "head"))
-    # A region of one text has no pairs.
-    regions = regions.join(regions.groupBy("tree", "head").count().where("count > 1").drop("count"), ["tree", "head"]).checkpoint()
-    marks = texts.select("doc_id", "marks")
-    parts = parts_for(texts.sparkSession, regions.count())
-    regions, marks = regions.coalesce(parts), marks.coalesce(parts)
-    links = links.checkpoint().coalesce(parts)
-    tried = links.select(F.col("a").alias("doc_id")).limit(0)
-    components = connected_components(links).coalesce(parts).checkpoint()
-    while True:
-        degrees = (
-            links.select(F.explode(F.array("a", "b")).alias("doc_id"))
-            .groupBy("doc_id").count().where(F.col("count") >= _HUB)
-            .join(tried, "doc_id", "left_anti")
-            .coalesce(parts)
-        )
-        best = F.max_by("doc_id", F.struct("count", -F.col("doc_id"))).alias("hub")
-        hubs = (
-            regions.join(degrees, "doc_id").coalesce(parts)
-            .groupBy("tree", "head").agg(best).coalesce(parts).checkpoint()
-        )
-        of = lambda end: components.toDF(end, f"of_{end}")
-        pairs = (
-            regions.join(hubs, ["tree", "head"])
-            .where(F.col("doc_id") != F.col("hub"))
-            .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
-            .coalesce(parts)
-            .distinct()
-            .coalesce(parts)
-            .join(of("a"), "a", "left")
-            .coalesce(parts)
-            .join(of("b"), "b", "left")
-            .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
-            .select("a", "b")
-            .coalesce(parts)
-        )
-        candidates = (
-            pairs.join(marks.toDF("a", "of_a"), "a")
-            .coalesce(parts)
-            .join(marks.toDF("b", "of_b"), "b")
-            .where(F.arrow_udf(_alike, "boolean")("of_a", "of_b"))
-            .select("a", "b")
-            .coalesce(parts)
-            .checkpoint()
-        )
-        if candidates.isEmpty():
-            return components
-        found = _confirmed(candidates, documents).checkpoint().coalesce(parts)
-        if found.isEmpty():
-            return components
-        links = links.union(found)
-        components = _merged(components, found).coalesce(parts).checkpoint()
-        tried = tried.union(hubs.select("hub").distinct()).coalesce(parts)
+    part = lambda t: F.substring("minhashes", 4 * DEPTH * t + 1, 4 * DEPTH)
+    trees = texts.select("doc_id", "marks", F.posexplode(F.array(*(part(t) for t in range(TREES)))).alias("tree", "prefix"))
+    trees = trees.select("doc_id", "marks", "tree", F.substring("prefix", 1, 4).alias("head"), F.substring("prefix", 5, 4 * DEPTH).alias("branch"))
+    regions = _dealt(trees, ["tree", "head"], F.lit(1), _CROWD, F.col("branch")).select("region", "doc_id", "marks")
+    clusters = connected_components(_together(regions).mapInArrow(_alike_in_regions, "a long, b long"))
+    members = clusters.join(texts.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
+    members = _dealt(members, ["component"], F.col("n_shingles"), _SHINGLES, F.col("id")).select("region", "id").checkpoint()
+    if members.count() <= _FEW:
+        # The texts then stay where they are read.
+        members = F.broadcast(members)
+    sets = (
+        documents.select(F.col("doc_id").cast("long"), "text")
+        .join(members, F.col("doc_id") == F.col("id"))
+        .select("region", "doc_id", "text")
+        .mapInArrow(_sets, "region long, doc_id long, marks binary, hashes binary")
+    )
+    return _together(sets).mapInArrow(_similar_in_regions, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -278,28 +322,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     same = ["n_shingles", "set_a", "set_b"]
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     groups = filled.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    firsts = filled.join(groups, same).where("doc_id = first_id").dropDuplicates(["doc_id"])
-    part = lambda t: F.substring("minhashes", 4 * DEPTH * t + 1, 4 * DEPTH)
-    trees = firsts.select(
-        F.posexplode(F.array(*(part(t) for t in range(TREES)))).alias("tree", "prefix"),
-        "doc_id",
-        "marks",
-    )
-    candidates = (
-        trees.repartitionByRange("tree", "prefix", "doc_id")
-        .sortWithinPartitions("tree", "prefix", "doc_id")
-        .select("tree", "doc_id", F.substring("prefix", 1, 4), "marks")
-        .mapInArrow(_neighbours, "a long, b long")
-        .where("a <> b")
-        .distinct()
-        .checkpoint()
-    )
-    links = _confirmed(candidates, documents)
-    # A text without any neighbour that looks alike is near no hub either.
-    involved = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    heads = F.array(*(F.substring("minhashes", 4 * DEPTH * t + 1, 4) for t in range(TREES)))
-    open_ = firsts.select("doc_id", "marks", heads.alias("heads")).join(involved, "doc_id", "left_semi").checkpoint()
-    components = _components(links, open_, documents)
+    firsts = filled.join(groups, same).where("doc_id = first_id").dropDuplicates(["doc_id"]).checkpoint()
+    components = connected_components(_links(firsts, documents))
     joined = groups.join(components, groups.first_id == components.id, "left").select(
         *same, F.coalesce("component", "first_id").alias("component_id")
     )
