@@ -112,6 +112,39 @@ def test_independently_edited_copies_stay_with_their_original(spark, copies):
     assert [tuple(r) for r in got] == [(500, copies + 1)]
 
 
+def _edited(rng, words, edits):
+    """The words with some changed, each in a different shingle."""
+    words = list(words)
+    for at in rng.sample(range(2, len(words), 6), edits):
+        words[at] = f"edit{rng.randrange(10**6)}"
+    return words
+
+
+def test_pairs_within_a_crowd_that_looks_alike_are_found(spark):
+    rng = random.Random(14)
+    original = [str(rng.randrange(10**6)) for _ in range(300)]
+    rows = []
+    for i in range(0, 3000, 2):
+        # Two such texts share 0.6 of their shingles, and a text and its copy 0.79.
+        text = _edited(rng, original, 8)
+        rows += [(i, " ".join(text)), (i + 1, " ".join(_edited(rng, text, 7)))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in minhash_forest.near_duplicates(documents).collect()}
+    assert got == {i: i // 2 * 2 for i, _ in rows}
+
+
+def test_parts_of_a_large_group_meet(spark):
+    rows = spark.range(60).select("id", (F.col("id") % 2).alias("kind"))
+    dealt = minhash_forest._dealt(rows.where("kind = 0 or id < 9"), ["kind"], F.lit(1), 8, F.col("id"))
+    regions = collections.defaultdict(set)
+    for r in dealt.collect():
+        regions[r.region].add(r.id)
+    met = {pair for own in regions.values() for pair in itertools.combinations(sorted(own), 2)}
+    whole = [range(0, 60, 2), range(1, 9, 2)]
+    assert met == {pair for own in whole for pair in itertools.combinations(own, 2)}
+    assert max(map(len, regions.values())) < 20
+
+
 def test_suffix_dedup_matches_all_strings(documents, corpus):
     seen, expected = set(), {}
     for i, text in corpus:
