@@ -6,10 +6,10 @@ n-gram and skip features: the previous word, pairs of classes, and single
 classes up to four tokens back, each hashed to a row of weights.  Classes follow
 from a word's last letters, so unseen words have one too.
 
-Weights are trained by distributed gradient updates: every task descends from
-the common weights over its part of a bounded sample, and the results are
-averaged, a few times over.  Shares within classes come from counts of all
-tokens of the training texts.  The most frequent word of each hash slot travels
+Weights are trained by distributed gradient updates on all training texts.  In each
+of a few rounds every task descends from the common weights over its own texts of
+that round, and the results are averaged.  Shares within classes come from counts of
+all tokens of the training texts.  The most frequent word of each hash slot travels
 with the model (a table of fixed size); counts of other words are joined.
 """
 
@@ -24,9 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.llm.tables import in_fold, table
-from keyline.llm.words import mixed, text_bytes, words
+from keyline.llm.words import bounded_slices, mixed, text_bytes, words
 
-TRAINING_TEXTS = 3000
 _CLASSES = 32
 _END_CLASS = _CLASSES - 1
 _END = np.uint64(0x1F3D5B79)
@@ -34,7 +33,8 @@ _WORD_ROWS = 1 << 13
 _ROWS = _WORD_ROWS + _CLASSES**2 + 4 * _CLASSES
 _SLOT_BITS = 18
 _BLOCK = 1 << 15
-_TASKS = 8
+_SLICE = 4 << 20
+_PARTS = 16
 _ROUNDS = 3
 _MINIBATCH = 256
 _STEPS = 60
@@ -93,50 +93,70 @@ def _log_classes(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np
     return logits - np.log(np.exp(logits).sum(1, keepdims=True))
 
 
+def _subtract(weights: np.ndarray, rows: np.ndarray, error: np.ndarray) -> None:
+    """Take each token's error from all its rows of weights; a row may occur many times."""
+    # Few rows stand for single classes, and each occurs often: a product sums them up.
+    single = _WORD_ROWS + _CLASSES**2
+    present = np.zeros((len(rows), _ROWS - single), np.float32)
+    present[np.arange(len(rows))[:, None], rows[:, 2:] - single] = 1
+    weights[single:] -= present.T @ error
+    for column in (rows[:, 0], rows[:, 1]):
+        order = np.argsort(column.astype(np.int16), kind="stable")
+        column = column[order]
+        new = np.append(True, column[1:] != column[:-1])
+        # Most of the others occur once.
+        weights[column[new]] -= error[order[new]]
+        np.subtract.at(weights, column[~new], error[order[~new]])
+
+
 def train(
     texts: DataFrame, prior: np.ndarray, *, text_col: str = "text", id_col: str = "doc_id"
 ) -> np.ndarray:
-    """Weights of the class softmax, from all rows of a bounded sample.
+    """Weights of the class softmax, learned from every text in one of the rounds.
 
     ``prior`` holds the log shares of the classes, from which training starts.
     """
-    parts = (
-        texts.select(F.pmod(F.xxhash64(id_col), F.lit(_TASKS)).alias("part"), id_col, text_col)
-        .repartition(_TASKS, "part")
-        .sortWithinPartitions("part", id_col, text_col)
-        .select(text_col)
-        .checkpoint()
-    )
+
+    def average(rows: pa.Table) -> pa.Table:
+        found = sorted(zip(rows["seen"].to_pylist(), rows["weights"].to_pylist(), strict=True))
+        total = sum(seen for seen, _ in found)
+        mean = sum(np.frombuffer(w, np.float32) * np.float32(seen / total) for seen, w in found)
+        return pa.table({"part": rows["part"][:1], "weights": pa.array([mean.tobytes()], pa.binary())})
+
     weights = np.zeros((_ROWS, _CLASSES), np.float32)
     for done in range(_ROUNDS):
 
-        def descend(batches: Iterator[pa.RecordBatch], start=weights, rate=_RATE / (1 + done)):
+        def descend(batches: Iterator[pa.RecordBatch], start=weights, rate=_RATE / (1 + done) ** 2):
             own, seen = start.copy(), 0
-            for batch in batches:
+            for batch in bounded_slices(batches, 0, _SLICE):
                 found = tokens(batch.column(0))
                 rows = _features(found)
-                seen += len(rows)
                 # A small part is gone over several times.
-                passes = max(1, _STEPS * _MINIBATCH // max(1, len(rows)))
+                passes = 1 if seen else max(1, _STEPS * _MINIBATCH // max(1, len(rows)))
+                seen += len(rows)
                 for at in list(range(0, len(rows), _MINIBATCH)) * min(passes, _STEPS):
                     block, target = rows[at : at + _MINIBATCH], found.classes[at : at + _MINIBATCH]
                     error = np.exp(_log_classes(own, prior, block))
                     error[np.arange(len(block)), target] -= 1
                     error *= rate
-                    for i in range(block.shape[1]):
-                        np.subtract.at(own, block[:, i], error)
+                    _subtract(own, block, error)
             if seen:
+                parts = [part.tobytes() for part in np.array_split(own, _PARTS)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([seen]), pa.array([own.tobytes()], pa.binary())], ["seen", "weights"]
+                    [pa.array(range(_PARTS), pa.int32()), pa.array([seen] * _PARTS), pa.array(parts, pa.binary())],
+                    ["part", "seen", "weights"],
                 )
 
-        results = sorted(tuple(r) for r in parts.mapInArrow(descend, "seen long, weights binary").collect())
-        total = sum(seen for seen, _ in results)
-        if total:
-            weights = sum(
-                np.frombuffer(w, np.float32).reshape(weights.shape) * np.float32(seen / total)
-                for seen, w in results
-            )
+        own_round = F.pmod(F.xxhash64(id_col), F.lit(_ROUNDS)) == done
+        found = (
+            texts.where(own_round).select(text_col)
+            .mapInArrow(descend, "part int, seen long, weights binary")
+            .groupBy("part").applyInArrow(average, "part int, weights binary")
+            .collect()
+        )
+        if found:
+            whole = b"".join(r.weights for r in sorted(found))
+            weights = np.frombuffer(whole, np.float32).reshape(weights.shape)
     return weights
 
 
@@ -144,7 +164,7 @@ def token_counts(texts: DataFrame, *, text_col: str = "text") -> DataFrame:
     """``(token, class, n)`` for every distinct token, by its hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded_slices(batches, 0, _SLICE):
             found = tokens(batch.column(0))
             distinct, first, n = np.unique(found.hashes, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
@@ -156,11 +176,11 @@ def token_counts(texts: DataFrame, *, text_col: str = "text") -> DataFrame:
     return found.groupBy("token").agg(F.min("class").alias("class"), F.sum("n").alias("n"))
 
 
-def score(documents: DataFrame, training: DataFrame, sample: DataFrame) -> DataFrame:
+def score(documents: DataFrame, training: DataFrame, examples: DataFrame) -> DataFrame:
     """Log10 probability of every text under the model and under token counts alone.
 
     All three need ``doc_id`` and ``text``.  ``training`` gives the counts,
-    ``sample``, a bounded part of it, the weights.  Null texts are empty: they
+    ``examples``, mostly the same texts, the weights.  Null texts are empty: they
     hold an end only.  Rows that repeat an id are scored together, as one
     document.
 
@@ -175,7 +195,7 @@ def score(documents: DataFrame, training: DataFrame, sample: DataFrame) -> DataF
         total, distinct = total + r.n, distinct + r.v
     everything = total + 0.5 * (distinct + 1)
     prior = np.log(share / share.sum()).astype(np.float32)
-    weights = train(sample, prior)
+    weights = train(examples, prior)
     slot = F.shiftrightunsigned("token", 64 - _SLOT_BITS)
     common = counts.groupBy(slot.alias("slot")).agg(F.max(F.struct("n", "token")).alias("top"))
     common = common.select("slot", "top.token", "top.n").toArrow()
@@ -188,7 +208,7 @@ def score(documents: DataFrame, training: DataFrame, sample: DataFrame) -> DataF
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per text with what is known here, and one per text and other token."""
-        for batch in batches:
+        for batch in bounded_slices(batches, 1, _SLICE):
             found = tokens(batch.column(1))
             n = len(found.counts)
             rows = _features(found)
@@ -242,7 +262,5 @@ def score_query(spark: SparkSession, folder: str) -> DataFrame:
     """
     documents = table(spark, folder, "documents")
     training = documents.where(~in_fold("doc_id", 5, 1))
-    share = min(1.0, TRAINING_TEXTS / max(1, training.count()))
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit("lm")), F.lit(1 << 30)) < int(share * (1 << 30))
-    scored = score(documents, training, training.where(chosen))
+    scored = score(documents, training, training)
     return scored.withColumn("held_out", in_fold("doc_id", 5, 1))

@@ -331,6 +331,31 @@ def test_language_model_counts_and_order(spark, documents, corpus):
     assert sum(scored[i].score > scored[i].base_score for i, _ in rows) > 80
 
 
+def test_language_model_learns_from_every_text_of_its_folds(spark, scratch, monkeypatch):
+    rows = [(i, f"short text {i % 7}") for i in range(5000)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    seen, train = [], language_model.train
+    monkeypatch.setattr(language_model, "train", lambda texts, *a: seen.append(texts.count()) or train(texts, *a))
+    held_out = {i for i, _ in rows if zlib.crc32(str(i).encode()) % 5 == 1}
+    got = language_model.score_query(spark, scratch).where("held_out").select("doc_id").collect()
+    assert {r.doc_id for r in got} == held_out and seen == [len(rows) - len(held_out)]
+
+
+def test_errors_are_taken_from_all_rows_of_weights():
+    rng = np.random.default_rng(15)
+    texts = [_text(rng=random.Random(i), lang="en") for i in range(5)]
+    import pyarrow as pa
+
+    rows = language_model._features(language_model.tokens(pa.array(texts)))
+    error = rng.normal(size=(len(rows), 32)).astype(np.float32)
+    got = np.zeros((language_model._ROWS, 32), np.float32)
+    expected = got.copy()
+    language_model._subtract(got, rows, error)
+    for column in rows.T:
+        np.subtract.at(expected, column, error)
+    assert got == pytest.approx(expected, abs=1e-3)
+
+
 def test_mixing_reaches_the_weights(spark):
     rng = random.Random(9)
     rows = [(i, _text(rng, "en" if i % 4 else "de"), "en" if i % 4 else "de") for i in range(400)] + [(900, None, None), (901, "", "en")]
