@@ -91,6 +91,8 @@ def _binary(rows: np.ndarray) -> pa.Array:
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        # Also what earlier tasks of this worker process have left.
+        pa.default_memory_pool().release_unused()
         at = 0
         for values, offsets in shingles(batch.column(1)):
             n = len(offsets) - 1
