@@ -13,7 +13,9 @@ mostly share it; together they are the anchor's *span*.
    removed.  Anchors that only one document has are done with.
 2. What is left are anchors with different spans, where copies begin, end or
    were edited.  One text of each different span is fetched, the suffixes of the
-   spans are merge-sorted, and equal neighbours are verified byte by byte.
+   spans are merge-sorted, and equal neighbours are verified byte by byte.  An
+   anchor with very many spans is *crowded*: its suffixes are sorted where the
+   texts are read, and those not settled there are dealt out by their bytes.
 3. The removed stretches of each document are put together and cut out.
 """
 
@@ -35,8 +37,9 @@ LENGTH = 50
 _ANCHOR = 20
 _GRAMS = LENGTH - _ANCHOR + 1
 _SEGMENT = 1 << 18
-_BUCKET_BYTES = 32 << 20
-_SLICE = 8 << 20
+_BUCKET_BYTES = 16 << 20
+_SLICE = 4 << 20
+_CROWD = 1 << 16  # different spans of an anchor that are sorted in one go
 _SORTED = 1 << 14
 _VALUE = np.random.default_rng(31).integers(1, 1 << 63, 256, dtype=np.uint64)
 _ANCHORS = "bucket int, docs binary, keys binary, spans binary, starts binary, sizes binary, whole boolean"
@@ -80,6 +83,15 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it; the first row does."""
+    new = np.zeros(len(columns[0]), bool)
+    new[:1] = True
+    for c in columns:
+        new[1:] |= c[1:] != c[:-1]
+    return new
+
+
 def _firsts(docs: np.ndarray, keys: np.ndarray, spans: np.ndarray):
     """Order by anchor, span and document; whether each row has its span's smallest document."""
     order = np.lexsort((docs, spans, keys))
@@ -100,6 +112,10 @@ def _unpacked(rows: pa.Table, name: str) -> np.ndarray:
     return np.frombuffer(b"".join(rows[name].to_pylist()), _KINDS[name])
 
 
+def _part(docs: np.ndarray, parts: int) -> np.ndarray:
+    return mixed(docs.astype(np.int64).view(np.uint64)) % np.uint64(parts)
+
+
 def _scan(buckets: int):
     """All anchors by bucket; spans that a smaller document of the slice has are settled here."""
 
@@ -117,7 +133,8 @@ def _scan(buckets: int):
                 some = np.flatnonzero(repeated[np.searchsorted(repeated, keys).clip(max=len(repeated) - 1)] == keys)
                 order, first, _ = _firsts(docs[some], keys[some], spans[some])
                 whole[some[order[~first]]] = True
-            bucket = ((keys >> np.uint64(24)) % np.uint64(buckets)).astype(np.int32)
+            # Settled spans meet no others; they go by document, so that no bucket gets them all.
+            bucket = np.where(whole, _part(docs, buckets), (keys >> np.uint64(24)) % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket * 2 + whole, kind="stable")
             columns = {"docs": docs, "keys": keys, "spans": spans, "starts": starts, "sizes": sizes}
             rows = [
@@ -138,7 +155,7 @@ def _scan(buckets: int):
 
 def _packed(parts: int, docs, whole, keys, starts, sizes) -> pa.Table:
     """Rows of ``_FOUND``: one for each part of the documents and kind."""
-    part = (mixed(docs.astype(np.int64).view(np.uint64)) % np.uint64(parts)).astype(np.int64) * 2 + whole
+    part = _part(docs, parts).astype(np.int64) * 2 + whole
     order = np.argsort(part, kind="stable")
     columns = {"docs": docs.astype(np.int64), "keys": keys.astype(np.uint64), "starts": starts.astype(np.uint32), "sizes": sizes.astype(np.uint8)}
     rows = list(_rows(part[order], {k: v[order] for k, v in columns.items()}))
@@ -164,8 +181,12 @@ def _by_document(rows: pa.Table) -> pa.Table:
     )
 
 
-def _meet(rows: pa.Table, parts: int) -> pa.Table:
-    """Settle whole spans of a bucket; pass on one row per different span of other shared anchors."""
+def _meet(rows: pa.Table, parts: int, crowd: int) -> pa.Table:
+    """Settle whole spans of a bucket; pass on one row per different span of other shared anchors.
+
+    The keys passed on hold the anchor in their lower 40 bits and, for one with more than
+    ``crowd`` spans, the number of parts for its suffixes above.
+    """
     done = rows.filter(rows["whole"])
     rows = rows.filter(pc.invert(rows["whole"]))
     docs, keys, spans, starts, sizes = (_unpacked(rows, n) for n in _KINDS)
@@ -181,8 +202,10 @@ def _meet(rows: pa.Table, parts: int) -> pa.Table:
     anchor = keys >> np.uint64(24)
     begins = np.append(True, anchor[1:] != anchor[:-1])[: len(anchor)]
     kinds = np.add.reduceat(new.astype(np.int64), np.flatnonzero(begins)) if len(anchor) else np.empty(0, int)
-    several = kinds[np.cumsum(begins) - 1] > 1
-    keep = ~first | several
+    kinds = kinds[np.cumsum(begins) - 1]
+    keep = ~first | (kinds > 1)
+    dealt = np.where(kinds > crowd, np.minimum(1 + _GRAMS * kinds // crowd, (1 << 24) - 1), 0)
+    anchor |= dealt.astype(np.uint64) << np.uint64(40)
     old = [_unpacked(done, n) for n in ("docs", "starts", "sizes")]
     return _packed(
         parts,
@@ -199,69 +222,69 @@ def sort_suffixes(data: np.ndarray, suffixes: np.ndarray, groups: np.ndarray) ->
 
     ``groups`` must be sorted.  Returns the sorted order and, for each place,
     whether its suffix equals the one before it in its group (verified on bytes).
+    Copies are sorted as one, and the merge starts from an order by the first bytes.
     """
     sums = prefix_sums(_VALUE[data])
     down = powers(len(data) + 1)[1]
-    head = np.zeros(len(suffixes), np.uint64)
-    for i in range(8):
-        head = (head << np.uint64(8)) | data[suffixes + i]
-
-    def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Bytes that two suffixes share, by binary search over substring hashes."""
+    value = span_hashes(sums, suffixes, suffixes + LENGTH)
+    copies = np.lexsort((value, groups))
+    new = _changes(groups[copies], value[copies])
+    first = np.flatnonzero(new)
+    at, group = suffixes[copies[first]], groups[copies[first]]
+    heads = [np.zeros(len(at), np.uint64) for _ in range(3)]
+    for i in range(8 * len(heads)):
+        heads[i // 8] = (heads[i // 8] << np.uint64(8)) | data[at + i]
+    order = np.lexsort((*heads[::-1], group))
+    tied = np.cumsum(_changes(group[order], *(h[order] for h in heads)))
+
+    def precedes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Which of two suffixes comes first: a binary search over substring hashes for where they part."""
+        x, y = at[a], at[b]
         size = np.zeros(len(a), np.int64)
         for step in (32, 16, 8, 4, 2, 1):
-            x, y = a + size, b + size
-            fits = size + step <= LENGTH
-            x_end, y_end = np.where(fits, x + step, x), np.where(fits, y + step, y)
-            equal = (sums[x_end] - sums[x]) * down[x] == (sums[y_end] - sums[y]) * down[y]
-            size += step * (equal & fits)
-        return size
-
-    def precedes(a: np.ndarray, b: np.ndarray, ties: np.ndarray) -> np.ndarray:
-        """Whether suffix a comes before b; ``ties`` where they are equal."""
-        less = head[a] < head[b]
-        close = np.flatnonzero(head[a] == head[b])
-        if len(close):
-            x, y = suffixes[a[close]], suffixes[b[close]]
-            size = common(x, y)
-            whole = size >= LENGTH
-            size[whole] = 0
-            less[close] = np.where(whole, ties[close], data[x + size] < data[y + size])
-        return less
-
-    n = len(suffixes)
-    order = np.arange(n)
-    begin = np.searchsorted(groups, groups)
-    end = np.searchsorted(groups, groups, "right")
-    local = np.arange(n) - begin
+            u, v = x + size, y + size
+            longer = np.where(size + step < LENGTH, step, 0)
+            size += longer * ((sums[u + longer] - sums[u]) * down[u] == (sums[v + longer] - sums[v]) * down[v])
+        return data[x + size] < data[y + size]
+
+    begin = np.searchsorted(tied, tied)
+    end = np.searchsorted(tied, tied, "right")
+    local = np.arange(len(order)) - begin
     width, longest = 1, int((end - begin).max(initial=0))
     while width < longest:
-        run = local // width
+        # Smaller groups are sorted already.
+        own = np.flatnonzero(end - begin > width)
+        run, start, stop = local[own] // width, begin[own], end[own]
         # Each element's rank among the neighbouring run, by binary search.
-        low = np.minimum(begin + (run ^ 1) * width, end)
-        high = np.minimum(low + width, end)
-        first, later = low.copy(), run % 2 == 1
+        other = np.minimum(start + (run ^ 1) * width, stop)
+        low, high = other.copy(), np.minimum(other + width, stop)
         while len(open_ := np.flatnonzero(low < high)):
             middle = (low[open_] + high[open_]) // 2
-            before = precedes(order[middle], order[open_], later[open_])
+            before = precedes(order[middle], order[own[open_]])
             low[open_[before]] = middle[before] + 1
             high[open_[~before]] = middle[~before]
-        place = begin + (run & ~1) * width + local % width + (low - first)
-        merged = np.empty(n, np.int64)
-        merged[place] = order
-        order, width = merged, 2 * width
-    same = np.zeros(n, bool)
-    near = np.flatnonzero((groups[1:] == groups[:-1]) & (head[order[1:]] == head[order[:-1]])) + 1
-    near = near[common(suffixes[order[near]], suffixes[order[near - 1]]) >= LENGTH]
+        place = start + (run & ~1) * width + local[own] % width + (low - other)
+        order[place], width = order[own], 2 * width
+    count = np.diff(np.append(first, len(copies)))[order]
+    begins = np.cumsum(count) - count
+    order = copies[np.repeat(first[order] - begins, count) + np.arange(len(copies))]
+    same = np.ones(len(order), bool)
+    same[begins] = False
+    near = np.flatnonzero(same)
     reach = np.arange(LENGTH)
-    for at in range(0, len(near), 1 << 16):
-        x = near[at : at + (1 << 16)]
+    for k in range(0, len(near), 1 << 16):
+        x = near[k : k + (1 << 16)]
         same[x] = (data[suffixes[order[x]][:, None] + reach] == data[suffixes[order[x - 1]][:, None] + reach]).all(1)
     return order, same
 
 
+def _bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Stretches of the data, one after the other."""
+    return data[np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
+
+
 def _fetch(buckets: int):
-    """Texts of spans, by bucket of their anchor."""
+    """Texts of spans, by bucket of their anchor; what is settled here has no bytes."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "text", _SLICE):
@@ -275,15 +298,31 @@ def _fetch(buckets: int):
             text = np.repeat(texts, [len(k) for k in keys])
             keys, starts, sizes = (np.concatenate([np.empty(0, _KINDS[n]), *x]) for n, x in (("keys", keys), ("starts", starts), ("sizes", sizes)))
             docs = batch.column("doc_id").cast(pa.int64()).to_numpy()[text]
+            from_ = offsets[text]
+            parts = keys >> np.uint64(40)
+            if parts.any():
+                own = np.argsort(keys, kind="stable")[np.count_nonzero(parts == 0) :]
+                length = sizes[own].astype(np.int64)
+                span, inside, value, hit = _suffixes(docs[own], keys[own], length, _bytes(data, from_[own] + starts[own], length))
+                if hit.any():
+                    done, at, size = _stretches(docs[own], starts[own], span, inside, hit)
+                    values = (int(done[0] % buckets), done, keys[:0], at.astype(np.uint32), size, data[:0])
+                    for n, v in zip(rows, values, strict=True):
+                        rows[n].append(v if n == "bucket" else v.tobytes())
+                # Every other suffix becomes a span of its own.
+                rest, left = np.flatnonzero(parts == 0), own[span[~hit]]
+                dealt = mixed(keys[left] ^ (value[~hit] % parts[left]))
+                keys = np.concatenate([keys[rest], dealt])
+                starts = np.concatenate([starts[rest], (starts[left] + inside[~hit]).astype(np.uint32)])
+                sizes = np.concatenate([sizes[rest], np.full(len(left), LENGTH, np.uint8)])
+                docs, from_ = (np.concatenate([x[rest], x[left]]) for x in (docs, from_))
             bucket = (keys % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             for b in np.flatnonzero(np.diff(cuts)):
                 own = order[cuts[b] : cuts[b + 1]]
-                length = sizes[own].astype(np.int64)
-                from_ = offsets[text[own]] + starts[own]
-                at = np.repeat(from_ - (np.cumsum(length) - length), length) + np.arange(length.sum())
-                values = (int(b), docs[own], keys[own], starts[own], sizes[own], data[at])
+                text_ = _bytes(data, from_[own] + starts[own], sizes[own].astype(np.int64))
+                values = (int(b), docs[own], keys[own], starts[own], sizes[own], text_)
                 for n, v in zip(rows, values, strict=True):
                     rows[n].append(v if n == "bucket" else v.tobytes())
             yield pa.RecordBatch.from_arrays(
@@ -295,36 +334,60 @@ def _fetch(buckets: int):
 
 def _compare(rows: pa.Table, parts: int) -> pa.Table:
     """Stretches of spans that a smaller document has, from the sorted suffixes of each anchor."""
+    open_ = pc.greater(pc.binary_length(rows["bytes"]), 0)
+    done = rows.filter(pc.invert(open_))
+    found = [tuple(_unpacked(done, n) for n in ("docs", "starts", "sizes"))]
+    rows = rows.filter(open_)
     docs, keys, starts, sizes = (_unpacked(rows, n) for n in ("docs", "keys", "starts", "sizes"))
     data = np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8)
     at = np.cumsum(sizes, dtype=np.int64) - sizes
     order = np.argsort(keys, kind="stable")
-    found = []
+    ordered = keys[order]
     begin = 0
     while begin < len(order):
         # Whole anchors, as many as make a block of suffixes.
-        end = int(np.searchsorted(keys[order], keys[order[min(begin + _SORTED, len(order)) - 1]], "right"))
+        end = int(np.searchsorted(ordered, ordered[min(begin + _SORTED, len(order)) - 1], "right"))
         own = order[begin:end]
         length = sizes[own].astype(np.int64)
-        local = np.cumsum(length) - length
-        part = data[np.repeat(at[own] - local, length) + np.arange(length.sum())]
-        found.append(_stretches(docs[own], keys[own], starts[own], length, part))
+        span, inside, _, hit = _suffixes(docs[own], keys[own], length, _bytes(data, at[own], length))
+        found.append(_stretches(docs[own], starts[own], span, inside, hit))
         begin = end
     docs, starts, sizes = (np.concatenate(x) for x in zip(*found, strict=True))
     return _packed(parts, docs, np.ones(len(docs), bool), np.zeros(len(docs), np.uint64), starts, sizes)
 
 
-def _stretches(docs, keys, starts, sizes, data) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(doc, start, size)`` of what smaller documents have of spans in order of their anchors."""
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    order = np.argsort(values)
+    same = np.flatnonzero(values[order[1:]] == values[order[:-1]])
+    found = np.zeros(len(values), bool)
+    found[order[same]] = found[order[same + 1]] = True
+    return found
+
+
+def _suffixes(docs, keys, sizes, data) -> tuple[np.ndarray, ...]:
+    """``(span, inside, value, hit)`` of all suffixes of spans in order of their keys.
+
+    ``value`` is the hash of the suffix's 50 bytes, ``hit`` whether a smaller document
+    has them.  Suffixes whose hash no other has are left out of the sort.
+    """
     counts = sizes - LENGTH + 1
     span = np.repeat(np.arange(len(keys)), counts)
     inside = np.arange(len(span)) - np.repeat(np.cumsum(counts) - counts, counts)
-    ranked, same = sort_suffixes(data, (np.cumsum(sizes) - sizes)[span] + inside, keys[span])
-    owner = docs[span[ranked]]
-    smallest = np.minimum.reduceat(owner, np.flatnonzero(~same))
+    at = (np.cumsum(sizes) - sizes)[span] + inside
+    value = span_hashes(prefix_sums(_VALUE[data]), at, at + LENGTH)
     hit = np.zeros(len(span), bool)
-    hit[ranked] = owner > smallest[np.cumsum(~same) - 1]
-    # Neighbouring hits of a span become one stretch.
+    some = np.flatnonzero(_repeated(value))
+    if len(some):
+        ranked, same = sort_suffixes(data, at[some], keys[span[some]])
+        owner = docs[span[some[ranked]]]
+        smallest = np.minimum.reduceat(owner, np.flatnonzero(~same))
+        hit[some[ranked]] = owner > smallest[np.cumsum(~same) - 1]
+    return span, inside, value, hit
+
+
+def _stretches(docs, starts, span, inside, hit) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(doc, start, size)`` of what smaller documents have; neighbouring hits of a span are one stretch."""
     hits = np.flatnonzero(hit)
     new = np.append(True, (np.diff(hits) > 1) | (np.diff(span[hits]) != 0))[: len(hits)]
     first = hits[new]
@@ -350,7 +413,7 @@ def removed_stretches(documents: DataFrame) -> DataFrame:
     met = (
         texts.mapInArrow(_scan(buckets), _ANCHORS)
         .groupBy("bucket")
-        .applyInArrow(lambda rows: _meet(rows, buckets), _FOUND)
+        .applyInArrow(lambda rows: _meet(rows, buckets, _CROWD), _FOUND)
         .checkpoint()
     )
     open_ = met.where(~F.col("whole")).groupBy("part").applyInArrow(_by_document, _OF_DOCUMENT)

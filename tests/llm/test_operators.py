@@ -13,6 +13,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,7 +146,8 @@ def test_parts_of_a_large_group_meet(spark):
     assert max(map(len, regions.values())) < 20
 
 
-def test_suffix_dedup_matches_all_strings(documents, corpus):
+def without_strings_of_earlier_texts(corpus):
+    """By id: remaining bytes, removed bytes and removed runs, from all strings of 50 bytes."""
     seen, expected = set(), {}
     for i, text in corpus:
         raw = (text or "").encode()
@@ -157,11 +159,45 @@ def test_suffix_dedup_matches_all_strings(documents, corpus):
         seen |= own
         kept = bytes(x for k, x in enumerate(raw) if k not in gone)
         expected[i] = (None if text is None else kept, len(gone), sum(k - 1 not in gone for k in gone))
+    return expected
+
+
+def test_suffix_dedup_matches_all_strings(documents, corpus):
+    expected = without_strings_of_earlier_texts(corpus)
     rows = suffix_dedup.without_repeats(documents).collect()
     assert {r.doc_id: (None if r.kept is None else bytes(r.kept), r.n_removed, r.n_spans) for r in rows} == expected
     assert suffix_dedup.cleaned(documents).schema == documents.schema
 
 
+def test_line_in_many_surroundings_is_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_CROWD", 20)
+    rng = np.random.default_rng(4)
+    letters = lambda n: "".join(map(chr, rng.integers(97, 123, n)))
+    line = letters(54)
+    # Texts made up for the test: one line, of which some texts have only a part.
+    rows = [(i, letters(40) + line[i % 3 * 4 :] + letters(40)) for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = suffix_dedup.without_repeats(documents).collect()
+    assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in found} == without_strings_of_earlier_texts(rows)
+
+
+def test_suffixes_of_a_crowded_anchor_are_dealt_out():
+    rng = np.random.default_rng(5)
+    texts = ["".join(map(chr, x)) for x in rng.integers(97, 123, (200, 80))]
+    packed = lambda value, kind: pa.array([np.array([value], kind).tobytes()] * len(texts), pa.binary())
+    columns = {
+        "doc_id": pa.array(range(len(texts))),
+        "text": pa.array(texts),
+        "keys": packed(64 << 40 | 7, np.uint64),
+        "starts": packed(0, np.uint32),
+        "sizes": packed(80, np.uint8),
+    }
+    (dealt,) = suffix_dedup._fetch(8)([pa.RecordBatch.from_pydict(columns)])
+    sizes = [len(x) // 50 for x in dealt["bytes"].to_pylist()]
+    assert sum(sizes) == 31 * len(texts)
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_suffix_sort_orders_suffixes():
     rng = np.random.default_rng(2)
     data = rng.integers(97, 99, 2000).astype(np.uint8)
