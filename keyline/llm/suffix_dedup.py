@@ -121,6 +121,8 @@ def _scan(buckets: int):
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, 1, _SLICE):
+            # Also what earlier tasks of this worker process have left.
+            pa.default_memory_pool().release_unused()
             data, offsets = text_bytes(batch.column(1))
             starts, sizes, keys, spans = anchors(data, offsets)
             text = np.searchsorted(offsets, starts, "right") - 1
@@ -288,6 +290,7 @@ def _fetch(buckets: int):
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "text", _SLICE):
+            pa.default_memory_pool().release_unused()
             rows = {n: [] for n in ("bucket", "docs", "keys", "starts", "sizes", "bytes")}
             batch = batch.filter(pc.is_valid(batch.column("keys")))
             data, offsets = text_bytes(batch.column("text"))
@@ -429,34 +432,53 @@ def removed_stretches(documents: DataFrame) -> DataFrame:
     return stretches.groupBy("part").applyInArrow(_by_document, _OF_DOCUMENT).drop("keys")
 
 
-def without_repeats(documents: DataFrame) -> DataFrame:
-    """Every document's text without what a document with a smaller id has too.
+def _remaining(documents: DataFrame, kind: str) -> DataFrame:
+    """``without_repeats`` with ``kept`` as ``binary``, or as ``string`` of whole characters.
 
-    ``documents`` needs ``doc_id`` and ``text``; other columns stay as they are.
-    Texts count as UTF-8 bytes.  Added columns: ``kept`` (remaining bytes; null
-    for a null text), ``n_removed`` (bytes) and ``n_spans`` (removed runs).  Rows
-    with a null id neither lose nor give anything; rows that repeat an id count
-    as one document, of which nothing is removed for another's sake.
+    Only texts that lose something are sent to Python, once.
     """
 
     def cut(text: pa.Array, starts: pa.Array, sizes: pa.Array) -> pa.Array:
         rows = []
         for t, a, b in zip(text, starts, sizes, strict=True):
+            if not a.is_valid:
+                rows.append(None)
+                continue
             raw = (t.as_py() or "").encode("utf-8", "surrogatepass")
-            if a.is_valid and len(raw) >= LENGTH:
+            kept, runs = raw, 0
+            if len(raw) >= LENGTH:
                 a, b = (np.frombuffer(x.as_py(), k).astype(np.int64) for x, k in ((a, np.uint32), (b, np.uint8)))
                 inside = a + b <= len(raw)
                 kept, runs = _cut(raw, a[inside], b[inside])
-            else:
-                kept, runs = raw, 0
-            rows.append({"kept": kept if t.is_valid else None, "n_removed": len(raw) - len(kept), "n_spans": runs})
-        return pa.array(rows, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
+            n_removed = len(raw) - len(kept)
+            if kind == "string":
+                kept = kept.decode("utf-8", "ignore")
+            rows.append({"kept": kept if t.is_valid else None, "n_removed": n_removed, "n_spans": runs})
+        kept_type = pa.string() if kind == "string" else pa.binary()
+        return pa.array(rows, pa.struct([("kept", kept_type), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
     cut.__annotations__ = dict.fromkeys(("text", "starts", "sizes", "return"), pa.Array)
     stretches = removed_stretches(documents).withColumnsRenamed({"doc_id": "_id", "starts": "_starts", "sizes": "_sizes"})
     joined = documents.join(stretches, documents.doc_id == stretches._id, "left")
-    found = F.arrow_udf(cut, "kept binary, n_removed long, n_spans long")("text", "_starts", "_sizes")
-    return joined.withColumn("_cut", found).select(*(documents[c] for c in documents.columns), "_cut.*")
+    whole = F.col("_starts").isNull()
+    found = F.arrow_udf(cut, f"kept {kind}, n_removed long, n_spans long")(F.when(~whole, F.col("text")), "_starts", "_sizes")
+    return joined.withColumn("_cut", found).select(
+        *(documents[c] for c in documents.columns),
+        F.when(whole, F.col("text").cast(kind)).otherwise(F.col("_cut.kept")).alias("kept"),
+        *(F.coalesce(f"_cut.{c}", F.lit(0).cast("long")).alias(c) for c in ("n_removed", "n_spans")),
+    )
+
+
+def without_repeats(documents: DataFrame) -> DataFrame:
+    """Every document's text without what a document with a smaller id has too.
+
+    ``documents`` needs ``doc_id`` and ``text``; other columns stay as they are.
+    Texts count as UTF-8 bytes.  Added columns: ``kept`` (remaining bytes; null
+    for a null text), ``n_removed`` (bytes) and ``n_spans`` (removed runs).  Rows
+    with a null id neither lose nor give anything; rows that repeat an id count
+    as one document, of which nothing is removed for another's sake.
+    """
+    return _remaining(documents, "binary")
 
 
 def suffix_dedup_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -478,12 +500,8 @@ def cleaned(documents: DataFrame) -> DataFrame:
     stay as they are, whatever their names.
     """
 
-    def decode(kept: pa.Array) -> pa.Array:
-        return pa.array([x.as_py().decode("utf-8", "ignore") if x.is_valid else None for x in kept], pa.string())
-
-    decode.__annotations__ = dict.fromkeys(("kept", "return"), pa.Array)
     others = [c for c in documents.columns if c not in ("doc_id", "text")]
     packed = documents.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("row"))
-    found = without_repeats(packed).withColumn("text", F.arrow_udf(decode, "string")("kept"))
+    found = _remaining(packed, "string").withColumn("text", F.col("kept"))
     new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return found.select(*(new.get(c, F.col("row")[c]).alias(c) for c in documents.columns))

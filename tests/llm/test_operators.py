@@ -198,6 +198,11 @@ def test_suffixes_of_a_crowded_anchor_are_dealt_out():
     assert max(sizes) < sum(sizes) / 3
 
 
+def test_cleaned_texts_pass_python_once(documents):
+    plan = suffix_dedup.cleaned(documents)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_suffix_sort_orders_suffixes():
     rng = np.random.default_rng(2)
     data = rng.integers(97, 99, 2000).astype(np.uint8)
